@@ -20,10 +20,9 @@ read cheaply.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import bar_day
@@ -96,11 +95,10 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tupl
         return rows_before, 0, max_id
     fresh = keys.new_bars(frozen, spark.table(table), days)
     rows = bar_table.to_table_rows(keys.assign_ids(fresh, max_id))
-    observed = Observation(f"appended-{uuid.uuid4().hex}")
-    rows = rows.observe(observed, F.count(F.lit(1)).alias("inserted"))
     bar_table.append_rows(rows, table)
     spark.catalog.refreshTable(table)
-    return rows_before, int(observed.get["inserted"]), max_id
+    landed = spark.table(table).where(F.col("day").isin(days) & (F.col("id") > F.lit(max_id))).count()
+    return rows_before, int(landed), max_id
 
 
 def write_rejects(log: DataFrame, reject_path: str, batch_id: int | None = None) -> None:

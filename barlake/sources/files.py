@@ -11,3 +11,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming ``path``.
+
+    File stream sources watch a folder; a single file is watched through its
+    folder with a file-name filter.
+    """
+    if is_dir(spark, path):
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder or "/", name

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.plans.load import load_bars
 from barlake.schema import REJECT_SCHEMA, RESPONSE_SCHEMA
-from barlake.sources.files import exists
+from barlake.sources.files import exists, stream_location
 
 
 def start_incremental_load(spark: SparkSession, source: str, table: str, checkpoint: str, reject_path: str,
@@ -25,13 +25,18 @@ def start_incremental_load(spark: SparkSession, source: str, table: str, checkpo
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start streaming the answers under ``source`` into bar table ``table``.
 
+    ``source`` is a folder that receives answer files, or a single file.
+
     With ``available_now`` the query processes everything present and stops;
     otherwise it keeps polling for new files.
     """
+    folder, name_filter = stream_location(spark, source)
     reader = spark.readStream.schema(RESPONSE_SCHEMA).format(source_format)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = reader.load(source)
+    log = reader.load(folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_bars(batch.sparkSession, batch, table, reject_path=reject_path, batch_id=batch_id)
