@@ -95,3 +95,44 @@ def approx_volume_quantiles(bars: DataFrame, accuracy: int = 10000) -> DataFrame
     return sketch.select(
         "ticker", "bars", restore(F.col("q")[0]).alias("p50"), restore(F.col("q")[1]).alias("p99")
     )
+
+
+# Reference SQL (DuckDB); tests compare the jobs with these.
+
+_DAILY = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day,
+       arg_min(open, "timestamp") AS open, arg_max(close, "timestamp") AS close, sum(volume) AS volume
+FROM intraday_prices GROUP BY ticker, CAST("timestamp" AS DATE)
+"""
+
+#: Five largest daily volumes per day.
+TOP_VOLUME_TICKERS_SQL = f"""
+SELECT day, rank, ticker, volume FROM (
+  SELECT day, ticker, volume,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY volume DESC, ticker) AS INTEGER) AS rank
+  FROM ({_DAILY})) WHERE rank <= 5
+"""
+
+#: Close-to-close returns from the previous bar day.
+DAILY_RETURNS_SQL = f"""
+SELECT ticker, day, prev_day, close, prev_close,
+       CASE WHEN prev_close = 0 THEN NULL ELSE close / prev_close - 1 END AS ret
+FROM (SELECT ticker, day, close,
+             lag(day) OVER (PARTITION BY ticker ORDER BY day) AS prev_day,
+             lag(close) OVER (PARTITION BY ticker ORDER BY day) AS prev_close
+      FROM ({_DAILY}))
+WHERE prev_day IS NOT NULL
+"""
+
+#: Missing weekdays between consecutive bar days, counted date by date.
+BAR_DAY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT ticker, CAST("timestamp" AS DATE) AS day FROM intraday_prices),
+p AS (SELECT ticker, lag(day) OVER (PARTITION BY ticker ORDER BY day) AS day_before, day AS day_after FROM d),
+g AS (SELECT ticker, day_before, day_after,
+             (SELECT count(*) FROM range(CAST(day_before AS TIMESTAMP) + INTERVAL 1 DAY,
+                                         CAST(day_after AS TIMESTAMP), INTERVAL 1 DAY) t(x)
+              WHERE isodow(x) <= 5) AS missing_weekdays
+      FROM p WHERE day_before IS NOT NULL)
+SELECT ticker, day_before, day_after, CAST(missing_weekdays AS INTEGER) AS missing_weekdays FROM g
+WHERE missing_weekdays > 0
+"""

@@ -141,3 +141,80 @@ def ticker_coverage(bars: DataFrame) -> DataFrame:
         F.min("first_bar").alias("first_bar"),
         F.max("last_bar").alias("last_bar"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names); tests
+# compare the jobs above with these.
+
+#: Daily bars of the stored table.
+DAILY_OHLCV_SQL = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day,
+       arg_min(open, "timestamp") AS open, arg_max(close, "timestamp") AS close,
+       max(high) AS max, min(low) AS min, sum(volume) AS volume
+FROM intraday_prices GROUP BY ticker, CAST("timestamp" AS DATE)
+"""
+
+#: Daily bars ordered by ticker, then day.
+SORTED_DAILY_OHLCV_SQL = DAILY_OHLCV_SQL + "ORDER BY ticker, day\n"
+
+#: Open of each ticker-day's first bar, by ranking.
+DAILY_OPEN_SQL = """
+SELECT ticker, day, open FROM (
+  SELECT ticker, CAST("timestamp" AS DATE) AS day, open,
+         row_number() OVER (PARTITION BY ticker, CAST("timestamp" AS DATE) ORDER BY "timestamp") AS rn
+  FROM intraday_prices) WHERE rn = 1
+"""
+
+#: Close of each ticker-day's last bar, by ranking.
+DAILY_CLOSE_SQL = """
+SELECT ticker, day, close FROM (
+  SELECT ticker, CAST("timestamp" AS DATE) AS day, close,
+         row_number() OVER (PARTITION BY ticker, CAST("timestamp" AS DATE) ORDER BY "timestamp" DESC) AS rn
+  FROM intraday_prices) WHERE rn = 1
+"""
+
+#: Highest high, lowest low and volume per ticker-day.
+DAILY_EXTREMES_SQL = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day, max(high) AS max, min(low) AS min, sum(volume) AS volume
+FROM intraday_prices GROUP BY ticker, CAST("timestamp" AS DATE)
+"""
+
+#: Daily bars assembled by joining the three parts.
+DAILY_FROM_PARTS_SQL = f"""
+WITH o AS ({DAILY_OPEN_SQL}), c AS ({DAILY_CLOSE_SQL}), x AS ({DAILY_EXTREMES_SQL})
+SELECT x.ticker, x.day, o.open, c.close, x.max, x.min, x.volume
+FROM o JOIN c ON o.ticker = c.ticker AND o.day = c.day JOIN x ON o.ticker = x.ticker AND o.day = x.day
+"""
+
+#: Hour bars per ticker; the flag is true when all non-null flags are true.
+HOUR_BARS_SQL = """
+SELECT ticker, date_trunc('hour', "timestamp") AS "timestamp",
+       arg_min(open, "timestamp") AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, "timestamp") AS close, sum(volume) AS volume, bool_and(ext_hours) AS ext_hours
+FROM intraday_prices GROUP BY ticker, date_trunc('hour', "timestamp")
+"""
+
+#: Daily bars per session flag.
+SESSION_OHLCV_SQL = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day,
+       CASE WHEN ext_hours THEN 'extended' WHEN NOT ext_hours THEN 'regular' ELSE 'unknown' END AS session,
+       arg_min(open, "timestamp") AS open, arg_max(close, "timestamp") AS close,
+       max(high) AS max, min(low) AS min, sum(volume) AS volume, count(*) AS bars
+FROM intraday_prices GROUP BY ALL
+"""
+
+#: Bar counts by flag with first and last bar time per ticker-day.
+DAILY_BAR_COUNTS_SQL = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day, count(*) AS bars,
+       count(*) FILTER (WHERE ext_hours) AS extended, count(*) FILTER (WHERE NOT ext_hours) AS regular,
+       count(*) FILTER (WHERE ext_hours IS NULL) AS unflagged,
+       min("timestamp") AS first_bar, max("timestamp") AS last_bar
+FROM intraday_prices GROUP BY ALL
+"""
+
+#: Bars, days and first and last bar time per ticker.
+TICKER_COVERAGE_SQL = """
+SELECT ticker, count(*) AS bars, count(DISTINCT CAST("timestamp" AS DATE)) AS days,
+       min("timestamp") AS first_bar, max("timestamp") AS last_bar
+FROM intraday_prices GROUP BY ticker
+"""

@@ -46,3 +46,28 @@ def ticker_case_variants(bars: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("ticker")).alias("variants"), F.sum("n").alias("bars")
     )
     return grouped.where(F.size("variants") >= 2)
+
+
+# Reference SQL (DuckDB); tests compare the jobs with these.
+
+#: Problems of each stored bar, in reporting order.
+IMPLAUSIBLE_BARS_SQL = """
+SELECT id, ticker, "timestamp", problems FROM (
+  SELECT id, ticker, "timestamp", list_filter([
+    CASE WHEN o_nan OR h_nan OR l_nan OR c_nan OR v_nan THEN 'nan' END,
+    CASE WHEN NOT h_nan AND NOT l_nan AND high < low THEN 'high_below_low' END,
+    CASE WHEN NOT o_nan AND NOT l_nan AND NOT h_nan AND (open < low OR open > high) THEN 'open_outside' END,
+    CASE WHEN NOT c_nan AND NOT l_nan AND NOT h_nan AND (close < low OR close > high) THEN 'close_outside' END,
+    CASE WHEN NOT v_nan AND volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS problems
+  FROM (SELECT *, lower(CAST(open AS VARCHAR)) LIKE '%nan' AS o_nan, lower(CAST(high AS VARCHAR)) LIKE '%nan' AS h_nan,
+               lower(CAST(low AS VARCHAR)) LIKE '%nan' AS l_nan, lower(CAST(close AS VARCHAR)) LIKE '%nan' AS c_nan,
+               lower(CAST(volume AS VARCHAR)) LIKE '%nan' AS v_nan
+        FROM intraday_prices)) WHERE len(problems) > 0
+"""
+
+#: Ticker texts grouped by trimmed, upper-cased form.
+TICKER_CASE_VARIANTS_SQL = """
+SELECT canonical, list_sort(list(DISTINCT ticker)) AS variants, count(*) AS bars
+FROM (SELECT ticker, upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS canonical FROM intraday_prices)
+GROUP BY canonical HAVING count(DISTINCT ticker) >= 2
+"""

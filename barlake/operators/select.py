@@ -65,3 +65,30 @@ def select_latest(bars: DataFrame, tickers=None, as_of=None, lag_days: int = LAT
     base = F.current_date() if as_of is None else _as_date(as_of)
     day = F.date_sub(base, lag_days)
     return select_range(bars, tickers, day, day)
+
+
+# Reference SQL (DuckDB) for the default windows; tests compare the jobs with these.
+
+#: Stored bars dated 2025-03-03 to 2025-03-14, all tickers.
+RANGE_BARS_SQL = """
+SELECT * FROM intraday_prices
+WHERE CAST("timestamp" AS DATE) BETWEEN DATE '2025-03-03' AND DATE '2025-03-14'
+"""
+
+#: Stored bars of 2025-06-09, four days before the run date 2025-06-13.
+LATEST_BARS_SQL = """
+SELECT * FROM intraday_prices WHERE CAST("timestamp" AS DATE) = DATE '2025-06-13' - 4
+"""
+
+_DAILY_OF = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day,
+       arg_min(open, "timestamp") AS open, arg_max(close, "timestamp") AS close,
+       max(high) AS max, min(low) AS min, sum(volume) AS volume
+FROM ({bars}) GROUP BY ticker, CAST("timestamp" AS DATE)
+"""
+
+#: Daily bars over the default range, in ticker and day order.
+RANGE_DAILY_OHLCV_SQL = _DAILY_OF.format(bars=RANGE_BARS_SQL) + "ORDER BY ticker, day\n"
+
+#: Daily bars of the default latest day.
+LATEST_DAILY_OHLCV_SQL = _DAILY_OF.format(bars=LATEST_BARS_SQL)

@@ -90,3 +90,41 @@ def unanswered_requests(plan: DataFrame, responses: DataFrame, runs: DataFrame)
         "run_id", "attempt", (F.max("attempt").over(same_day) > F.col("attempt")).alias("restarted")
     )
     return missing.join(attempts, "run_id").select("run_id", "request_seq", "symbols", "attempt", "restarted")
+
+
+# Reference SQL (DuckDB); tests compare the jobs with these.
+
+#: One request per run and list position with the parameters as sent.
+REQUEST_PLAN_SQL = """
+WITH j AS (
+  SELECT r.run_id, r.as_of, s.tickers, s.interval, s.mode, s.date_from, s.date_to
+  FROM job_runs r JOIN job_specs s ON r.job_id = s.job_id
+  WHERE s.mode IN ('range', 'latest') AND s.tickers IS NOT NULL),
+e AS (SELECT run_id, as_of, interval, mode, date_from, date_to,
+             unnest(tickers) AS symbol, generate_subscripts(tickers, 1) AS i FROM j)
+SELECT run_id, CAST(i - 1 AS INTEGER) AS request_seq, nullif(symbol, '') AS symbols,
+       nullif(interval, '') AS interval,
+       CAST(CASE WHEN mode = 'latest' THEN as_of - 4 ELSE date_from END AS VARCHAR) AS date_from,
+       CAST(CASE WHEN mode = 'latest' THEN as_of - 4 ELSE date_to END AS VARCHAR) AS date_to
+FROM e
+"""
+
+#: Runs that cannot be planned, with the first reason.
+INVALID_JOBS_SQL = """
+SELECT run_id, job_id, reason FROM (
+  SELECT r.run_id, r.job_id,
+         CASE WHEN s.job_id IS NULL THEN 'missing_job'
+              WHEN s.mode IS NULL OR s.mode NOT IN ('range', 'latest') THEN 'unknown_mode'
+              WHEN s.tickers IS NULL THEN 'no_tickers' END AS reason
+  FROM job_runs r LEFT JOIN job_specs s ON r.job_id = s.job_id) WHERE reason IS NOT NULL
+"""
+
+#: Planned requests without any logged answer.
+UNANSWERED_REQUESTS_SQL = f"""
+WITH plan AS ({REQUEST_PLAN_SQL})
+SELECT p.run_id, p.request_seq, p.symbols, r.attempt,
+       EXISTS (SELECT 1 FROM job_runs o WHERE o.job_id = r.job_id AND o.as_of = r.as_of
+               AND o.attempt > r.attempt) AS restarted
+FROM plan p JOIN job_runs r ON p.run_id = r.run_id
+WHERE NOT EXISTS (SELECT 1 FROM api_responses a WHERE a.run_id = p.run_id AND a.request_seq = p.request_seq)
+"""
