@@ -65,7 +65,7 @@ def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``), so indented documents stay
     intact; file name and time come from the file metadata.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

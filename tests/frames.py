@@ -19,6 +19,10 @@ def duck_rows(base_dir: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
+    if hasattr(value, "to_pydatetime"):
+        value = value.to_pydatetime()
+    if hasattr(value, "item") and not isinstance(value, (list, tuple)):
+        value = value.item()
     if isinstance(value, float):
         return ("nan",) if math.isnan(value) else value
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
