@@ -36,13 +36,28 @@ def pin(frame: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     return frame.select(*keep, row)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a frame that arrives in fewer partitions than the session has cores.
+
+    A log held in a few large files (or one row group) would be parsed by a
+    few tasks; such an input is redistributed round-robin first. An input
+    that already has at least as many partitions as cores, as any large log
+    does, is returned unchanged, so big inputs are never shuffled for this.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT), ``data`` (``array<variant>``) and the failure ``reason``.
 
     ``reason`` is NULL for an answer that passes. ``code`` and ``detail``
     describe failures: the transport error text, or the API error's code and
-    message.
+    message. Small inputs are spread over all cores first (see :func:`spread`).
     """
+    responses = spread(responses)
     parsed = pin(responses, responses.columns, doc=J.parse_body(F.col("body")))
     parsed = pin(parsed, parsed.columns, data=J.data_array(F.col("doc")))
     parsed = parsed.withColumn("reason", J.response_reason(F.col("body"), F.col("doc"), F.col("data")))

@@ -95,7 +95,7 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tupl
         return rows_before, 0, max_id
     fresh = keys.new_bars(frozen, spark.table(table), days)
     rows = bar_table.to_table_rows(keys.assign_ids(fresh, max_id))
-    bar_table.append_rows(rows, table)
+    bar_table.append_rows(rows, table, len(days))
     spark.catalog.refreshTable(table)
     landed = spark.table(table).where(F.col("day").isin(days) & (F.col("id") > F.lit(max_id))).count()
     return rows_before, int(landed), max_id

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barlake.operators.daily import daily_ohlcv
 from barlake.schema import DAILY_COLUMNS
 from barlake.session import shared_dir
+from barlake.sources.bar_table import by_day_for_write
 
 _DAILY_DDL = "ticker STRING, open DOUBLE, close DOUBLE, max DOUBLE, min DOUBLE, volume DOUBLE, day DATE"
 _STORED_ORDER = ["ticker", "open", "close", "max", "min", "volume", "day"]
@@ -24,7 +25,8 @@ def create_daily_table(spark: SparkSession, name: str, location: str, bars: Data
     """Create the daily table ``name`` at ``location`` from the daily bars of ``bars``."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_DAILY_DDL}) USING parquet PARTITIONED BY (day) "
               f"LOCATION '{location}'")
-    daily_ohlcv(bars).select(*_STORED_ORDER).hint("rebalance", "day").write.insertInto(name)
+    daily = daily_ohlcv(bars).select(*_STORED_ORDER)
+    by_day_for_write(daily, daily.select("day").distinct().count()).write.insertInto(name)
     spark.catalog.refreshTable(name)
     return read_daily_table(spark, name)
 
@@ -49,7 +51,7 @@ def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, to
         pairs, ["ticker", "day"], "left_anti"
     )
     merged = kept.unionByName(fresh).select(*_STORED_ORDER).checkpoint(eager=True)
-    (merged.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+    (by_day_for_write(merged, len(days)).write.option("partitionOverwriteMode", "dynamic")
      .insertInto(daily_table, overwrite=True))
     spark.catalog.refreshTable(daily_table)
     return pairs.count()
