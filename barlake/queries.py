@@ -189,6 +189,11 @@ def dedupe_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir)))
 
 
+def ohlcv_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily bars of all logged answers as if loaded into an empty table."""
+    return daily.daily_ohlcv(keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir))))
+
+
 def new_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated candidates whose key is not stored yet."""
     deduped = keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir)))

@@ -123,3 +123,13 @@ def test_incremental_rejects_are_not_written_twice(spark, small):
     assert got.count() == got.dropDuplicates(["response_id", "pos"]).count()
     assert bar_table.table_stats(spark, name)[0] == tables.stored_bars(spark, small).count() + \
         q.new_bars(spark, small).count()
+
+
+def test_daily_bars_of_answers_equal_daily_bars_after_loading_into_empty_table(spark, medium):
+    from barlake.operators.daily import daily_ohlcv
+    from barlake.session import new_table_name
+
+    name = new_table_name("bars")
+    bar_table.ensure_bar_table(spark, name, new_work_dir(spark, "bars"))
+    load.load_bars(spark, tables.api_responses(spark, medium), name)
+    assert_same_rows(rows_of(q.ohlcv_from_responses(spark, medium)), rows_of(daily_ohlcv(spark.table(name))))
