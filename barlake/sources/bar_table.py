@@ -7,15 +7,22 @@ validate records and anti-join on the key instead.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.functions.calendar import bar_day
-from barlake.schema import BAR_COLUMNS, BAR_TABLE_DDL
+from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, BAR_TABLE_DDL
+from barlake.sources.files import exists
 
 #: Table columns in insert order (``day`` last, as the partition column).
 TABLE_COLUMNS = [*BAR_COLUMNS, "day"]
 
+#: Schema of the table's files, partition column included.
+TABLE_SCHEMA = T.StructType(BAR_SCHEMA.fields + [T.StructField("day", T.DateType(), True)])
+
 
 def ensure_bar_table(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
     """Create the bar table ``name`` if it is absent and return a scan of it.
@@ -59,13 +66,44 @@ def append_rows(rows: DataFrame, name: str, days: int | None = None) -> None:
     by_day_for_write(rows.select(*TABLE_COLUMNS), days).write.insertInto(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of catalog table ``name``."""
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").first()
+    return row["data_type"]
+
+
+@contextmanager
+def _footer_statistics(spark: SparkSession):
+    """Read Parquet through the DataSource V2 reader with aggregate pushdown, for one call."""
+    keys = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    v1 = [s for s in (saved[keys[0]] or "avro,csv,json,kafka,orc,parquet,text").split(",") if s != "parquet"]
+    spark.conf.set(keys[0], ",".join(v1))
+    spark.conf.set(keys[1], "true")
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def table_stats(spark: SparkSession, name: str) -> tuple[int, int]:
     """``(row count, largest id)`` of the table; the id is 0 for an empty table.
 
-    One pass over the ``id`` column only.
+    ``COUNT(*)`` and ``MAX(id)`` are answered from Parquet footer statistics
+    (aggregate pushdown), so a load does not scan the stored table's ``id``
+    column, however large the table is.
     """
-    row = spark.table(name).agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
-    return int(row["n"]), int(row["max_id"] or 0)
+    location = table_location(spark, name)
+    if not exists(spark, location):
+        return 0, 0
+    with _footer_statistics(spark):
+        row = (spark.read.schema(TABLE_SCHEMA).parquet(location)
+               .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first())
+    return int(row["n"] or 0), int(row["max_id"] or 0)
 
 
 def copy_into_new_table(spark: SparkSession, bars: DataFrame, name: str, location: str) -> DataFrame:
