@@ -126,6 +126,21 @@ def daily_bar_counts(bars: DataFrame) -> DataFrame:
     )
 
 
+def daily_vwap(bars: DataFrame) -> DataFrame:
+    """Volume-weighted average price per ticker and day.
+
+    Each bar is priced at its typical price ``(high + low + close) / 3`` and
+    weighted by its volume; ``vwap`` is null for a day without volume. Also
+    returns the day's volume and bar count.
+    """
+    typical = (F.col("high") + F.col("low") + F.col("close")) / F.lit(3.0)
+    sums = with_day(bars).groupBy("ticker", "day").agg(
+        F.sum(typical * F.col("volume")).alias("pv"), F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+    return sums.select("ticker", "day", F.try_divide(F.col("pv"), F.col("volume")).alias("vwap"), "volume", "bars")
+
+
 def ticker_coverage(bars: DataFrame) -> DataFrame:
     """Per ticker: bar count, day count, first and last bar time.
 
@@ -218,3 +233,11 @@ SELECT ticker, count(*) AS bars, count(DISTINCT CAST("timestamp" AS DATE)) AS da
        min("timestamp") AS first_bar, max("timestamp") AS last_bar
 FROM intraday_prices GROUP BY ticker
 """
+
+#: Volume-weighted typical price per ticker-day.
+DAILY_VWAP_SQL = """
+SELECT ticker, CAST("timestamp" AS DATE) AS day,
+       CASE WHEN sum(volume) = 0 THEN NULL ELSE sum((high + low + close) / 3 * volume) / sum(volume) END AS vwap,
+       sum(volume) AS volume, count(*) AS bars
+FROM intraday_prices GROUP BY ticker, CAST("timestamp" AS DATE)
+"""

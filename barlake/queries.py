@@ -82,6 +82,11 @@ def hourly_daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily.daily_ohlcv(daily.bars_at_interval(_bars(spark, base_dir), "hour"))
 
 
+def daily_vwap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume-weighted average price per ticker and day."""
+    return daily.daily_vwap(_bars(spark, base_dir))
+
+
 def session_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bars split into regular, extended and unflagged sessions."""
     return daily.session_ohlcv(_bars(spark, base_dir))

@@ -12,6 +12,7 @@ restart resumes from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +40,13 @@ def start_incremental_load(spark: SparkSession, source: str, table: str, checkpo
     log = reader.load(folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_bars(batch.sparkSession, batch, table, reject_path=reject_path, batch_id=batch_id)
+        # The load reads the micro-batch several times (counts, rejects, bars); keep it
+        # rather than re-reading the source files. Its size is bounded by the trigger.
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            load_bars(batch.sparkSession, kept, table, reject_path=reject_path, batch_id=batch_id)
+        finally:
+            kept.unpersist()
 
     writer = log.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,4 +1,4 @@
-"""Builders for small answer logs used by the tests."""
+"""Builders for small answer logs used by the tests; every value they produce is made up for the tests."""
 
 from __future__ import annotations
 

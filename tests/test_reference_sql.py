@@ -21,6 +21,7 @@ CASES = [
     (q.bars_at_interval, daily.HOUR_BARS_SQL, False),
     (q.hourly_daily_ohlcv, daily.DAILY_OHLCV_SQL, False),
     (q.session_ohlcv, daily.SESSION_OHLCV_SQL, False),
+    (q.daily_vwap, daily.DAILY_VWAP_SQL, False),
     (q.daily_bar_counts, daily.DAILY_BAR_COUNTS_SQL, False),
     (q.ticker_coverage, daily.TICKER_COVERAGE_SQL, False),
     (q.select_range, select.RANGE_BARS_SQL, False),
