@@ -38,6 +38,25 @@ def dedupe_bars(candidates: DataFrame, order: str = "arrival", carry: list[str]
     return winners.select(*BAR_KEY, *[F.col(f"w.{c}").alias(c) for c in [*BAR_VALUES, *carry]])
 
 
+def batch_days(candidates: DataFrame) -> DataFrame:
+    """Distinct calendar days of the candidates' bar times (column ``day``)."""
+    return candidates.select(bar_day(F.col("timestamp")).alias("day")).distinct()
+
+
+def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """Stored rows whose calendar day is among ``days``, filtered before any shuffle.
+
+    ``days`` holds one row per calendar date, so its size is bounded by the
+    calendar (a few thousand rows for decades of bars), not by the data; it
+    is broadcast. On a table partitioned by ``day`` the broadcast semi-join
+    also prunes partitions at run time.
+    """
+    if "day" in stored.columns:
+        return stored.join(F.broadcast(days), "day", "left_semi")
+    keyed = stored.withColumn("_day", bar_day(F.col("timestamp")))
+    return keyed.join(F.broadcast(days.withColumnRenamed("day", "_day")), "_day", "left_semi").drop("_day")
+
+
 def stored_keys(stored: DataFrame, days=None) -> DataFrame:
     """The key columns of the stored table, optionally only of the given days.
 
@@ -53,7 +72,13 @@ def stored_keys(stored: DataFrame, days=None) -> DataFrame:
 
 
 def new_bars(candidates: DataFrame, stored: DataFrame, days=None) -> DataFrame:
-    """Candidates whose ``(ticker, timestamp)`` is not stored yet, whatever the stored values."""
+    """Candidates whose ``(ticker, timestamp)`` is not stored yet, whatever the stored values.
+
+    ``days`` (a list of dates) prunes the stored side statically; without it
+    the stored side is cut to the candidates' days by :func:`on_days`.
+    """
+    if days is None:
+        return candidates.join(stored_keys(on_days(stored, batch_days(candidates))), BAR_KEY, "left_anti")
     return candidates.join(stored_keys(stored, days), BAR_KEY, "left_anti")
 
 
@@ -110,7 +135,9 @@ def conflicting_revisions(candidates: DataFrame, stored: DataFrame) -> DataFrame
     low, close, volume, ext_hours.
     """
     records = _one_per_record(candidates).alias("r")
-    kept = stored.select(*BAR_KEY, *[F.col(c).alias(f"s_{c}") for c in BAR_VALUES])
+    kept = on_days(stored, batch_days(candidates)).select(
+        *BAR_KEY, *[F.col(c).alias(f"s_{c}") for c in BAR_VALUES]
+    )
     joined = records.join(kept, BAR_KEY)
     changed = F.array_compact(F.array(
         *[F.when(~F.col(c).eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in BAR_VALUES]
@@ -147,8 +174,8 @@ def affected_ticker_days(new: DataFrame, stored: DataFrame) -> DataFrame:
     touched = new.groupBy("ticker", bar_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_bars")
     )
-    had = stored.select("ticker", bar_day(F.col("timestamp")).alias("day")).distinct().withColumn(
-        "had_bars", F.lit(True)
-    )
+    touched_days = touched.select("day").distinct()
+    had = on_days(stored, touched_days).select("ticker", bar_day(F.col("timestamp")).alias("day")).distinct()
+    had = had.withColumn("had_bars", F.lit(True))
     joined = touched.join(had, ["ticker", "day"], "left")
     return joined.select("ticker", "day", "new_bars", F.coalesce(F.col("had_bars"), F.lit(False)).alias("had_bars"))

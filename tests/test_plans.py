@@ -59,3 +59,9 @@ def test_day_filter_on_stored_table_prunes_partitions(spark, small):
 
     plan = plan_text(daily.daily_ohlcv(select_range(stored, None, dt.date(2025, 3, 3), dt.date(2025, 3, 14))))
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_key_lookup_cuts_stored_rows_to_batch_days_before_any_shuffle(spark, medium):
+    cands = tables.stored_bars(spark, medium).limit(3)
+    plan = plan_text(keys.new_bars(cands, tables.stored_bars(spark, medium)))
+    assert "BroadcastHashJoin [_day" in plan and "LeftSemi" in plan
