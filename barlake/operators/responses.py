@@ -187,3 +187,40 @@ def response_summary(responses: DataFrame) -> DataFrame:
     counts = ["bad_records", "missing_field", "null_value", "bad_type"]
     joined = answers.join(per_answer, "response_id", "left")
     return joined.select(*answers.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+#: Columns of :func:`staged_answers`.
+STAGED_COLUMNS = [
+    "response_id", "run_id", "fetched_at", "reason", "code", "detail", "pos", "bad_reason", "bad_field",
+    "ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours",
+]
+
+
+def staged_answers(responses: DataFrame) -> DataFrame:
+    """Everything a load needs from the answers, from one parse, in narrow typed rows.
+
+    One row per ``data`` element of each passing answer, and one row with a
+    null ``pos`` for each failing answer or answer with an empty ``data``.
+    ``reason``/``code``/``detail`` describe a failing answer; ``bad_reason``
+    and ``bad_field`` a bad record; the bar columns are the typed values of a
+    valid record. Copies of log rows are kept (they stage identical rows).
+    """
+    parsed = parse_responses(responses)
+    keep = ["response_id", "run_id", "fetched_at", "reason", "code", "detail"]
+    rows = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("data")))
+                         .alias("pos", "element"))
+    rows = pin(rows, [*keep, "pos"], top=J.record_top(F.col("element")))
+    rows = pin(rows, [*keep, "pos", "top"], fields=J.record_fields(F.col("top")))
+    rows = pin(rows, [*keep, "pos", "top", "fields"], kinds=J.record_kinds(F.col("top"), F.col("fields")))
+    rows = pin(rows, rows.columns, check=F.when(F.col("pos").isNotNull(), J.record_check(F.col("kinds"))))
+    lifted = rows.select(
+        *keep, "pos", "check", (F.col("pos").isNotNull() & F.col("check").isNull()).alias("valid"),
+        *J.record_values(F.col("top"), F.col("fields"), F.col("kinds")),
+    )
+    valid = F.col("valid")
+    return lifted.select(
+        *keep, "pos", F.col("check.reason").alias("bad_reason"), F.col("check.field").alias("bad_field"),
+        F.when(valid, F.col("ticker")).alias("ticker"),
+        F.when(valid, J.wall_clock(F.col("date"))).alias("timestamp"),
+        *[F.when(valid, F.col(c)).alias(c) for c in ("open", "high", "low", "close", "volume", "ext_hours")],
+    )

@@ -12,14 +12,16 @@ A load:
 Loading the same batch again appends nothing. A load that crashed mid-write
 is completed by rerunning it: the anti-join skips what already landed.
 
-The deduplicated batch is checkpointed to the shared folder before the
-anti-join, which cuts lineage (a lost executor does not re-parse the answers),
-fixes the row order that id assignment sees, and lets the batch's day list be
-read cheaply.
+Bodies are parsed once into a narrow staged copy in the shared folder, from
+which counts, rejects and candidates are read; the deduplicated batch is
+staged again before the anti-join. Staging cuts lineage (a lost executor
+does not re-parse the answers), fixes the row order that id assignment sees,
+and lets the batch's day list be read cheaply.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import bar_day
 from barlake.operators import keys, responses
 from barlake.schema import AUDIT_COLUMNS, REJECT_SCHEMA
-from barlake.session import shared_dir
+from barlake.session import new_work_dir, shared_dir
 from barlake.sources import bar_table
+from barlake.sources.files import remove_tree
 
 LOADED = "loaded"
 EMPTY = "empty"
@@ -52,34 +55,73 @@ class LoadReport:
         return asdict(self)
 
 
-def reject_rows(log: DataFrame) -> DataFrame:
-    """Rejected answers (``pos``, ``field`` null) and records (``code``, ``detail`` null)."""
-    bad_responses = responses.response_errors(log).select(
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame, label: str):
+    """Write ``frame`` as Parquet under the shared folder and yield it read back.
+
+    Cuts lineage (a lost executor does not recompute the parse), fixes row
+    order for id assignment, and lets several steps read one compact copy.
+    The folder is made fresh for this call and removed afterwards.
+    """
+    path = new_work_dir(spark, label)
+    frame.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_tree(spark, path)
+
+
+def rejects_from(batch: DataFrame) -> DataFrame:
+    """Rejected answers (``pos``, ``field`` null) and records (``code``, ``detail`` null), copies once."""
+    bad_answers = batch.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"]).select(
         "response_id", "run_id", F.lit(None).cast("int").alias("pos"), "reason",
         F.lit(None).cast("string").alias("field"), "code", "detail",
     )
-    checked = responses.checked_records(responses.parse_responses(log), ["response_id", "run_id"])
-    bad_records = responses.invalid_from_checked(checked).select(
-        "response_id", "run_id", "pos", "reason", "field",
+    bad_records = batch.where(F.col("bad_reason").isNotNull()).dropDuplicates(["response_id", "pos"]).select(
+        "response_id", "run_id", "pos", F.col("bad_reason").alias("reason"), F.col("bad_field").alias("field"),
         F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("detail"),
     )
-    return bad_responses.unionByName(bad_records).select(*REJECT_SCHEMA.fieldNames())
+    return bad_answers.unionByName(bad_records).select(*REJECT_SCHEMA.fieldNames())
 
 
-def batch_counts(log: DataFrame) -> dict:
-    """Counts of one batch: answers, bad answers, records, bad and valid records (copies once)."""
-    row = responses.response_summary(log).agg(
+def reject_rows(log: DataFrame) -> DataFrame:
+    """Rejects of the answers ``log``: one row per bad answer and per bad record."""
+    return rejects_from(responses.staged_answers(log))
+
+
+def candidates_from(batch: DataFrame) -> DataFrame:
+    """Valid records of a staged batch with their sortable ``arrival`` order, copies kept."""
+    valid = batch.where(F.col("pos").isNotNull() & F.col("bad_reason").isNull())
+    return valid.withColumn("arrival", F.struct("fetched_at", "response_id", "pos"))
+
+
+def counts_from(batch: DataFrame) -> dict:
+    """Counts of a staged batch: answers, bad answers, records, bad and valid records (copies once).
+
+    An answer's record count is its largest ``pos`` plus one, which copies
+    of the answer cannot change.
+    """
+    per_answer = batch.groupBy("response_id").agg(
+        F.max(F.col("reason").isNotNull()).alias("bad"), F.max("pos").alias("last_pos")
+    )
+    row = per_answer.agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad_responses"),
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        F.coalesce(F.sum("bad_records"), F.lit(0)).alias("bad_records"),
+        F.count_if("bad").alias("bad_responses"),
+        F.coalesce(F.sum(F.col("last_pos") + 1), F.lit(0)).alias("records"),
     ).first()
-    counts = {k: int(row[k]) for k in ("responses", "bad_responses", "records", "bad_records")}
+    counts = {k: int(row[k]) for k in ("responses", "bad_responses", "records")}
+    counts["bad_records"] = batch.where(F.col("bad_reason").isNotNull()).select("response_id", "pos") \
+        .distinct().count()
     counts["valid_records"] = counts["records"] - counts["bad_records"]
     counts["rejected"] = counts["bad_responses"] + counts["bad_records"]
     return counts
 
 
+def batch_counts(log: DataFrame) -> dict:
+    """Counts of the answers ``log`` (see :func:`counts_from`)."""
+    return counts_from(responses.staged_answers(log))
+
+
 def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tuple[int, int, int]:
     """Append deduplicated candidates whose key is not stored yet.
 
@@ -88,26 +130,25 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tupl
     """
     spark.catalog.refreshTable(table)
     rows_before, max_id = bar_table.table_stats(spark, table)
-    frozen = deduped.select("ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours")
-    frozen = frozen.checkpoint(eager=True)
-    days = [r["day"] for r in frozen.select(bar_day(F.col("timestamp")).alias("day")).distinct().collect()]
-    if not days:
-        return rows_before, 0, max_id
-    fresh = keys.new_bars(frozen, spark.table(table), days)
-    rows = bar_table.to_table_rows(keys.assign_ids(fresh, max_id))
-    bar_table.append_rows(rows, table, len(days))
+    bars = deduped.select("ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours")
+    with staged(spark, bars, "new-bars") as frozen:
+        days = [r["day"] for r in frozen.select(bar_day(F.col("timestamp")).alias("day")).distinct().collect()]
+        if not days:
+            return rows_before, 0, max_id
+        fresh = keys.new_bars(frozen, spark.table(table), days)
+        rows = bar_table.to_table_rows(keys.assign_ids(fresh, max_id))
+        bar_table.append_rows(rows, table, len(days))
     spark.catalog.refreshTable(table)
     landed = spark.table(table).where(F.col("day").isin(days) & (F.col("id") > F.lit(max_id))).count()
     return rows_before, int(landed), max_id
 
 
-def write_rejects(log: DataFrame, reject_path: str, batch_id: int | None = None) -> None:
-    """Write the batch's rejects aside as Parquet.
+def write_rejects(rejects: DataFrame, reject_path: str, batch_id: int | None = None) -> None:
+    """Write rejects aside as Parquet.
 
     With ``batch_id`` the rows go to their own ``batch_id=`` partition, which
     a rerun of the same batch overwrites, so no reject is written twice.
     """
-    rejects = reject_rows(log)
     if batch_id is None:
         rejects.write.mode("append").parquet(reject_path)
         return
@@ -125,19 +166,21 @@ def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str
     ``reject_path`` when given) and the other records of the same bodies
     still load. A batch without records is skipped (status ``empty``).
     ``offered`` counts valid records, repeats included, copies of log rows once.
+    Bodies are parsed once, into a staged copy that every step reads.
     """
     shared_dir(spark)
-    counts = batch_counts(log)
-    if all_or_nothing and counts["rejected"]:
-        rows, max_id = bar_table.table_stats(spark, table)
-        return LoadReport(REJECTED, rows, 0, 0, rows, counts["rejected"], max_id)
-    if reject_path is not None and counts["rejected"]:
-        write_rejects(log, reject_path, batch_id)
-    if counts["valid_records"] == 0:
-        rows, max_id = bar_table.table_stats(spark, table)
-        return LoadReport(EMPTY, rows, 0, 0, rows, counts["rejected"], max_id)
-    deduped = keys.dedupe_bars(responses.candidate_bars(log))
-    rows_before, inserted, max_id = append_new_bars(spark, table, deduped)
+    with staged(spark, responses.staged_answers(log), "batch") as batch:
+        counts = counts_from(batch)
+        if all_or_nothing and counts["rejected"]:
+            rows, max_id = bar_table.table_stats(spark, table)
+            return LoadReport(REJECTED, rows, 0, 0, rows, counts["rejected"], max_id)
+        if reject_path is not None and counts["rejected"]:
+            write_rejects(rejects_from(batch), reject_path, batch_id)
+        if counts["valid_records"] == 0:
+            rows, max_id = bar_table.table_stats(spark, table)
+            return LoadReport(EMPTY, rows, 0, 0, rows, counts["rejected"], max_id)
+        deduped = keys.dedupe_bars(candidates_from(batch))
+        rows_before, inserted, max_id = append_new_bars(spark, table, deduped)
     return LoadReport(LOADED, rows_before, counts["valid_records"], inserted, rows_before + inserted,
                       counts["rejected"], max_id)
 

@@ -31,3 +31,11 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
         return path, None
     folder, _, name = path.rstrip("/").rpartition("/")
     return folder or "/", name
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything under it; used only for folders a job made itself."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
