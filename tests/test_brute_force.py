@@ -146,3 +146,104 @@ def test_rules_match_a_plain_python_reading(spark, folder):
     assert got_errors == errors
     assert got_bad == bad
     assert got_good == good
+
+
+def replay_in_python(base_dir):
+    """Replay every run in start order, one all-or-nothing load at a time, in plain Python."""
+    log = {r["response_id"]: r for r in pq.read_table(tables.table_path(base_dir, tables.API_RESPONSES)).to_pylist()}
+    runs = sorted(pq.read_table(tables.table_path(base_dir, tables.JOB_RUNS)).to_pylist(),
+                  key=lambda r: (r["started_at"], r["run_id"]))
+    stored = pq.read_table(tables.table_path(base_dir, tables.INTRADAY_PRICES), columns=["ticker", "timestamp"])
+    keys = set(zip(stored.column("ticker").to_pylist(), stored.column("timestamp").to_pylist()))
+    by_run = {}
+    for row in log.values():
+        by_run.setdefault(row["run_id"], []).append(row)
+    inserted, audits = [], []
+    for run in runs:
+        batch = sorted(by_run.get(run["run_id"], []), key=lambda r: (r["fetched_at"], r["response_id"]))
+        records, rejected = [], False
+        for row in batch:
+            reason, data = answer_reason(row["body"])
+            if reason:
+                rejected = True
+                continue
+            for rec in data:
+                if record_reason(rec):
+                    rejected = True
+                records.append(rec)
+        before = len(keys)
+        if rejected:
+            audits.append((run["run_id"], "rejected", before, 0, 0, before))
+            continue
+        if not records:
+            audits.append((run["run_id"], "empty", before, 0, 0, before))
+            continue
+        count = 0
+        for rec in records:
+            key = (rec["ticker"], real_time(rec["date"]))
+            if key in keys:
+                continue
+            keys.add(key)
+            count += 1
+            d = rec["data"]
+            inserted.append((run["run_id"], key[0], key[1], *[float(d[n]) for n in NUMBERS],
+                             d["is_extended_hours"]))
+        audits.append((run["run_id"], "loaded", before, len(records), count, before + count))
+    return inserted, audits
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_ordered_replay_matches_a_plain_python_replay(spark, folder):
+    from barlake.plans import replay
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    inserted, audits = replay_in_python(base)
+    runs, log = tables.job_runs(spark, base), tables.api_responses(spark, base)
+    stored = tables.stored_bars(spark, base)
+    assert {tuple(r) for r in replay.replay_all_runs(runs, log, stored).collect()} == set(inserted)
+    assert {tuple(r) for r in replay.run_audits(runs, log, stored, stored.count()).collect()} == set(audits)
+
+
+def valid_records_in_arrival_order(base_dir):
+    log = {r["response_id"]: r for r in pq.read_table(tables.table_path(base_dir, tables.API_RESPONSES)).to_pylist()}
+    out = []
+    for row in sorted(log.values(), key=lambda r: (r["fetched_at"], r["response_id"])):
+        reason, data = answer_reason(row["body"])
+        if reason:
+            continue
+        for pos, rec in enumerate(data):
+            if not record_reason(rec):
+                d = rec["data"]
+                out.append((row["response_id"], pos, rec["ticker"], real_time(rec["date"]),
+                            tuple(float(d[n]) for n in NUMBERS) + (d["is_extended_hours"],), row["interval"]))
+    return out
+
+
+def test_load_matches_a_plain_python_load(spark):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    stored = pq.read_table(tables.table_path(base, tables.INTRADAY_PRICES), columns=["ticker", "timestamp", "id"])
+    keys = set(zip(stored.column("ticker").to_pylist(), stored.column("timestamp").to_pylist()))
+    max_id = max(stored.column("id").to_pylist())
+    expected = {}
+    for _, _, ticker, ts, values, _ in valid_records_in_arrival_order(base):
+        if (ticker, ts) not in keys and (ticker, ts) not in expected:
+            expected[(ticker, ts)] = values
+    got = q.load_bars(spark, base).collect()
+    assert {(r.ticker, r.timestamp): (r.open, r.high, r.low, r.close, r.volume, r.ext_hours) for r in got} == expected
+    assert len(got) == len(expected) and len({r.id for r in got}) == len(got) and min(r.id for r in got) > max_id
+
+
+def test_key_reports_match_plain_python(spark, medium):
+    from barlake import queries as q
+
+    groups = {}
+    for rid, pos, ticker, ts, values, interval in valid_records_in_arrival_order(medium):
+        groups.setdefault((ticker, ts), []).append((rid, pos, values, interval))
+    conflicts = {(k[0], k[1], len(v), len({x[2] for x in v}), v[0][0], v[0][1])
+                 for k, v in groups.items() if len(v) >= 2}
+    both = {(k[0], k[1], sum(x[3] == "minute" for x in v), sum(x[3] == "hour" for x in v)) for k, v in groups.items()}
+    both = {b for b in both if b[2] and b[3]}
+    assert {tuple(r) for r in q.batch_key_conflicts(spark, medium).collect()} == conflicts
+    assert {tuple(r) for r in q.interval_collisions(spark, medium).collect()} == both
