@@ -93,6 +93,29 @@ def assign_ids(bars: DataFrame, max_id: int) -> DataFrame:
     return bars.withColumn("id", F.lit(int(max_id) + 1) + F.monotonically_increasing_id())
 
 
+def number_consecutively(frame: DataFrame, first_id: int) -> DataFrame:
+    """Add ``id``: consecutive numbers from ``first_id`` over a frame with stable partitions.
+
+    ``frame`` must be a scan of written files (its partitions and their row
+    order are the same on every evaluation). Row counts per partition are
+    collected (one number per partition, never per row), turned into
+    offsets, and each row's id is its partition's offset plus its position
+    in the partition. No rows move and no task numbers more than its own
+    partition.
+    """
+    tagged = frame.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, next_id = [], int(first_id)
+    for part, size in sizes:
+        offsets += [F.lit(part), F.lit(next_id)]
+        next_id += size
+    if not offsets:
+        return frame.withColumn("id", F.lit(None).cast("long"))
+    start = F.create_map(*offsets)[F.col("_part")]
+    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return tagged.withColumn("id", start + position).drop("_part", "_mono")
+
+
 def _one_per_record(records: DataFrame) -> DataFrame:
     """Drop copies of log rows, keeping records hash-partitioned on the bar key."""
     return records.repartition(*BAR_KEY).dropDuplicates([*BAR_KEY, "response_id", "pos"])

@@ -7,7 +7,7 @@ A load:
 2. keeps the first arrival of each ``(ticker, timestamp)`` in the batch;
 3. drops keys already stored, reading only the key columns of the days the
    batch touches (the table is partitioned by day);
-4. gives the new rows distinct ids above every stored id and appends them.
+4. gives the new rows distinct, compact ids above every stored id and appends them.
 
 Loading the same batch again appends nothing. A load that crashed mid-write
 is completed by rerunning it: the anti-join skips what already landed.
@@ -135,8 +135,9 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tupl
         days = [r["day"] for r in frozen.select(bar_day(F.col("timestamp")).alias("day")).distinct().collect()]
         if not days:
             return rows_before, 0, max_id
-        fresh = keys.new_bars(frozen, spark.table(table), days)
-        rows = bar_table.to_table_rows(keys.assign_ids(fresh, max_id))
+        numbered = keys.number_consecutively(frozen, max_id + 1)
+        fresh = keys.new_bars(numbered, spark.table(table), days)
+        rows = bar_table.to_table_rows(fresh)
         bar_table.append_rows(rows, table, len(days))
     spark.catalog.refreshTable(table)
     landed = spark.table(table).where(F.col("day").isin(days) & (F.col("id") > F.lit(max_id))).count()

@@ -119,3 +119,9 @@ def test_create_table_twice_keeps_rows(spark, empty_table):
     load.load_bars(spark, golden_log(spark), empty_table)
     bar_table.ensure_bar_table(spark, empty_table)
     assert spark.table(empty_table).count() == 6
+
+
+def test_load_ids_are_consecutive_above_the_stored_maximum(spark, empty_table):
+    report = load.load_bars(spark, golden_log(spark), empty_table)
+    ids = sorted(r.id for r in spark.table(empty_table).collect())
+    assert ids == list(range(report.max_id_before + 1, report.max_id_before + 7))
