@@ -7,11 +7,12 @@ never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import utc_text
 from barlake.operators.responses import REQUEST_PARAMS, parse_responses, response_summary
+from barlake.operators.running import running_total_before
 
 #: Reasons a single record is rejected for.
 RECORD_REASONS = ["missing_field", "null_value", "bad_type"]
@@ -21,14 +22,18 @@ def combine_batches(responses: DataFrame) -> DataFrame:
     """Each run's answers as one ordered batch, repeated requests kept.
 
     ``batch_pos`` is the 0-based rank of the answer within its run by
-    ``fetched_at``, then ``response_id``. Ranks are computed on narrow rows
-    (run, time, id); bodies only move once, to drop copies, and meet their
-    rank in a join on the same partitioning.
+    ``fetched_at``, then ``response_id``. Ranks are running counts over
+    narrow rows (run, time, id), computed per minute of fetch time and then
+    offset by the earlier minutes of the run, so even a run holding a large
+    share of all answers is ranked by many tasks. Bodies only move once, to
+    drop copies, and meet their rank in a join on the same partitioning.
     """
-    order = Window.partitionBy("run_id").orderBy("fetched_at", "response_id")
-    ranks = (
-        responses.select("run_id", "fetched_at", "response_id").distinct()
-        .select("response_id", (F.row_number().over(order) - 1).cast("int").alias("batch_pos"))
+    narrow = responses.select("run_id", "fetched_at", "response_id").distinct().select(
+        "run_id", "fetched_at", "response_id", F.date_trunc("minute", "fetched_at").alias("minute"),
+        F.lit(1).alias("one"),
+    )
+    ranks = running_total_before(narrow, "one", ["fetched_at", "response_id"], "minute", ["run_id"]).select(
+        "response_id", F.col("before").cast("int").alias("batch_pos")
     )
     wide = responses.select("response_id", "run_id", "request_seq", "body", "transport_error").dropDuplicates(
         ["response_id"]

@@ -11,10 +11,11 @@ No driver loop over runs is needed, however many runs there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import keys, responses
+from barlake.operators.running import running_total_before
 from barlake.plans.load import EMPTY, LOADED, REJECTED
 
 BAR_OUT = ["ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours"]
@@ -50,24 +51,6 @@ def replay_all_runs(runs: DataFrame, log: DataFrame, stored: DataFrame) -> DataF
     return keys.new_bars(first, stored).select("run_id", *BAR_OUT)
 
 
-def running_total_before(frame: DataFrame, value: str, order: list[str], bucket: str) -> DataFrame:
-    """Sum of ``value`` over all earlier rows in ``order``, computed in two levels.
-
-    Rows are grouped into ``bucket``s (a coarse key that follows the order,
-    such as a date); bucket totals get a running sum over the small bucket
-    table, rows a running sum within their bucket. No single task sees all
-    rows. Returns a DataFrame with column ``before``.
-    """
-    totals = frame.groupBy(bucket).agg(F.sum(value).alias("bucket_total"))
-    prior = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(bucket, F.coalesce(F.sum("bucket_total").over(prior), F.lit(0)).alias("offset"))
-    within = Window.partitionBy(bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = frame.join(offsets, bucket).withColumn(
-        "before", F.col("offset") + F.coalesce(F.sum(value).over(within), F.lit(0))
-    )
-    return ranked.drop("offset")
-
-
 def run_audits(runs: DataFrame, log: DataFrame, stored: DataFrame, stored_rows: int) -> DataFrame:
     """The load report of every run during the ordered replay.
 

@@ -247,3 +247,22 @@ def test_key_reports_match_plain_python(spark, medium):
     both = {b for b in both if b[2] and b[3]}
     assert {tuple(r) for r in q.batch_key_conflicts(spark, medium).collect()} == conflicts
     assert {tuple(r) for r in q.interval_collisions(spark, medium).collect()} == both
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_batch_positions_match_plain_python(spark, folder):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    rows = {r["response_id"]: r for r in pq.read_table(tables.table_path(base, tables.API_RESPONSES)).to_pylist()}
+    by_run = {}
+    for row in rows.values():
+        by_run.setdefault(row["run_id"], []).append(row)
+    expected = {
+        (r["response_id"], run, r["request_seq"], pos, r["body"], r["transport_error"])
+        for run, batch in by_run.items()
+        for pos, r in enumerate(sorted(batch, key=lambda r: (r["fetched_at"], r["response_id"])))
+    }
+    assert {tuple(r) for r in q.combine_batches(spark, base).collect()} == expected
