@@ -266,3 +266,30 @@ def test_batch_positions_match_plain_python(spark, folder):
         for pos, r in enumerate(sorted(batch, key=lambda r: (r["fetched_at"], r["response_id"])))
     }
     assert {tuple(r) for r in q.combine_batches(spark, base).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_archive_replay_matches_plain_python(spark, folder):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    files = pq.read_table(tables.table_path(base, tables.ARCHIVE_FILES)).to_pylist()
+    statuses, expected = set(), {}
+    stored = pq.read_table(tables.table_path(base, tables.INTRADAY_PRICES), columns=["ticker", "timestamp"])
+    keys = set(zip(stored.column("ticker").to_pylist(), stored.column("timestamp").to_pylist()))
+    for f in sorted(files, key=lambda f: (f["modified_at"], f["path"])):
+        reason, data = answer_reason(f["content"])
+        statuses.add((f["path"], "error" if reason else "ok", None if reason else len(data)))
+        for rec in data if not reason else []:
+            if record_reason(rec):
+                continue
+            key = (rec["ticker"], real_time(rec["date"]))
+            if key not in keys and key not in expected:
+                d = rec["data"]
+                expected[key] = tuple(float(d[n]) for n in NUMBERS) + (d["is_extended_hours"],)
+    assert {(r.path, r.status, r.records) for r in q.replay_archive(spark, base).collect()} == statuses
+    got = q.replay_archive_load(spark, base).collect()
+    assert {(r.ticker, r.timestamp): (r.open, r.high, r.low, r.close, r.volume, r.ext_hours) for r in got} == expected
+    assert len(got) == len(expected)
