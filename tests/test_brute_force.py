@@ -293,3 +293,135 @@ def test_archive_replay_matches_plain_python(spark, folder):
     got = q.replay_archive_load(spark, base).collect()
     assert {(r.ticker, r.timestamp): (r.open, r.high, r.low, r.close, r.volume, r.ext_hours) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def _distinct_log(base):
+    return {r["response_id"]: r for r in pq.read_table(tables.table_path(base, tables.API_RESPONSES)).to_pylist()}
+
+
+def _lifted(rec):
+    if not isinstance(rec, dict):
+        return (None,) * 8
+    d = rec.get("data") if isinstance(rec.get("data"), dict) else {}
+
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    def num(v):
+        return float(v) if is_number(v) else None
+
+    flag = d.get("is_extended_hours")
+    return (text(rec.get("ticker")), text(rec.get("date")), *[num(d.get(n)) for n in NUMBERS],
+            flag if isinstance(flag, bool) else None)
+
+
+def _canon(text):
+    return text.strip().upper() if text is not None else None
+
+
+def _bound(text):
+    if text is None or not re.match(r"^\d{4}-\d{2}-\d{2}$", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_log_reports_match_plain_python(spark, folder):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    log = _distinct_log(base)
+    flat, empty, per_request, names, rejects, per_run, off = set(), set(), {}, {}, {}, {}, set()
+    for rid, row in log.items():
+        reason, data = answer_reason(row["body"])
+        run = per_run.setdefault(row["run_id"], [0, 0, 0])
+        run[0] += 1
+        per_request.setdefault((row["run_id"], row["request_seq"]), []).append(
+            (row["fetched_at"], rid, reason is None, row["body"]))
+        if reason:
+            run[1] += 1
+            rejects[(row["run_id"], reason)] = rejects.get((row["run_id"], reason), 0) + 1
+            continue
+        if not data:
+            empty.add((rid, row["run_id"], row["request_seq"], row["symbols"], row["interval"],
+                       row["date_from"], row["date_to"]))
+        stamp = row["fetched_at"].astimezone(dt.timezone.utc).strftime("%Y-%m-%d_%H-%M-%S")
+        names.setdefault(f"data_{stamp}.json", []).append((row["fetched_at"], rid))
+        for pos, rec in enumerate(data):
+            flat.add((rid, pos, *_lifted(rec)))
+            why = record_reason(rec)
+            if why:
+                run[2] += 1
+                rejects[(row["run_id"], why[0])] = rejects.get((row["run_id"], why[0]), 0) + 1
+                continue
+            day = real_time(rec["date"]).date()
+            lo, hi = _bound(row["date_from"]), _bound(row["date_to"])
+            wrong = row["symbols"] is None or _canon(rec["ticker"]) != _canon(row["symbols"])
+            outside = (lo is not None and day < lo) or (hi is not None and day > hi)
+            if wrong or outside:
+                off.add((rid, pos, row["symbols"], rec["ticker"], real_time(rec["date"]), wrong, outside))
+    dupes = set()
+    for (run_id, seq), answers in per_request.items():
+        if len(answers) >= 2:
+            last = max(answers, key=lambda a: (a[0], a[1]))
+            dupes.add((run_id, seq, len(answers), sum(a[2] for a in answers),
+                       len({a[3] for a in answers if a[3] is not None}), last[2]))
+    collisions = {(name, len(v), max(v)[1]) for name, v in names.items() if len(v) >= 2}
+    failed = {(run, *c) for run, c in per_run.items() if c[1] or c[2]}
+
+    assert {tuple(r) for r in q.flatten_bars(spark, base).collect()} == flat
+    assert {tuple(r) for r in q.empty_responses(spark, base).collect()} == empty
+    assert {tuple(r) for r in q.duplicate_responses(spark, base).collect()} == dupes
+    assert {tuple(r) for r in q.archive_name_collisions(spark, base).collect()} == collisions
+    assert {(r.run_id, r.reason): r.rejects for r in q.reject_summary(spark, base).collect()} == rejects
+    assert {tuple(r) for r in q.failed_runs(spark, base).collect()} == failed
+    assert {tuple(r) for r in q.off_request_bars(spark, base).collect()} == off
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_key_reports_match_plain_python(spark, folder):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    stored_rows = pq.read_table(tables.table_path(base, tables.INTRADAY_PRICES)).to_pylist()
+    stored = {(r["ticker"], r["timestamp"]): r for r in stored_rows}
+    stored_days = {(r["ticker"], r["timestamp"].date()) for r in stored_rows}
+    records = valid_records_in_arrival_order(base)
+
+    def same(a, b):
+        return a == b or (isinstance(a, float) and isinstance(b, float) and a != a and b != b)
+
+    changed = set()
+    for rid, pos, ticker, ts, values, _ in records:
+        if (ticker, ts) in stored:
+            s = stored[(ticker, ts)]
+            names = ["open", "high", "low", "close", "volume", "ext_hours"]
+            diff = tuple(n for n, v in zip(names, values) if not same(v, s[n]))
+            if diff:
+                changed.add((rid, pos, ticker, ts, diff))
+    fresh = {}
+    for _, _, ticker, ts, _, _ in records:
+        if (ticker, ts) not in stored and (ticker, ts) not in fresh:
+            fresh[(ticker, ts)] = True
+    touched = {}
+    for ticker, ts in fresh:
+        touched[(ticker, ts.date())] = touched.get((ticker, ts.date()), 0) + 1
+    affected = {(t, d, n, (t, d) in stored_days) for (t, d), n in touched.items()}
+    offered = len(records)
+    errors = sum(1 for r in _distinct_log(base).values() if answer_reason(r["body"])[0])
+
+    got_changed = {(r.response_id, r.pos, r.ticker, r.timestamp, tuple(r.changed))
+                   for r in q.conflicting_revisions(spark, base).collect()}
+    assert got_changed == changed
+    assert {tuple(r) for r in q.affected_ticker_days(spark, base).collect()} == affected
+    audit = q.load_audit(spark, base).first()
+    bad = sum(1 for r in _distinct_log(base).values() if not answer_reason(r["body"])[0]
+              for rec in answer_reason(r["body"])[1] if record_reason(rec))
+    assert tuple(audit) == (len(stored), offered, len(fresh), len(stored) + len(fresh), errors + bad)
