@@ -21,7 +21,6 @@ and lets the batch's day list be read cheaply.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +29,9 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import bar_day
 from barlake.operators import keys, responses
 from barlake.schema import AUDIT_COLUMNS, REJECT_SCHEMA
-from barlake.session import new_work_dir, shared_dir
+from barlake.session import shared_dir
 from barlake.sources import bar_table
-from barlake.sources.files import remove_tree
+from barlake.sources.files import staged
 
 LOADED = "loaded"
 EMPTY = "empty"
@@ -55,22 +54,6 @@ class LoadReport:
         return asdict(self)
 
 
-@contextmanager
-def staged(spark: SparkSession, frame: DataFrame, label: str):
-    """Write ``frame`` as Parquet under the shared folder and yield it read back.
-
-    Cuts lineage (a lost executor does not recompute the parse), fixes row
-    order for id assignment, and lets several steps read one compact copy.
-    The folder is made fresh for this call and removed afterwards.
-    """
-    path = new_work_dir(spark, label)
-    frame.write.parquet(path)
-    try:
-        yield spark.read.parquet(path)
-    finally:
-        remove_tree(spark, path)
-
-
 def rejects_from(batch: DataFrame) -> DataFrame:
     """Rejected answers (``pos``, ``field`` null) and records (``code``, ``detail`` null), copies once."""
     bad_answers = batch.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"]).select(

@@ -16,6 +16,7 @@ from barlake.operators.daily import daily_ohlcv
 from barlake.schema import DAILY_COLUMNS
 from barlake.session import shared_dir
 from barlake.sources.bar_table import by_day_for_write
+from barlake.sources.files import staged
 
 _DAILY_DDL = "ticker STRING, open DOUBLE, close DOUBLE, max DOUBLE, min DOUBLE, volume DOUBLE, day DATE"
 _STORED_ORDER = ["ticker", "open", "close", "max", "min", "volume", "day"]
@@ -39,19 +40,22 @@ def read_daily_table(spark: SparkSession, name: str) -> DataFrame:
 def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, touched: DataFrame) -> int:
     """Recompute the daily bars of the ``touched`` (ticker, day) pairs; returns the pairs refreshed."""
     shared_dir(spark)
-    pairs = touched.select("ticker", "day").distinct().checkpoint(eager=True)
-    days = [r["day"] for r in pairs.select("day").distinct().collect()]
-    if not days:
-        return 0
-    spark.catalog.refreshTable(bar_table_name)
-    spark.catalog.refreshTable(daily_table)
-    bars = spark.table(bar_table_name).where(F.col("day").isin(days)).join(pairs, ["ticker", "day"], "left_semi")
-    fresh = daily_ohlcv(bars)
-    kept = read_daily_table(spark, daily_table).where(F.col("day").isin(days)).join(
-        pairs, ["ticker", "day"], "left_anti"
-    )
-    merged = kept.unionByName(fresh).select(*_STORED_ORDER).checkpoint(eager=True)
-    (by_day_for_write(merged, len(days)).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(daily_table, overwrite=True))
-    spark.catalog.refreshTable(daily_table)
-    return pairs.count()
+    with staged(spark, touched.select("ticker", "day").distinct(), "touched") as pairs:
+        days = [r["day"] for r in pairs.select("day").distinct().collect()]
+        if not days:
+            return 0
+        spark.catalog.refreshTable(bar_table_name)
+        spark.catalog.refreshTable(daily_table)
+        bars = spark.table(bar_table_name).where(F.col("day").isin(days)).join(
+            pairs, ["ticker", "day"], "left_semi")
+        fresh = daily_ohlcv(bars)
+        kept = read_daily_table(spark, daily_table).where(F.col("day").isin(days)).join(
+            pairs, ["ticker", "day"], "left_anti"
+        )
+        # The new day partitions are staged first: they are computed from the
+        # partitions about to be overwritten.
+        with staged(spark, kept.unionByName(fresh).select(*_STORED_ORDER), "daily") as merged:
+            (by_day_for_write(merged, len(days)).write.option("partitionOverwriteMode", "dynamic")
+             .insertInto(daily_table, overwrite=True))
+        spark.catalog.refreshTable(daily_table)
+        return pairs.count()

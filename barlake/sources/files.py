@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barlake.session import new_work_dir
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,3 +43,19 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hadoop_path, True)
+
+
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame, label: str):
+    """Write ``frame`` as Parquet under the shared folder and yield it read back.
+
+    Cuts lineage (a lost executor does not recompute what came before), fixes
+    row order for later numbering, and lets several steps read one compact
+    copy. The folder is made fresh for this call and removed afterwards.
+    """
+    path = new_work_dir(spark, label)
+    frame.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        remove_tree(spark, path)

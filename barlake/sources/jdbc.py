@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barlake.operators import keys
 from barlake.schema import BAR_COLUMNS
 from barlake.session import shared_dir
+from barlake.sources.files import staged
 
 
 def read_bars(spark: SparkSession, url: str, table: str, properties: dict | None = None,
@@ -43,10 +44,9 @@ def append_new_bars(spark: SparkSession, deduped: DataFrame, url: str, table: st
     stored = read_bars(spark, url, table, properties)
     stats = stored.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).first()
     rows_before, max_id = int(stats["n"]), int(stats["m"] or 0)
-    frozen = deduped.select(*[c for c in BAR_COLUMNS if c != "id"]).checkpoint(eager=True)
-    fresh = keys.new_bars(frozen, stored)
-    rows = keys.assign_ids(fresh, max_id).select(*BAR_COLUMNS)
-    (rows.write.format("jdbc").option("url", url).option("dbtable", table)
-     .options(**dict(properties or {})).mode("append").save())
+    with staged(spark, deduped.select(*[c for c in BAR_COLUMNS if c != "id"]), "jdbc-new-bars") as frozen:
+        fresh = keys.new_bars(keys.number_consecutively(frozen, max_id + 1), stored)
+        (fresh.select(*BAR_COLUMNS).write.format("jdbc").option("url", url).option("dbtable", table)
+         .options(**dict(properties or {})).mode("append").save())
     after = read_bars(spark, url, table, properties).where(F.col("id") > F.lit(max_id)).count()
     return rows_before, int(after), max_id
