@@ -64,6 +64,23 @@ def bar_day_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_weekdays") > 0)
 
 
+def stale_tickers(bars: DataFrame, newest_day) -> DataFrame:
+    """Tickers whose newest bar day lags ``newest_day`` (the table's newest bar day).
+
+    ``weekdays_behind`` counts Monday-to-Friday dates after the ticker's last
+    bar day up to and including ``newest_day``; tickers up to date are left
+    out. The ticker's last day comes from a two-step roll-up (ticker-day,
+    then ticker), so a hot ticker arrives at the last step as one row per day.
+    """
+    last = with_day(bars).groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n")).groupBy("ticker").agg(
+        F.max("day").alias("last_day")
+    )
+    newest = F.lit(str(newest_day)).cast("date")
+    behind = weekdays_between(F.col("last_day"), F.date_add(newest, 1))
+    return last.select("ticker", "last_day", newest.alias("table_last_day"), behind.alias("weekdays_behind")) \
+        .where(F.col("weekdays_behind") > 0)
+
+
 def approx_distinct_tickers_daily(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct tickers per day (HyperLogLog++, relative error ``rsd``)."""
     return with_day(bars).groupBy("day").agg(
@@ -136,3 +153,17 @@ g AS (SELECT ticker, day_before, day_after,
 SELECT ticker, day_before, day_after, CAST(missing_weekdays AS INTEGER) AS missing_weekdays FROM g
 WHERE missing_weekdays > 0
 """
+
+#: Tickers lagging the table's newest bar day, in weekdays.
+STALE_TICKERS_SQL = """
+WITH d AS (SELECT ticker, max(CAST("timestamp" AS DATE)) AS last_day,
+                  (SELECT max(CAST("timestamp" AS DATE)) FROM intraday_prices) AS table_last_day
+           FROM intraday_prices GROUP BY ticker),
+g AS (SELECT ticker, last_day, table_last_day,
+             (SELECT count(*) FROM range(CAST(last_day AS TIMESTAMP) + INTERVAL 1 DAY,
+                                         CAST(table_last_day AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(x)
+              WHERE isodow(x) <= 5) AS weekdays_behind
+      FROM d)
+SELECT ticker, last_day, table_last_day, CAST(weekdays_behind AS INTEGER) AS weekdays_behind FROM g
+WHERE weekdays_behind > 0
+"""

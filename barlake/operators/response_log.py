@@ -110,3 +110,25 @@ def failed_runs(responses: DataFrame) -> DataFrame:
         F.sum("bad_records").cast("long").alias("bad_records"),
     )
     return per_run.where((F.col("bad_responses") > 0) | (F.col("bad_records") > 0))
+
+
+def fetch_lag(candidates: DataFrame) -> DataFrame:
+    """Per answer with valid bars: fetch day (UTC), newest and oldest bar day, and the lag in days.
+
+    ``lag_days`` is the fetch day minus the newest bar day; ``latest`` jobs
+    ask for the day four days back, so their lag is four or more.
+    ``candidates`` are valid records with ``response_id``, ``run_id`` and
+    ``fetched_at`` (see :func:`barlake.operators.responses.candidate_bars`).
+    Copies of a log row carry the same bars and cannot change the result.
+    """
+    per_answer = candidates.groupBy("response_id").agg(
+        F.first("run_id").alias("run_id"),
+        F.first("fetched_at").alias("fetched_at"),
+        F.max(F.col("timestamp").cast("date")).alias("newest_bar_day"),
+        F.min(F.col("timestamp").cast("date")).alias("oldest_bar_day"),
+    )
+    fetched_day = utc_text(F.col("fetched_at"), "yyyy-MM-dd").cast("date")
+    return per_answer.select(
+        "response_id", "run_id", fetched_day.alias("fetched_day"), "newest_bar_day", "oldest_bar_day",
+        F.datediff(fetched_day, F.col("newest_bar_day")).alias("lag_days"),
+    )

@@ -146,6 +146,13 @@ def bar_day_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.bar_day_gaps(_bars(spark, base_dir))
 
 
+def stale_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickers whose newest bar lags the stored table's newest bar day, in weekdays."""
+    bars = _bars(spark, base_dir)
+    newest = bars.agg(F.max(F.col("timestamp").cast("date"))).first()[0]
+    return analytics.stale_tickers(bars, newest)
+
+
 def approx_distinct_tickers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated number of distinct tickers with bars on each day."""
     return analytics.approx_distinct_tickers_daily(_bars(spark, base_dir))
@@ -266,6 +273,11 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return response_log.reject_summary(_log(spark, base_dir))
 
 
+def fetch_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per answer: days between the fetch and the newest bar it carried."""
+    return response_log.fetch_lag(responses.candidate_bars(_log(spark, base_dir), ["run_id"]))
+
+
 def failed_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs whose all-or-nothing load fails because something is rejected."""
     return response_log.failed_runs(_log(spark, base_dir))

@@ -425,3 +425,20 @@ def test_stored_key_reports_match_plain_python(spark, folder):
     bad = sum(1 for r in _distinct_log(base).values() if not answer_reason(r["body"])[0]
               for rec in answer_reason(r["body"])[1] if record_reason(rec))
     assert tuple(audit) == (len(stored), offered, len(fresh), len(stored) + len(fresh), errors + bad)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_fetch_lag_matches_plain_python(spark, folder):
+    from barlake import queries as q
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} folder")
+    expected = set()
+    for rid, row in _distinct_log(base).items():
+        reason, data = answer_reason(row["body"])
+        days = [real_time(rec["date"]).date() for rec in (data if not reason else []) if not record_reason(rec)]
+        if days:
+            fetched = row["fetched_at"].astimezone(dt.timezone.utc).date()
+            expected.add((rid, row["run_id"], fetched, max(days), min(days), (fetched - max(days)).days))
+    assert {tuple(r) for r in q.fetch_lag(spark, base).collect()} == expected

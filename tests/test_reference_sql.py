@@ -31,6 +31,7 @@ CASES = [
     (q.top_volume_tickers, analytics.TOP_VOLUME_TICKERS_SQL, False),
     (q.daily_returns, analytics.DAILY_RETURNS_SQL, False),
     (q.bar_day_gaps, analytics.BAR_DAY_GAPS_SQL, False),
+    (q.stale_tickers, analytics.STALE_TICKERS_SQL, False),
     (q.ticker_case_variants, quality.TICKER_CASE_VARIANTS_SQL, False),
     (q.implausible_bars, quality.IMPLAUSIBLE_BARS_SQL, False),
     (q.request_plan, jobs.REQUEST_PLAN_SQL, False),
