@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from barlake.functions.calendar import bar_day
 from barlake.operators import keys, responses
 from barlake.schema import AUDIT_COLUMNS, REJECT_SCHEMA
-from barlake.session import shared_dir
+from barlake.session import dynamic_partition_overwrite, shared_dir
 from barlake.sources import bar_table
 from barlake.sources.files import staged
 
@@ -136,9 +136,9 @@ def write_rejects(rejects: DataFrame, reject_path: str, batch_id: int | None = N
     if batch_id is None:
         rejects.write.mode("append").parquet(reject_path)
         return
-    (rejects.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(reject_path))
+    with dynamic_partition_overwrite(rejects.sparkSession):
+        (rejects.withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(reject_path))
 
 
 def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str | None = None,

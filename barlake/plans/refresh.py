@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.daily import daily_ohlcv
 from barlake.schema import DAILY_COLUMNS
-from barlake.session import shared_dir
+from barlake.session import dynamic_partition_overwrite, shared_dir
 from barlake.sources.bar_table import by_day_for_write
 from barlake.sources.files import staged
 
@@ -54,8 +54,8 @@ def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, to
         )
         # The new day partitions are staged first: they are computed from the
         # partitions about to be overwritten.
-        with staged(spark, kept.unionByName(fresh).select(*_STORED_ORDER), "daily") as merged:
-            (by_day_for_write(merged, len(days)).write.option("partitionOverwriteMode", "dynamic")
-             .insertInto(daily_table, overwrite=True))
+        with staged(spark, kept.unionByName(fresh).select(*_STORED_ORDER), "daily") as merged, \
+                dynamic_partition_overwrite(spark):
+            by_day_for_write(merged, len(days)).write.insertInto(daily_table, overwrite=True)
         spark.catalog.refreshTable(daily_table)
         return pairs.count()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,27 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def new_table_name(label: str) -> str:
     """A fresh catalog table name, so concurrent runs never collide."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, **settings: str):
+    """Apply SQL settings (dots written as ``__``) for the duration of one step, then restore them."""
+    keys = {name.replace("__", "."): str(value) for name, value in settings.items()}
+    saved = {key: spark.conf.get(key, None) for key in keys}
+    for key, value in keys.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def dynamic_partition_overwrite(spark: SparkSession):
+    """Overwrite only the partitions a write produces, whatever the session default is."""
+    with scoped_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
+        yield

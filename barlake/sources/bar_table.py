@@ -7,14 +7,13 @@ validate records and anti-join on the key instead.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlake.functions.calendar import bar_day
 from barlake.schema import BAR_COLUMNS, BAR_SCHEMA, BAR_TABLE_DDL
+from barlake.session import scoped_conf
 from barlake.sources.files import exists
 
 #: Table columns in insert order (``day`` last, as the partition column).
@@ -72,22 +71,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     return row["data_type"]
 
 
-@contextmanager
 def _footer_statistics(spark: SparkSession):
     """Read Parquet through the DataSource V2 reader with aggregate pushdown, for one call."""
-    keys = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
-    saved = {k: spark.conf.get(k, None) for k in keys}
-    v1 = [s for s in (saved[keys[0]] or "avro,csv,json,kafka,orc,parquet,text").split(",") if s != "parquet"]
-    spark.conf.set(keys[0], ",".join(v1))
-    spark.conf.set(keys[1], "true")
-    try:
-        yield
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    current = spark.conf.get("spark.sql.sources.useV1SourceList", None) or "avro,csv,json,kafka,orc,parquet,text"
+    v1 = ",".join(s for s in current.split(",") if s != "parquet")
+    return scoped_conf(spark, spark__sql__sources__useV1SourceList=v1, spark__sql__parquet__aggregatePushdown="true")
 
 
 def table_stats(spark: SparkSession, name: str) -> tuple[int, int]:
