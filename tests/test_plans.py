@@ -65,3 +65,27 @@ def test_key_lookup_cuts_stored_rows_to_batch_days_before_any_shuffle(spark, med
     cands = tables.stored_bars(spark, medium).limit(3)
     plan = plan_text(keys.new_bars(cands, tables.stored_bars(spark, medium)))
     assert "BroadcastHashJoin [_day" in plan and "LeftSemi" in plan
+
+
+def test_no_query_runs_python_on_executors(spark, small):
+    jobs = [q.daily_ohlcv, q.join_daily_parts, q.bars_at_interval, q.session_ohlcv, q.daily_vwap,
+            q.top_volume_tickers, q.daily_returns, q.bar_day_gaps, q.approx_volume_quantiles,
+            q.ext_hours_imputation, q.implausible_bars, q.ticker_case_variants, q.response_errors,
+            q.flatten_bars, q.invalid_bars, q.conform_bars, q.dedupe_bars, q.new_bars, q.batch_key_conflicts,
+            q.conflicting_revisions, q.off_request_bars, q.combine_batches, q.duplicate_responses,
+            q.archive_name_collisions, q.reject_summary, q.failed_runs, q.fetch_lag, q.request_plan,
+            q.replay_all_runs, q.replay_archive]
+    for job in jobs:
+        plan = plan_text(job(spark, small))
+        for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow"):
+            assert node not in plan, (job.__name__, node)
+
+
+def test_the_rest_source_is_the_python_step(spark):
+    from barlake.sources import rest
+
+    plan_df = spark.createDataFrame([(1, 0, "AAA", "minute", "2026-03-20", "2026-03-20")],
+                                    "run_id long, request_seq int, symbols string, interval string, "
+                                    "date_from string, date_to string")
+    plan = plan_text(rest.fetch_responses(plan_df, lambda params: (200, "{}", None)))
+    assert "MapInPandas" in plan
