@@ -39,12 +39,15 @@ def run_outcomes(runs: DataFrame, log: DataFrame) -> DataFrame:
                          F.coalesce("records", F.lit(0)).cast("long").alias("records"))
 
 
-def replay_all_runs(runs: DataFrame, log: DataFrame, stored: DataFrame) -> DataFrame:
+def replay_all_runs(runs: DataFrame, log: DataFrame, stored: DataFrame,
+                    outcomes: DataFrame | None = None) -> DataFrame:
     """Bars each run inserts when all runs are replayed in start order.
 
-    Output: ``run_id`` and the inserted bar's values.
+    Output: ``run_id`` and the inserted bar's values. ``outcomes`` may pass
+    in :func:`run_outcomes` when the caller needs it too.
     """
-    loadable = run_outcomes(runs, log).where(F.col("status") == LOADED).select("run_id", "started_at")
+    outcomes = outcomes if outcomes is not None else run_outcomes(runs, log)
+    loadable = outcomes.where(F.col("status") == LOADED).select("run_id", "started_at")
     cands = responses.candidate_bars(log, ["run_id"]).join(loadable, "run_id")
     cands = cands.withColumn("replay_order", F.struct("started_at", "run_id", "fetched_at", "response_id", "pos"))
     first = keys.dedupe_bars(cands, order="replay_order", carry=["run_id"])
@@ -58,7 +61,9 @@ def run_audits(runs: DataFrame, log: DataFrame, stored: DataFrame, stored_rows:
     runs; ``offered`` counts the batch's records (0 unless loaded).
     """
     outcomes = run_outcomes(runs, log)
-    inserted = replay_all_runs(runs, log, stored).groupBy("run_id").agg(F.count(F.lit(1)).alias("inserted"))
+    inserted = replay_all_runs(runs, log, stored, outcomes).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("inserted")
+    )
     per_run = outcomes.join(inserted, "run_id", "left").select(
         "run_id", "started_at", "status",
         F.when(F.col("status") == LOADED, F.col("records")).otherwise(F.lit(0)).cast("long").alias("offered"),
