@@ -347,8 +347,10 @@ def reload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, reports: list) -> DataFrame:
+    """Load reports numbered 1, 2, ... in the order the loads ran."""
     rows = [(i + 1, r.rows_before, r.offered, r.inserted, r.rows_after) for i, r in enumerate(reports)]
-    return spark.createDataFrame(rows, "load int, rows_before bigint, offered bigint, inserted bigint, rows_after bigint")
+    schema = "load int, rows_before bigint, offered bigint, inserted bigint, rows_after bigint"
+    return spark.createDataFrame(rows, schema)
 
 
 def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:

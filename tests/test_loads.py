@@ -103,7 +103,8 @@ def test_empty_batch_is_a_warning_not_an_error(spark, empty_table):
 
 
 def test_tickers_differing_in_case_are_two_rows(spark, empty_table):
-    recs = [("aaa", "2026-03-20T09:30:00Z", 1, 1, 1, 1, 1, False), ("AAA", "2026-03-20T09:30:00Z", 2, 2, 2, 2, 2, False)]
+    recs = [("aaa", "2026-03-20T09:30:00Z", 1, 1, 1, 1, 1, False),
+            ("AAA", "2026-03-20T09:30:00Z", 2, 2, 2, 2, 2, False)]
     load.load_bars(spark, golden_log(spark, recs), empty_table)
     assert spark.table(empty_table).count() == 2
 
