@@ -13,16 +13,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from barlake import queries
 from barlake.session import build_session
 
 
 def jobs() -> dict:
-    """Every job of :mod:`barlake.queries` that takes a session and a folder."""
+    """Every job of :mod:`barlake.queries` that takes a session and a folder and returns a DataFrame."""
     found = {}
     for name, fn in inspect.getmembers(queries, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == queries.__name__ and params[:2] == ["spark", "base_dir"] and not name.startswith("_"):
+        signature = inspect.signature(fn)
+        takes_folder = list(signature.parameters)[:2] == ["spark", "base_dir"]
+        returns_frame = signature.return_annotation in ("DataFrame", DataFrame)
+        if fn.__module__ == queries.__name__ and takes_folder and returns_frame and not name.startswith("_"):
             found[name] = fn
     return found
 
