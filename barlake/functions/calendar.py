@@ -58,8 +58,8 @@ def weekdays_before(day: Column) -> Column:
 
 
 def weekdays_between(day_before: Column, day_after: Column) -> Column:
-    """Monday-to-Friday dates strictly between two dates."""
-    return weekdays_before(day_after) - weekdays_before(F.date_add(day_before, 1))
+    """Monday-to-Friday dates strictly between two dates (0 when none lie between)."""
+    return F.greatest(weekdays_before(day_after) - weekdays_before(F.date_add(day_before, 1)), F.lit(0))
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
