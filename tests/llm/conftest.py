@@ -1,0 +1 @@
+"""A session for small tables; intermediate tables go to a fresh folder."""
