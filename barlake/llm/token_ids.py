@@ -35,7 +35,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
         entries = self._tokenizer.get_vocab(with_added_tokens=False)
-        self._bytes_of_id = np.zeros(max(entries.values(), default=0) + 1, dtype=np.int64)
+        self.size = self._tokenizer.get_vocab_size()
+        self._bytes_of_id = np.zeros(self.size, dtype=np.int64)
         for token, number in entries.items():  # a byte-level vocabulary spells each byte as one character
             self._bytes_of_id[number] = len(token)
 
