@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.decontamination import benchmark_passages
 from barlake.llm.jaccard_join import similar_documents
 from barlake.llm.packing import pack_documents
+from barlake.llm.pseudonyms import pseudonymise_documents
 from barlake.llm.substring_dedup import remove_repeated_passages
 from barlake.llm.suffix_dedup import remove_repeated_bytes
 from barlake.llm.token_files import write_token_files
+from barlake.llm.toxicity import toxicity_scores
 from barlake.llm.url_filter import judge_urls
 from barlake.llm.vector_dedup import similar_vectors
 from barlake.sources.tables import read_table
@@ -28,6 +31,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Key of the pseudonyms when the environment names none; set your own so that nobody else can test guesses.
+PSEUDONYM_KEY = os.environ.get("PSEUDONYM_KEY", "barlake")
+
 
 def vocabulary_path() -> str:
     """Where the byte-level vocabulary lies by default."""
@@ -73,3 +79,18 @@ def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by its URL; pages that no listed URL covers are allowed."""
     listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(spark, read_table(spark, base_dir, "pages"), listed)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return benchmark_passages(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    return toxicity_scores(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def documents_with_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with personal values replaced by pseudonyms of the same format."""
+    return pseudonymise_documents(spark, read_table(spark, base_dir, "documents"), PSEUDONYM_KEY)

@@ -20,6 +20,9 @@ SLICE_BYTES = 1 << 19
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+#: White space and ASCII punctuation, for comparisons that look at letters and digits alone.
+PUNCTUATION = WHITE_SPACE + b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -43,10 +46,10 @@ def _byte_codes(lower: bool) -> np.ndarray:
     return codes
 
 
-@lru_cache(maxsize=1)
-def _word_bytes() -> np.ndarray:
+@lru_cache(maxsize=4)
+def _word_bytes(separators: bytes) -> np.ndarray:
     table = np.ones(256, dtype=bool)
-    table[list(WHITE_SPACE)] = False
+    table[list(separators)] = False
     return table
 
 
@@ -83,14 +86,14 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool,
+          separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a slice: ``(codes, starts, ends, word offsets per text)``.
 
-    A word is a maximal run of bytes other than ASCII white space within one
-    text. Equal words have equal 64-bit codes; with ``lower`` A-Z are read as a-z.
+    A word is a maximal run of bytes other than ``separators`` within one text. Equal words have equal 64-bit codes; with ``lower`` A-Z are read as a-z.
     """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = _word_bytes()[data]
+    inside[:-1] = _word_bytes(separators)[data]
     before = np.zeros(len(data) + 1, dtype=bool)
     before[1:] = inside[:-1]
     before[offsets] = False
