@@ -19,9 +19,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,40 +132,65 @@ class _Lookup:
         return left, right
 
 
+def find_items(items: Items, texts: pa.Array, percent: int) -> list[tuple[int, int, float, int]]:
+    """Items that whole texts hold: ``(row, item id, weighted share, first word)``, one entry per row and item."""
+    hits = []
+    for row, data, offsets in text_slices(pc.utf8_lower(texts)):
+        codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
+        if not len(codes):
+            continue
+        starts = np.unique(leftmost_smallest(codes, STARTS)) if len(codes) >= STARTS else np.arange(len(codes))
+        starts = np.union1d(starts, bounds[:-1][np.diff(bounds) > 0])  # a text that is an item begins with it
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        sums, candidates = _votes(codes), set()
+        for size, lookup in items.windows.items():
+            fits = starts + size <= bounds[text + 1]
+            left, right = lookup.near(_fingerprints(codes, size, starts[fits], sums))
+            begins = starts[fits][left] - lookup.start[right]
+            candidates.update(zip(text[fits][left].tolist(), lookup.item[right].tolist(), begins.tolist()))
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for text, item, begin in candidates:
+            length, first = len(items.codes[item]), int(bounds[text])
+            slack = length // 10 + 1
+            low, high = max(begin - slack, first), min(begin + length + slack, int(bounds[text + 1]))
+            found = (items.similarity(item, codes[low:high]), first - begin)
+            best[text, item] = max(found, best.get((text, item), found))
+        hits += [(row + text, items.ids[item], share, max(0, -place))
+                 for (text, item), (share, place) in sorted(best.items()) if 100 * share >= percent - 1e-9]
+    return hits
+
+
 def _search(items: Items, percent: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
-            for row, data, offsets in text_slices(batch.column("text")):
-                codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
-                candidates = set()
-                if len(codes):
-                    starts = np.unique(leftmost_smallest(codes, STARTS)) if len(codes) >= STARTS else np.arange(len(codes))
-                    first = np.flatnonzero(np.diff(bounds) > 0)
-                    starts = np.union1d(starts, bounds[first])  # a text that is an item begins with it
-                    text = np.searchsorted(bounds, starts, side="right") - 1
-                    sums = _votes(codes)
-                    for size, lookup in items.windows.items():
-                        fits = starts + size <= bounds[text + 1]
-                        left, right = lookup.near(_fingerprints(codes, size, starts[fits], sums))
-                        begins = starts[fits][left] - lookup.start[right]
-                        candidates.update(zip(text[fits][left].tolist(), lookup.item[right].tolist(), begins.tolist()))
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for text, item, begin in candidates:
-                    length = len(items.codes[item])
-                    slack = length // 10 + 1
-                    low, high = max(begin - slack, int(bounds[text])), min(begin + length + slack, int(bounds[text + 1]))
-                    found = (items.similarity(item, codes[low:high]), int(bounds[text]) - begin)
-                    best[text, item] = max(found, best.get((text, item), found))
-                hits = [(ids[row + text].as_py(), items.ids[item], share, max(0, -place))
-                        for (text, item), (share, place) in sorted(best.items()) if 100 * share >= percent - 1e-9]
-                if hits:
-                    types = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*hits), types)],
-                                                     names=["doc_id", "item_id", "similarity", "first_word"])
+            hits = find_items(items, batch.column("text"), percent)
+            if hits:
+                rows, *found = zip(*hits)
+                columns = [pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.float64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), *columns],
+                                                 names=["doc_id", "item_id", "similarity", "first_word"])
     return search
 
 
+def _clean(items: Items, percent: int):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = np.ones(len(batch), dtype=bool)
+            clean[[hit[0] for hit in find_items(items, batch.column("text"), percent)]] = False
+            yield batch.filter(pa.array(clean))
+    return keep
+
+
+def _item_groups(benchmark: DataFrame, shingle_words: int) -> Iterator[Items]:
+    """The benchmark's items in groups of bounded size, collected one at a time."""
+    known = benchmark.where("text is not null").select(
+        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    groups = -(-known.count() // (ITEMS_PER_PASS // 2)) or 1
+    for group in range(groups):
+        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).distinct().collect()
+        yield Items([tuple(row) for row in rows], shingle_words)
+
+
 def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
                        percent: int = 80) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``similarity``, ``first_word``.
@@ -176,13 +203,15 @@ def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: Dat
     repeated documents are each reported, and other columns are ignored.
     Empty tables give an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    known = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower(F.col("text").cast("string")).alias("text"))
-    groups = -(-known.count() // (ITEMS_PER_PASS // 2)) or 1
-    found = None
-    for group in range(groups):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).distinct().collect()
-        hits = texts.mapInArrow(_search(Items([tuple(r) for r in rows], shingle_words), percent),
-                                "doc_id long, item_id long, similarity double, first_word long")
-        found = hits if found is None else found.unionByName(hits)
-    return found
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    schema = "doc_id long, item_id long, similarity double, first_word long"
+    passes = [texts.mapInArrow(_search(items, percent), schema) for items in _item_groups(benchmark, shingle_words)]
+    return reduce(DataFrame.unionByName, passes)
+
+
+def without_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
+                      percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` in which ``benchmark_passages`` finds nothing, with all their columns."""
+    for items in _item_groups(benchmark, shingle_words):
+        documents = documents.mapInArrow(_clean(items, percent), documents.schema)
+    return documents

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.repeats import keyed_texts
 from barlake.llm.scratch import Scratch, connected_components
 from barlake.llm.sequences import joined, run_names, text_slices, words
 
@@ -158,19 +159,9 @@ def _linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.mapInArrow(_exact(percent), "a long, b long")
 
 
-def similar_documents(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links, the
-    document itself included. A null or blank text has no shingles, links
-    with nothing and is its own component. Repeated rows and repeated ids
-    count as documents like any other; a null ``doc_id`` gets the component of
-    its copies and, alone, a null component. Columns other than ``doc_id`` and
-    ``text`` are ignored. An empty table gives an empty result.
-    """
+def _labelled(spark: SparkSession, source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``row_key``, ``n_shingles`` and ``class`` (null without shingles) of keyed texts."""
     scratch = Scratch(spark, "similar-documents")
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    source = source.withColumn("row_key", F.xxhash64("doc_id", "text"))
     profiles = scratch.store("profiles", source.mapInArrow(
         _profiles(shingle_words, percent),
         "doc_id long, row_key long, n_shingles long, set_key long, tiles array<long>"))
@@ -210,8 +201,39 @@ def similar_documents(spark: SparkSession, documents: DataFrame, shingle_words:
             break
     scratch.drop("sets", "open", "tiles", "linked")
 
-    labelled = profiles.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("class"))
+    return profiles.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "doc_id", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("class"))
+
+def similar_documents(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links, the
+    document itself included. A null or blank text has no shingles, links
+    with nothing and is its own component. Repeated rows and repeated ids
+    count as documents like any other; a null ``doc_id`` gets the component of
+    its copies and, alone, a null component. Columns other than ``doc_id`` and
+    ``text`` are ignored. An empty table gives an empty result.
+    """
+    labelled = _labelled(spark, keyed_texts(documents), shingle_words, percent)
     smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``documents`` with one row, of the smallest ``doc_id``, left of each component.
+
+    Components are those of ``similar_documents``. All columns stay as they
+    are; rows with a null or blank text belong to no component and all stay.
+    """
+    labelled = _labelled(spark, keyed_texts(documents), shingle_words, percent)
+    first = F.min(F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "row_key")).getField("row_key")
+    stay = labelled.where("class is not null").groupBy("class").agg(first.alias("_row_key")).select("_row_key", F.lit(0).alias("_blank"))
+    blank = labelled.where("class is null").select(F.col("row_key").alias("_row_key"), F.lit(1).alias("_blank")).distinct()
+    keys = stay.unionByName(blank)
+    names = {name: f"c{place}" for place, name in enumerate(documents.columns)}
+    keyed = documents.toDF(*names.values()).withColumn("_row_key", F.xxhash64(
+        F.col(names["doc_id"]).cast("long"), F.col(names["text"]).cast("string")))
+    kept = keyed.join(keys, "_row_key").withColumn(
+        "_copy", F.when(F.col("_blank") == 1, F.monotonically_increasing_id()).otherwise(F.lit(0)))
+    return kept.dropDuplicates(["_row_key", "_copy"]).select(*names.values()).toDF(*names)

@@ -17,25 +17,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.sequences import PUNCTUATION, text_slices, words
+from barlake.llm.sequences import PUNCTUATION, run_names, text_slices, words
 
 #: Labelled texts to train on at most: those with the smallest hashed ids.
-MOST_TRAINING_TEXTS = 20_000
+MOST_TRAINING_TEXTS = 10_000
 
 #: Buckets that terms are hashed to, and buckets that the model keeps.
 BUCKETS, KEPT = 1 << 20, 2048
 
+#: Bytes in a part of a word.
+PART = 6
+
 #: Length of a term's vector, passes over the sample, texts per step, step size, and pull towards zero.
-FACTORS, EPOCHS, BATCH, STEP, DECAY = 8, 30, 256, 0.02, 1e-3
+FACTORS, EPOCHS, BATCH, STEP, DECAY = 8, 15, 256, 0.02, 1e-5
 
 
 def text_terms(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Distinct hashed terms of each whole text, as sorted bucket numbers."""
+    """Distinct hashed terms of each whole text, as sorted bucket numbers.
+
+    Terms are words and all runs of ``PART`` bytes, which also catch insults inside
+    compounds and inflected words.
+    """
     for _, data, offsets in text_slices(texts):
         codes, _, _, bounds = words(data, offsets, lower=True, separators=PUNCTUATION)
         buckets = (codes % np.uint64(BUCKETS)).astype(np.int32)
-        for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-            yield np.unique(buckets[start:end])
+        small = np.where((data >= 65) & (data <= 90), data + 32, data)
+        parts = (run_names(small, PART) % np.uint64(BUCKETS)).astype(np.int32)
+        edges = zip(bounds.tolist(), bounds[1:].tolist(), offsets.tolist(), offsets[1:].tolist())
+        for start, end, first, last in edges:
+            yield np.unique(np.concatenate([buckets[start:end], parts[first: max(first, last - PART + 1)]]))
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,6 +146,15 @@ def _score(machine: FactorizationMachine):
     return score
 
 
+def _kept(machine: FactorizationMachine, most: float):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = list(text_terms(batch.column("text")))
+            scores = np.concatenate([machine.score(texts[at: at + BATCH]) for at in range(0, len(texts), BATCH)] + [np.zeros(0)])
+            yield batch.filter(pa.array(scores < most))
+    return keep
+
+
 def trained_model(documents: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """A model of ``labels`` (``doc_id``, ``toxic``) from at most ``MOST_TRAINING_TEXTS`` documents that are not held out."""
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id")))
@@ -162,3 +181,8 @@ def toxicity_scores(spark: SparkSession, documents: DataFrame, labels: DataFrame
     scored = texts.mapInArrow(_score(machine), "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that score below ``most``, with all their columns; scores are those of ``toxicity_scores``."""
+    return documents.mapInArrow(_kept(trained_model(documents, labels), most), documents.schema)
