@@ -7,8 +7,9 @@ distance, so a window can repeat only where that run repeats too.
 
 Blocks are then refined in passes. Blocks that share a bucket and have the
 same content are repeated as a whole. Buckets that hold different contents are
-cut finer, at fixed distances from the shared run, and sorted again by the
-names of what follows, down to single windows. Each pass keeps one block of
+cut finer, at fixed distances from the shared run, and sorted again into
+buckets named by the tokens that all windows of the smaller block have in
+common, down to single windows. Each pass keeps one block of
 every distinct content, so a passage that a third of all texts share costs one
 row per text and no comparison between texts.
 """
@@ -51,9 +52,9 @@ class Windows:
             span += step
         return names, offsets, len(data)
 
-    def at(self, names: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Names of the whole windows at ``positions``."""
-        return name_at(names, self.short, self.length, positions)
+    def at(self, names: np.ndarray, positions: np.ndarray, less: int = 0) -> np.ndarray:
+        """Names of the whole windows at ``positions``, or of runs ``less`` tokens shorter."""
+        return name_at(names, self.short, self.length - less, positions)
 
 
 def _blocks(kind: Windows):
@@ -103,7 +104,9 @@ def _finer(kind: Windows, size: int):
                 piece, text = piece[first], text[piece[first]]
                 ends = [kind.at(names, bounds[text] + at[edge]) for edge in (first, last)]
                 content = joined(joined(*ends), (last - first).astype(np.uint64))
-                yield _batch(joined(bucket[piece].view(np.uint64), chunk[first].astype(np.uint64)), content,
+                shared_part = bounds[text] + anchor[piece] + (chunk[first] + 1) * size - 1  # lies in every window of the chunk
+                core = kind.at(names, shared_part, less=size - 1)
+                yield _batch(joined(bucket[piece].view(np.uint64), core), content,
                              keys[row + text], at[first], last - first + 1, anchor[piece], is_open[piece])
     return cut
 
@@ -120,7 +123,7 @@ def repeated_windows(scratch: Scratch, texts: DataFrame, unit: str, length: int,
     kind = Windows(unit, length)
     blocks = scratch.store("blocks", texts.mapInArrow(_blocks(kind), _BLOCK))
     spans = []
-    for turn, size in enumerate((*cuts, 0)):
+    for turn, size in enumerate((*[min(cut, kind.short) for cut in cuts], 0)):
         buckets = blocks.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("members"), (F.min("content") != F.max("content")).alias("mixed"))
         shared = scratch.store("shared", blocks.join(buckets.where("members > 1").select("bucket", "mixed"), "bucket"))
