@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -69,8 +70,8 @@ def _write_shards(vocabulary: bytes, folder: str, end_id: int, width: int):
 
 def key_codes(doc_ids: pa.Array, copies: pa.Array) -> np.ndarray:
     """64-bit codes of the keys ``(doc_id, copy)``; a null id differs from every number."""
-    ids = pa.compute.fill_null(doc_ids, -1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    nulls = pa.compute.is_null(doc_ids).to_numpy(zero_copy_only=False)
+    ids = pc.fill_null(doc_ids, -1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    nulls = pc.is_null(doc_ids).to_numpy(zero_copy_only=False)
     copies = copies.to_numpy(zero_copy_only=False).astype(np.uint64)
     return mix(mix(ids + np.uint64(0x51ED2701)) + copies * np.uint64(2) + nulls.astype(np.uint64))
 
