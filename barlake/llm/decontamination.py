@@ -36,30 +36,34 @@ RADIUS = 3
 ITEMS_PER_PASS = 20_000
 
 #: In every run of so many words at least one starts a window.
-STARTS = 6
+STARTS = 8
+
+#: Bytes of text fingerprinted at a time; their running votes then stay in the processor's cache.
+SLICE = 1 << 17
 
 _BLOCK_BITS = 64 // (RADIUS + 1)
 
 
 def _sizes() -> list[int]:
-    """Window sizes in words, each about a quarter larger than the one before."""
+    """Window sizes in words, each about half as large again as the one before."""
     sizes = [5]
-    while sizes[-1] < 1 << 20:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 5 // 4))
+    while sizes[-1] < 1 << 14:
+        sizes.append(sizes[-1] * 3 // 2)
     return sizes
 
 
 def _fingerprints(codes: np.ndarray, size: int, starts: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
     """SimHash of the windows of ``size`` words at ``starts``: per bit, what most words have."""
     sums = _votes(codes) if sums is None else sums
-    bits = (sums[starts + size] - sums[starts]) > 0  # differences are right even where the running sums wrap
-    return np.packbits(bits, axis=1, bitorder="little").view("<u8")[:, 0]
+    bits = (sums[:, starts + size] - sums[:, starts]) > 0  # right even where the 16-bit running sums wrap
+    return np.ascontiguousarray(np.packbits(bits, axis=0, bitorder="little").T).view("<u8")[:, 0]
 
 
 def _votes(codes: np.ndarray) -> np.ndarray:
-    bits = np.unpackbits(np.ascontiguousarray(codes).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.zeros((len(codes) + 1, 64), dtype=np.int32)
-    np.cumsum(bits.astype(np.int8) * np.int8(2) - np.int8(1), axis=0, dtype=np.int32, out=sums[1:])
+    """Running sums over the words, one row per bit: plus one where it is set, minus one where not."""
+    bits = np.unpackbits(np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8).T), axis=0, bitorder="little")
+    sums = np.zeros((64, len(codes) + 1), dtype=np.int16)
+    np.cumsum(bits.view(np.int8) * np.int8(2) - np.int8(1), axis=1, dtype=np.int16, out=sums[:, 1:])
     return sums
 
 
@@ -74,7 +78,7 @@ class Items:
                 codes = words(data, offsets, lower=False, separators=PUNCTUATION)[0]
                 if not len(codes):
                     continue
-                for size in {self._largest(len(codes) - STARTS + 1), self._largest(len(codes) // 2), min(5, len(codes))}:
+                for size in {self._largest(len(codes) - STARTS + 1), self._largest(max(len(codes) // 2, min(len(codes) - STARTS + 1, 10)))}:
                     starts = np.arange(len(codes) - size + 1)
                     for start, name in zip(starts.tolist(), _fingerprints(codes, size, starts).tolist()):
                         fingerprints.setdefault(size, []).append((name, len(self.ids), start))
@@ -135,7 +139,7 @@ class _Lookup:
 def find_items(items: Items, texts: pa.Array, percent: int) -> list[tuple[int, int, float, int]]:
     """Items that whole texts hold: ``(row, item id, weighted share, first word)``, one entry per row and item."""
     hits = []
-    for row, data, offsets in text_slices(pc.utf8_lower(texts)):
+    for row, data, offsets in text_slices(pc.utf8_lower(texts), SLICE):
         codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
         if not len(codes):
             continue

@@ -65,9 +65,11 @@ def _power_table(base: np.uint64, length: int) -> np.ndarray:
     return _powers(int(base), 1 << max(20, int(length).bit_length()))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut an Arrow string column into slices ``(first row, bytes, offsets)``; null counts as empty.
 
+    A slice holds at most ``most`` bytes, or one longer text.
+
     ``offsets`` has one more entry than the slice has texts, starts at 0 and ends at the slice's length.
     """
     if isinstance(texts, pa.ChunkedArray):
@@ -80,7 +82,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        last = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[row] + most, side="right")) - 1
         last = min(max(last, row + 1), len(texts))
         yield row, data[offsets[row]: offsets[last]], offsets[row: last + 1] - offsets[row]
         row = last
