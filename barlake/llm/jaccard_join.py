@@ -12,11 +12,11 @@ class from the start; classes are then compared within *tiles*:
 3. Pairs that the bound admits are settled exactly, by intersecting the
    sorted arrays of shingle hashes.
 
-Small tiles compare all pairs that are not connected yet. A large tile first
-compares every class with one representative, which connects most of a hot
-group of copies at one comparison a member. Tiles that still hold several
-components go on to the next round, where the limit for a small tile is four
-times higher; no pair within one component is ever made.
+First every class of a tile is compared with one representative, which connects
+most of a hot group of copies at one comparison a member. Tiles that still hold
+several components are then compared as a whole, block by block, each within one
+task: only classes of different components are compared, a pair only in the
+first tile that both share, and only links leave the task.
 """
 
 from __future__ import annotations
@@ -33,10 +33,13 @@ from barlake.llm.scratch import Scratch, connected_components
 from barlake.llm.sequences import joined, run_names, text_slices, words
 
 #: Tiles that a class enters per size band, and hashed minima that name one tile.
-TILES, MINIMA = 28, 3
+TILES, MINIMA = 32, 4
 
-#: Classes in a tile up to which the first round compares all its pairs.
-SMALL_TILE = 16
+#: Rounds that compare each class of a tile with one representative before the tile is compared as a whole.
+LEADER_ROUNDS = 2
+
+#: Classes per block of a tile; one task compares two blocks.
+BLOCK = 512
 
 _ORDERS = np.random.default_rng(11).integers(0, 1 << 63, TILES * MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -142,8 +145,7 @@ def _exact(percent: int):
             keep = []
             for raw_a, raw_b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 a, b = (np.frombuffer(raw.as_buffer(), np.uint64) for raw in (raw_a, raw_b))
-                places = np.minimum(np.searchsorted(a, b), len(a) - 1)
-                keep.append(links(int(np.count_nonzero(a[places] == b)), len(a), len(b), percent))
+                keep.append(links(_shared(a, b), len(a), len(b), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return check
 
@@ -159,6 +161,59 @@ def _linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.mapInArrow(_exact(percent), "a long, b long")
 
 
+def _open_tiles(tiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """``tile``, ``set_key`` and ``component`` of the tiles that hold several components."""
+    placed = tiles.select("tile", "set_key").join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "tile", "set_key", F.coalesce("component", "set_key").alias("component"))
+    several = placed.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(several.select("tile"), "tile", "left_semi")
+
+
+def _whole_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of different components that share a tile."""
+    blocks = tiles.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
+    spread = tiles.join(blocks, "tile").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    spread = spread.select("tile", "set_key", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    entered = tiles.groupBy("set_key").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+    full = spread.join(sets.select("set_key", "shingles").join(entered, "set_key"), "set_key")
+    return full.groupBy("tile", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
+
+
+def _compare_tile(percent: int):
+    def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        tile = key[0].as_py()
+        names, groups = members["set_key"].to_numpy(), members["component"].to_numpy().copy()
+        sets = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
+        entered = [np.array(t) for t in members["tiles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        width = 1 << max(6, int(8 * sizes.max() - 1).bit_length())
+        bits = np.zeros((len(sets), width // 64), dtype=np.uint64)
+        for row, shingles in enumerate(sets):
+            filled = np.zeros(width, dtype=bool)
+            filled[(shingles % np.uint64(width)).astype(np.int64)] = True
+            bits[row] = np.packbits(filled).view(np.uint64)
+        filled, found = np.bitwise_count(bits).sum(axis=1, dtype=np.int64), []
+        for row in range(len(sets) - 1):
+            others = row + 1 + np.flatnonzero(groups[row + 1:] != groups[row])
+            both = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
+            most = np.minimum(sizes[row] - filled[row] + both, sizes[others] - filled[others] + both)
+            for other in others[100 * most >= percent * (sizes[row] + sizes[others] - most)].tolist():
+                if groups[other] == groups[row] or np.intersect1d(entered[row], entered[other])[0] != tile:
+                    continue
+                if links(_shared(sets[row], sets[other]), sizes[row], sizes[other], percent):
+                    found.append((names[row], names[other]))
+                    groups[groups == groups[other]] = groups[row]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    return compare
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """Common values of two sorted arrays without repeats."""
+    places = np.minimum(np.searchsorted(a, b), len(a) - 1)
+    return int(np.count_nonzero(a[places] == b))
+
+
 def _labelled(spark: SparkSession, source: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``doc_id``, ``row_key``, ``n_shingles`` and ``class`` (null without shingles) of keyed texts."""
     scratch = Scratch(spark, "similar-documents")
@@ -176,30 +231,18 @@ def _labelled(spark: SparkSession, source: DataFrame, shingle_words: int, percen
 
     found = spark.createDataFrame([], "a long, b long")
     classes = spark.createDataFrame([], "node long, component long")
-    turn = 0
-    while True:
-        few = SMALL_TILE * 4 ** turn
-        placed = tiles.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-            "tile", "set_key", F.coalesce("component", "set_key").alias("component"))
+    for turn in range(LEADER_ROUNDS):
+        current = _open_tiles(tiles, classes)
         leader = F.min_by(F.struct("set_key", "component"), F.xxhash64("set_key", F.lit(turn))).alias("leader")
-        groups = placed.groupBy("tile").agg(
-            F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"), leader)
-        current = scratch.store("open", placed.join(groups.where("low <> high").drop("low", "high"), "tile"))
-        small = current.where(F.col("members") <= few).select("tile", "set_key", "component")
-        other = small.toDF("tile", "b", "other")
-        pairs = small.join(other, "tile").where("set_key < b and component <> other").select(F.col("set_key").alias("a"), "b")
-        large = current.where((F.col("members") > few) & (F.col("component") != F.col("leader.component")))
-        pairs = pairs.unionByName(large.select(
-            F.least("set_key", "leader.set_key").alias("a"), F.greatest("set_key", "leader.set_key").alias("b")))
-        linked = scratch.store("linked", found.unionByName(_linked_pairs(pairs.distinct(), sets, percent)))
-        found = scratch.store(f"found-{turn % 2}", linked)
-        classes = connected_components(scratch, f"classes-{turn % 2}", found)
-        rest = current.where((F.col("members") > few) & (F.col("set_key") != F.col("leader.set_key")))
-        tiles = scratch.store("tiles", rest.select("tile", "set_key"))
-        turn += 1
-        if tiles.isEmpty():
-            break
-    scratch.drop("sets", "open", "tiles", "linked")
+        pairs = current.join(current.groupBy("tile").agg(leader), "tile").where("component <> leader.component").select(
+            F.least("set_key", "leader.set_key").alias("a"), F.greatest("set_key", "leader.set_key").alias("b"))
+        found = scratch.store(f"found-{turn}", found.unionByName(_linked_pairs(pairs.distinct(), sets, percent)))
+        classes = connected_components(scratch, f"classes-{turn}", found)
+        tiles = scratch.store(f"tiles-{turn}", _open_tiles(tiles, classes))
+    rest = _whole_tiles(tiles, sets, percent)
+    found = scratch.store("found", found.unionByName(rest))
+    classes = connected_components(scratch, "classes", found)
+    scratch.drop("sets", "tiles", *[f"{name}-{turn}" for name in ("found", "classes", "tiles") for turn in range(LEADER_ROUNDS)])
 
     return profiles.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("class"))
