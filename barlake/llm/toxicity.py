@@ -89,7 +89,7 @@ def _telling_buckets(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     toxic = np.bincount(np.concatenate([np.zeros(0, np.int32), *[t for t, y in zip(texts, labels) if y]]), minlength=BUCKETS)
     rate = labels.mean()
     score = np.abs(toxic - rate * held) / np.sqrt(np.maximum(held * rate * (1 - rate), 1e-9))
-    score[(held < 3) | (score < 2)] = 0
+    score[(held < 3) | (score < 3.5)] = 0
     best = np.argsort(-score, kind="stable")[:KEPT]
     return np.sort(best[score[best] > 0])
 
