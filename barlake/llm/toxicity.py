@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.scratch import Scratch
 from barlake.llm.sequences import PUNCTUATION, run_names, text_slices, words
 
 #: Labelled texts to train on at most: those with the smallest hashed ids.
@@ -25,6 +26,9 @@ MOST_TRAINING_TEXTS = 10_000
 #: Buckets that terms are hashed to, and buckets that the model keeps.
 BUCKETS, KEPT = 1 << 20, 2048
 
+#: Least z-score of a kept bucket, and tasks that spell out the sample's terms.
+LEAST_SCORE, SAMPLE_PARTS = 3.5, 16
+
 #: Bytes in a part of a word.
 PART = 6
 
@@ -82,23 +86,10 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margin(self.features(texts)), -30, 30).astype(np.float64)))
 
 
-def _telling_buckets(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The buckets whose presence says most about the label, by their z-score, among those in three texts or more."""
-    everything = np.concatenate([*texts, np.zeros(0, np.int32)])
-    held = np.bincount(everything, minlength=BUCKETS)
-    toxic = np.bincount(np.concatenate([np.zeros(0, np.int32), *[t for t, y in zip(texts, labels) if y]]), minlength=BUCKETS)
-    rate = labels.mean()
-    score = np.abs(toxic - rate * held) / np.sqrt(np.maximum(held * rate * (1 - rate), 1e-9))
-    score[(held < 3) | (score < 3.5)] = 0
-    best = np.argsort(-score, kind="stable")[:KEPT]
-    return np.sort(best[score[best] > 0])
-
-
-def train(texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-    """Fit by Adam on the logistic loss; without both labels present, every text scores their smoothed rate."""
+def train(texts: list[np.ndarray], labels: np.ndarray, buckets: np.ndarray) -> FactorizationMachine:
+    """Fit ``buckets`` by Adam on the logistic loss; without both labels present, every text scores their smoothed rate."""
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     both = 0 < labels.sum() < len(labels)
-    buckets = _telling_buckets(texts, labels) if both else np.zeros(0, np.int64)
     column = np.full(BUCKETS, -1, dtype=np.int32)
     column[buckets] = np.arange(len(buckets))
     chance = np.random.default_rng(5)
@@ -135,6 +126,26 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def _telling_buckets(sample: DataFrame) -> np.ndarray:
+    """The buckets whose presence says most about the label, by z-score, among those in three texts or more."""
+    rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < rate < 1:
+        return np.zeros(0, np.int64)
+    counts = sample.select("toxic", F.explode("terms").alias("bucket")).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("held"), F.sum("toxic").alias("toxic"))
+    score = F.abs(F.col("toxic") - rate * F.col("held")) / F.sqrt(F.col("held") * (rate * (1 - rate)))
+    telling = counts.where("held >= 3").select("bucket", score.alias("score")).where(F.col("score") >= LEAST_SCORE)
+    return np.sort(np.array([r[0] for r in telling.orderBy(F.desc("score"), "bucket").limit(KEPT).collect()], dtype=np.int64))
+
+
+def _only(buckets: np.ndarray):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = [np.intersect1d(np.asarray(t.values, dtype=np.int32), buckets).astype(np.int32) for t in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.int32())), batch.column("toxic")], names=["terms", "toxic"])
+    return keep
+
+
 def _score(machine: FactorizationMachine):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,9 +173,13 @@ def trained_model(documents: DataFrame, labels: DataFrame) -> FactorizationMachi
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINING_TEXTS)
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
     sample = texts.orderBy(F.xxhash64("doc_id", "text")).limit(MOST_TRAINING_TEXTS)  # repeated ids may give more rows
-    rows = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_terms, "terms array<int>, toxic int").toArrow()
-    terms = [np.asarray(t.values, dtype=np.int32) for t in rows["terms"]]
-    return train(terms, rows["toxic"].to_numpy().astype(np.float32))
+    scratch = Scratch(documents.sparkSession, "toxicity")
+    terms = scratch.store("sample", sample.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(
+        SAMPLE_PARTS).mapInArrow(_terms, "terms array<int>, toxic int"))
+    buckets = _telling_buckets(terms)
+    rows = terms.mapInArrow(_only(buckets), "terms array<int>, toxic int").toArrow()
+    scratch.drop("sample")
+    return train([np.asarray(t.values, dtype=np.int32) for t in rows["terms"]], rows["toxic"].to_numpy().astype(np.float32), buckets)
 
 
 def toxicity_scores(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
