@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.repeats import keyed_texts
 from barlake.llm.scratch import Scratch, connected_components
-from barlake.llm.sequences import joined, run_names, text_slices, words
+from barlake.llm.sequences import joined, run_names, small_batches, text_slices, words
 
 #: Tiles that a class enters per size band, and hashed minima that name one tile.
 TILES, MINIMA = 32, 4
@@ -82,7 +82,7 @@ def _tiles(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
 
 def _profiles(size: int, percent: int):
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             keys = [int(joined(s.sum(keepdims=True), np.bitwise_xor.reduce(s, keepdims=True)).view(np.int64)[0])
                     if len(s) else None for s in sets]
@@ -106,7 +106,7 @@ def _bitmap(shingles: np.ndarray) -> bytes:
 
 def _sets(size: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = list(shingle_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_key"), pa.array([len(s) for s in sets], pa.int64()),
@@ -132,7 +132,7 @@ def links(shared: int, n_a: int, n_b: int, percent: int) -> bool:
 
 def _bounded(percent: int):
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = zip(*[batch.column(c).to_pylist() for c in ("n_a", "n_b", "bitmap_a", "bitmap_b")])
             keep = [links(most_shared(*row), row[0], row[1], percent) for row in rows]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -141,7 +141,7 @@ def _bounded(percent: int):
 
 def _exact(percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep = []
             for raw_a, raw_b in zip(batch.column("shingles_a"), batch.column("shingles_b")):
                 a, b = (np.frombuffer(raw.as_buffer(), np.uint64) for raw in (raw_a, raw_b))

@@ -65,6 +65,13 @@ def _power_table(base: np.uint64, length: int) -> np.ndarray:
     return _powers(int(base), 1 << max(20, int(length).bit_length()))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what a task derives from a batch stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut an Arrow string column into slices ``(first row, bytes, offsets)``; null counts as empty.
 

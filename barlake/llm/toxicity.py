@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.scratch import Scratch
-from barlake.llm.sequences import PUNCTUATION, run_names, text_slices, words
+from barlake.llm.sequences import PUNCTUATION, run_names, small_batches, text_slices, words
 
 #: Labelled texts to train on at most: those with the smallest hashed ids.
 MOST_TRAINING_TEXTS = 10_000
@@ -53,7 +53,7 @@ def text_terms(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         terms = pa.array(list(text_terms(batch.column("text"))), pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([terms, batch.column("toxic")], names=["terms", "toxic"])
 
@@ -140,7 +140,7 @@ def _telling_buckets(sample: DataFrame) -> np.ndarray:
 
 def _only(buckets: np.ndarray):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             terms = [np.intersect1d(np.asarray(t.values, dtype=np.int32), buckets).astype(np.int32) for t in batch.column("terms")]
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.list_(pa.int32())), batch.column("toxic")], names=["terms", "toxic"])
     return keep
@@ -148,7 +148,7 @@ def _only(buckets: np.ndarray):
 
 def _score(machine: FactorizationMachine):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = list(text_terms(batch.column("text")))
             scores = [machine.score(texts[at: at + BATCH]) for at in range(0, len(texts), BATCH)]
             others = [name for name in batch.schema.names if name != "text"]
@@ -159,7 +159,7 @@ def _score(machine: FactorizationMachine):
 
 def _kept(machine: FactorizationMachine, most: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = list(text_terms(batch.column("text")))
             scores = np.concatenate([machine.score(texts[at: at + BATCH]) for at in range(0, len(texts), BATCH)] + [np.zeros(0)])
             yield batch.filter(pa.array(scores < most))
