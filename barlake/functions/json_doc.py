@@ -12,6 +12,8 @@ code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,13 +31,24 @@ _DATA_STRUCT = "struct<" + ", ".join(f"{name}: variant" for name in RECORD_DATA_
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 #: A bar time: YYYY-MM-DD, 'T' or one space, HH:MM:SS, optional fraction,
-#: optional Z or +-HH:MM.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+#: optional Z or +-HH:MM. There is no year 0000.
+DATE_TEXT_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+
+#: Stands behind a body while it is parsed; no body can know it.
+_END_MARKER = uuid.uuid4().hex
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT document, or NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT document, or NULL when it is not exactly one JSON value.
+
+    The parser ignores text after a complete value. The body is therefore read
+    as the first element of an array that ends with a marker, and counts only
+    if the marker comes right after it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
+    whole = F.transform(F.array(wrapped), lambda doc: F.when(
+        F.try_variant_get(doc, "$[1]", "string") == _END_MARKER, F.try_variant_get(doc, "$[0]", "variant")))
+    return whole[0]
 
 
 def _key(doc: Column, path: str) -> Column:

@@ -22,6 +22,10 @@ ANSWER_CASES = [
     ("bare nan", '{"meta": {}, "data": [{"ticker": "AAA", "x": NaN}]}', ("malformed_json", None, None)),
     ("repeated key", '{"meta": {}, "meta": {}, "data": []}', ("malformed_json", None, None)),
     ("truncated", good_body([GOOD])[:-5], ("malformed_json", None, None)),
+    ("text after the document", good_body([GOOD]) + " trailing", ("malformed_json", None, None)),
+    ("two documents", good_body([GOOD]) + '{"error": 1}', ("malformed_json", None, None)),
+    ("stray bracket", good_body([GOOD]) + "]", ("malformed_json", None, None)),
+    ("space around", f" {good_body([GOOD])}\n", None),
     ("api error", '{"error": {"code": "limit", "message": "m"}}', ("api_error", "limit", "m")),
     ("api error beside data", '{"error": {"code": "limit", "message": "m"}, "meta": {}, "data": []}',
      ("api_error", "limit", "m")),
@@ -66,6 +70,8 @@ RECORD_CASES = [
     ("junk date", {**GOOD, "date": "junk"}, ("bad_type", "date")),
     ("year only", {**GOOD, "date": "2026"}, ("bad_type", "date")),
     ("no such day", {**GOOD, "date": "2025-02-30T10:00:00"}, ("bad_type", "date")),
+    ("year 0000", {**GOOD, "date": "0000-01-01T10:00:00"}, ("bad_type", "date")),
+    ("line break after date", {**GOOD, "date": "2026-03-20T09:30:00\n"}, ("bad_type", "date")),
     ("number ticker", {**GOOD, "ticker": 3}, ("bad_type", "ticker")),
     ("null data", {"ticker": "AAA", "date": "2026-03-20T09:30:00Z", "data": None}, ("null_value", "data")),
     ("text data", {"ticker": "AAA", "date": "2026-03-20T09:30:00Z", "data": "s"}, ("bad_type", "data")),
