@@ -2,10 +2,12 @@
 
     python -m barlake daily_ohlcv /data/bars --show 20
     python -m barlake load_bars /data/bars --out /data/out/appended --shared /shared/barlake
+    python -m barlake load_into /data/bars --table /data/stored_bars --shared /shared/barlake
 
 The job reads the tables of the folder (``intraday_prices.parquet``,
 ``api_responses.parquet``, ...). ``--out`` writes the result as Parquet,
-``--show`` prints rows; without either, the row count is printed.
+``--show`` prints rows; without either, the row count is printed. ``load_into``
+appends the logged answers to the lasting bar table at ``--table``.
 """
 
 from __future__ import annotations
@@ -38,12 +40,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the Parquet tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master (default: that of spark-submit or the cluster)")
     parser.add_argument("--shared", help="shared folder for tables and checkpoints (spark.checkpoint.dir)")
+    parser.add_argument("--table", help="location of the bar table that load_into appends to")
     args = parser.parse_args(argv)
+    if (args.job == "load_into") != bool(args.table):
+        parser.error("load_into needs --table, other jobs do not take it")
     extra = {"spark.checkpoint.dir": args.shared} if args.shared else {}
     spark = build_session(args.master, extra_conf=extra)
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, *([args.table] if args.table else []))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

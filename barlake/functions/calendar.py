@@ -64,5 +64,7 @@ def weekdays_between(day_before: Column, day_after: Column) -> Column:
 
 def utc_text(ts: Column, pattern: str) -> Column:
     """Format an instant (``TIMESTAMP``) in UTC, whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    micros, day = F.unix_micros(ts), 86_400_000_000
+    wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        F.floor(micros / day).cast("int"), F.lit(0), F.lit(0), (F.pmod(micros, F.lit(day)) / 1_000_000).cast("decimal(18,6)"))
     return F.date_format(wall, pattern)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def trim_ws(text: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (all Unicode white space)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def canonical_ticker(text: Column) -> Column:

@@ -71,11 +71,12 @@ def stale_tickers(bars: DataFrame, newest_day) -> DataFrame:
     bar day up to and including ``newest_day``; tickers up to date are left
     out. The ticker's last day comes from a two-step roll-up (ticker-day,
     then ticker), so a hot ticker arrives at the last step as one row per day.
+    Without any bar (``newest_day`` None) there are no rows.
     """
     last = with_day(bars).groupBy("ticker", "day").agg(F.count(F.lit(1)).alias("n")).groupBy("ticker").agg(
         F.max("day").alias("last_day")
     )
-    newest = F.lit(str(newest_day)).cast("date")
+    newest = F.lit(newest_day).cast("date")
     behind = weekdays_between(F.col("last_day"), F.date_add(newest, 1))
     return last.select("ticker", "last_day", newest.alias("table_last_day"), behind.alias("weekdays_behind")) \
         .where(F.col("weekdays_behind") > 0)

@@ -13,7 +13,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import bar_day
@@ -97,23 +97,16 @@ def number_consecutively(frame: DataFrame, first_id: int) -> DataFrame:
     """Add ``id``: consecutive numbers from ``first_id`` over a frame with stable partitions.
 
     ``frame`` must be a scan of written files (its partitions and their row
-    order are the same on every evaluation). Row counts per partition are
-    collected (one number per partition, never per row), turned into
-    offsets, and each row's id is its partition's offset plus its position
-    in the partition. No rows move and no task numbers more than its own
-    partition.
+    order are the same on every evaluation). Each row's id is its place in its
+    partition plus the number of rows in earlier partitions, which comes from
+    a small table of one row per partition. No data row moves.
     """
     tagged = frame.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    sizes = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, next_id = [], int(first_id)
-    for part, size in sizes:
-        offsets += [F.lit(part), F.lit(next_id)]
-        next_id += size
-    if not offsets:
-        return frame.withColumn("id", F.lit(None).cast("long"))
-    start = F.create_map(*offsets)[F.col("_part")]
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).select(
+        "_part", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.lit(int(first_id))).alias("_start"))
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.withColumn("id", start + position).drop("_part", "_mono")
+    return tagged.join(F.broadcast(starts), "_part").withColumn("id", F.col("_start") + position).drop("_part", "_mono", "_start")
 
 
 def _one_per_record(records: DataFrame) -> DataFrame:
@@ -180,16 +173,15 @@ def off_request_bars(candidates: DataFrame) -> DataFrame:
     bar's date is before ``date_from`` or after ``date_to``; a null or
     unreadable bound is open.
     """
-    records = candidates.dropDuplicates(["response_id", "pos"])
     day = bar_day(F.col("timestamp"))
     wrong = F.coalesce(canonical_ticker(F.col("ticker")) != canonical_ticker(F.col("symbols")), F.lit(True))
     outside = F.coalesce(day < _date_bound(F.col("date_from")), F.lit(False)) | F.coalesce(
         day > _date_bound(F.col("date_to")), F.lit(False)
     )
-    flagged = records.select(
+    flagged = candidates.select(
         "response_id", "pos", "symbols", *BAR_KEY, wrong.alias("wrong_ticker"), outside.alias("outside_window")
     )
-    return flagged.where(F.col("wrong_ticker") | F.col("outside_window"))
+    return flagged.where(F.col("wrong_ticker") | F.col("outside_window")).dropDuplicates(["response_id", "pos"])
 
 
 def affected_ticker_days(new: DataFrame, stored: DataFrame) -> DataFrame:

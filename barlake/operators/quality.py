@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from barlake.functions.text import canonical_ticker
 
-_PRICES = ["open", "high", "low", "close"]
-
 
 def implausible_bars(bars: DataFrame) -> DataFrame:
     """Stored bars whose values cannot describe a real bar.
@@ -16,20 +14,18 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
     ``problems`` lists, in order: ``nan`` (a price or volume is NaN),
     ``high_below_low``, ``open_outside`` (below low or above high),
     ``close_outside`` and ``negative_volume``. A comparison with a NaN operand
-    raises only ``nan``.
+    raises only ``nan``; the bar's other comparisons still count.
     """
-    def ok(*cols):
-        return ~F.exists(F.array(*[F.col(c) for c in cols]), lambda v: F.isnan(v))
-
-    def outside(col):
-        return ok(col, "low", "high") & ((F.col(col) < F.col("low")) | (F.col(col) > F.col("high")))
+    def less(a, b):
+        return ~F.isnan(a) & ~F.isnan(b) & (F.col(a) < F.col(b))
 
+    any_nan = F.isnan("open") | F.isnan("high") | F.isnan("low") | F.isnan("close") | F.isnan("volume")
     problems = F.array_compact(F.array(
-        F.when(~ok(*_PRICES, "volume"), F.lit("nan")),
-        F.when(ok("high", "low") & (F.col("high") < F.col("low")), F.lit("high_below_low")),
-        F.when(outside("open"), F.lit("open_outside")),
-        F.when(outside("close"), F.lit("close_outside")),
-        F.when(ok("volume") & (F.col("volume") < 0), F.lit("negative_volume")),
+        F.when(any_nan, F.lit("nan")),
+        F.when(less("high", "low"), F.lit("high_below_low")),
+        F.when(less("open", "low") | less("high", "open"), F.lit("open_outside")),
+        F.when(less("close", "low") | less("high", "close"), F.lit("close_outside")),
+        F.when(~F.isnan("volume") & (F.col("volume") < 0), F.lit("negative_volume")),
     ))
     flagged = bars.select("id", "ticker", "timestamp", problems.alias("problems"))
     return flagged.where(F.size("problems") > 0)
@@ -56,8 +52,8 @@ SELECT id, ticker, "timestamp", problems FROM (
   SELECT id, ticker, "timestamp", list_filter([
     CASE WHEN o_nan OR h_nan OR l_nan OR c_nan OR v_nan THEN 'nan' END,
     CASE WHEN NOT h_nan AND NOT l_nan AND high < low THEN 'high_below_low' END,
-    CASE WHEN NOT o_nan AND NOT l_nan AND NOT h_nan AND (open < low OR open > high) THEN 'open_outside' END,
-    CASE WHEN NOT c_nan AND NOT l_nan AND NOT h_nan AND (close < low OR close > high) THEN 'close_outside' END,
+    CASE WHEN NOT o_nan AND (NOT l_nan AND open < low OR NOT h_nan AND open > high) THEN 'open_outside' END,
+    CASE WHEN NOT c_nan AND (NOT l_nan AND close < low OR NOT h_nan AND close > high) THEN 'close_outside' END,
     CASE WHEN NOT v_nan AND volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS problems
   FROM (SELECT *, lower(CAST(open AS VARCHAR)) LIKE '%nan' AS o_nan, lower(CAST(high AS VARCHAR)) LIKE '%nan' AS h_nan,
                lower(CAST(low AS VARCHAR)) LIKE '%nan' AS l_nan, lower(CAST(close AS VARCHAR)) LIKE '%nan' AS c_nan,
@@ -68,6 +64,6 @@ SELECT id, ticker, "timestamp", problems FROM (
 #: Ticker texts grouped by trimmed, upper-cased form.
 TICKER_CASE_VARIANTS_SQL = """
 SELECT canonical, list_sort(list(DISTINCT ticker)) AS variants, count(*) AS bars
-FROM (SELECT ticker, upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS canonical FROM intraday_prices)
+FROM (SELECT ticker, upper(regexp_replace(ticker, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS canonical FROM intraday_prices)
 GROUP BY canonical HAVING count(DISTINCT ticker) >= 2
 """

@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.calendar import utc_text
-from barlake.operators.responses import REQUEST_PARAMS, parse_responses, response_summary
+from barlake.operators.responses import RECORD_REASONS, REQUEST_PARAMS, parse_responses, response_summary
 from barlake.operators.running import running_total_before
 
-#: Reasons a single record is rejected for.
-RECORD_REASONS = ["missing_field", "null_value", "bad_type"]
-
 
 def combine_batches(responses: DataFrame) -> DataFrame:
     """Each run's answers as one ordered batch, repeated requests kept.

@@ -36,28 +36,13 @@ def pin(frame: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
     return frame.select(*keep, row)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a frame that arrives in fewer partitions than the session has cores.
-
-    A log held in a few large files (or one row group) would be parsed by a
-    few tasks; such an input is redistributed round-robin first. An input
-    that already has at least as many partitions as cores, as any large log
-    does, is returned unchanged, so big inputs are never shuffled for this.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT), ``data`` (``array<variant>``) and the failure ``reason``.
 
     ``reason`` is NULL for an answer that passes. ``code`` and ``detail``
     describe failures: the transport error text, or the API error's code and
-    message. Small inputs are spread over all cores first (see :func:`spread`).
+    message. Bodies are parsed where they are read; none is shuffled.
     """
-    responses = spread(responses)
     parsed = pin(responses, responses.columns, doc=J.parse_body(F.col("body")))
     parsed = pin(parsed, parsed.columns, data=J.data_array(F.col("doc")))
     parsed = parsed.withColumn("reason", J.response_reason(F.col("body"), F.col("doc"), F.col("data")))
@@ -164,39 +149,36 @@ def candidate_bars(responses: DataFrame, keep: list[str] | None = None) -> DataF
     return typed.withColumn("arrival", F.struct("fetched_at", "response_id", "pos"))
 
 
+#: Reasons to reject a record, each with a count column in :func:`response_summary`.
+RECORD_REASONS = ["missing_field", "null_value", "bad_type"]
+
+
 def response_summary(responses: DataFrame) -> DataFrame:
-    """One row per distinct ``response_id`` with its outcome and record counts.
+    """:func:`summary_from` of an answer log, from one parse of each body."""
+    return summary_from(staged_answers(responses))
+
+
+def summary_from(staged: DataFrame) -> DataFrame:
+    """One row per distinct ``response_id`` of :func:`staged_answers` rows: outcome and record counts.
 
     Columns: ``response_id``, ``run_id``, ``request_seq``, ``fetched_at``,
     ``reason`` (NULL when it passes), ``code``, ``detail``, ``records``
     (elements of ``data``, 0 for failures), ``bad_records`` and one count per
-    record reject reason. Only narrow rows are shuffled: one per answer, and
-    one per bad record (records are checked map-side and the good ones never
-    leave their task).
+    record reject reason. Counts are merged map-side, and only the positions
+    of an answer's bad records are gathered, so copies count once.
     """
-    parsed = parse_responses(responses)
-    answers = parsed.select(
-        "response_id", "run_id", "request_seq", "fetched_at", "reason", "code", "detail",
-        F.when(F.col("reason").isNull(), F.size("data")).otherwise(F.lit(0)).alias("records"),
-    ).dropDuplicates(["response_id"])
-    bad = invalid_from_checked(checked_records(parsed, ["response_id"]))
-    per_answer = bad.groupBy("response_id").agg(
-        F.count(F.lit(1)).alias("bad_records"),
-        *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in ("missing_field", "null_value", "bad_type")],
+    same = ["run_id", "request_seq", "fetched_at", "reason", "code", "detail"]
+    merged = staged.groupBy("response_id").agg(
+        F.first(F.struct(*same)).alias("answer"),
+        F.coalesce(F.max("pos") + 1, F.lit(0)).alias("records"),
+        *[F.size(F.collect_set(F.when(F.col("bad_reason") == r, F.col("pos")))).cast("long").alias(r)
+          for r in RECORD_REASONS],
     )
-    counts = ["bad_records", "missing_field", "null_value", "bad_type"]
-    joined = answers.join(per_answer, "response_id", "left")
-    return joined.select(*answers.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])
-
-
-#: Columns of :func:`staged_answers`.
-STAGED_COLUMNS = [
-    "response_id", "run_id", "fetched_at", "reason", "code", "detail", "pos", "bad_reason", "bad_field",
-    "ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours",
-]
+    return merged.select("response_id", "answer.*", "records",
+                         sum((F.col(r) for r in RECORD_REASONS), F.lit(0)).cast("long").alias("bad_records"), *RECORD_REASONS)
 
 
-def staged_answers(responses: DataFrame) -> DataFrame:
+def staged_answers(responses: DataFrame, ids: tuple[str, ...] = ("response_id", "run_id", "request_seq", "fetched_at")) -> DataFrame:
     """Everything a load needs from the answers, from one parse, in narrow typed rows.
 
     One row per ``data`` element of each passing answer, and one row with a
@@ -204,9 +186,10 @@ def staged_answers(responses: DataFrame) -> DataFrame:
     ``reason``/``code``/``detail`` describe a failing answer; ``bad_reason``
     and ``bad_field`` a bad record; the bar columns are the typed values of a
     valid record. Copies of log rows are kept (they stage identical rows).
+    ``ids`` names the columns that tell answers apart and order them.
     """
     parsed = parse_responses(responses)
-    keep = ["response_id", "run_id", "fetched_at", "reason", "code", "detail"]
+    keep = [*ids, "reason", "code", "detail"]
     rows = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("data")))
                          .alias("pos", "element"))
     rows = pin(rows, [*keep, "pos"], top=J.record_top(F.col("element")))

@@ -32,13 +32,13 @@ class IngestResult:
 
 
 def ingest_run(spark: SparkSession, specs: DataFrame, runs: DataFrame, answers: DataFrame, table: str,
-               archive_path: str, run_id: int) -> IngestResult:
-    """Run the whole batch job for run ``run_id``; any reject loads nothing."""
+               archive_path: str, run_id: int, base: DataFrame | None = None) -> IngestResult:
+    """Run the whole batch job for run ``run_id``; any reject loads nothing. ``base``: see ``load_bars``."""
     bar_table.ensure_bar_table(spark, table)
     run = runs.where(F.col("run_id") == F.lit(run_id))
     planned = jobs.request_plan(specs, run).count()
     batch = answers.where(F.col("run_id") == F.lit(run_id))
     archive.archive_responses(batch, archive_path)
     archived = archive.read_archive(spark, archive_path).where(F.col("run_id") == F.lit(run_id))
-    report = load_bars(spark, archived.drop("status"), table, all_or_nothing=True)
+    report = load_bars(spark, archived.drop("status"), table, all_or_nothing=True, base=base)
     return IngestResult(run_id, planned, report)

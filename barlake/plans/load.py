@@ -31,7 +31,7 @@ from barlake.operators import keys, responses
 from barlake.schema import AUDIT_COLUMNS, REJECT_SCHEMA
 from barlake.session import dynamic_partition_overwrite, shared_dir
 from barlake.sources import bar_table
-from barlake.sources.files import staged
+from barlake.sources.files import exists, kept, staged
 
 LOADED = "loaded"
 EMPTY = "empty"
@@ -78,6 +78,11 @@ def candidates_from(batch: DataFrame) -> DataFrame:
     return valid.withColumn("arrival", F.struct("fetched_at", "response_id", "pos"))
 
 
+def parsed_once(log: DataFrame) -> DataFrame:
+    """Staged rows of ``log`` written to the shared folder, for jobs that read them several times."""
+    return kept(log.sparkSession, responses.staged_answers(log), "answers")
+
+
 def counts_from(batch: DataFrame) -> dict:
     """Counts of a staged batch: answers, bad answers, records, bad and valid records (copies once).
 
@@ -105,14 +110,24 @@ def batch_counts(log: DataFrame) -> dict:
     return counts_from(responses.staged_answers(log))
 
 
-def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tuple[int, int, int]:
-    """Append deduplicated candidates whose key is not stored yet.
+def stored_stats(spark: SparkSession, table: str, base: DataFrame | None = None) -> tuple[int, int]:
+    """``(row count, largest id)`` of ``table`` and of the older bars ``base`` together."""
+    rows, max_id = bar_table.table_stats(spark, table)
+    if base is None:
+        return rows, max_id
+    older = base.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
+    return rows + older["n"], max(max_id, older["max_id"] or 0)
+
+
+def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame,
+                    base: DataFrame | None = None) -> tuple[int, int, int]:
+    """Append deduplicated candidates whose key is stored neither in ``table`` nor in ``base``.
 
     Returns ``(rows_before, inserted, max_id_before)``. ``deduped`` must hold
     one row per key (see :func:`barlake.operators.keys.dedupe_bars`).
     """
     spark.catalog.refreshTable(table)
-    rows_before, max_id = bar_table.table_stats(spark, table)
+    rows_before, max_id = stored_stats(spark, table, base)
     bars = deduped.select("ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours")
     with staged(spark, bars, "new-bars") as frozen:
         days = [r["day"] for r in frozen.select(bar_day(F.col("timestamp")).alias("day")).distinct().collect()]
@@ -120,8 +135,10 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame) -> tupl
             return rows_before, 0, max_id
         numbered = keys.number_consecutively(frozen, max_id + 1)
         fresh = keys.new_bars(numbered, spark.table(table), days)
+        if base is not None:
+            fresh = keys.new_bars(fresh, base, days)
         rows = bar_table.to_table_rows(fresh)
-        bar_table.append_rows(rows, table, len(days))
+        bar_table.append_rows(rows, table)
     spark.catalog.refreshTable(table)
     landed = spark.table(table).where(F.col("day").isin(days) & (F.col("id") > F.lit(max_id))).count()
     return rows_before, int(landed), max_id
@@ -131,18 +148,25 @@ def write_rejects(rejects: DataFrame, reject_path: str, batch_id: int | None = N
     """Write rejects aside as Parquet.
 
     With ``batch_id`` the rows go to their own ``batch_id=`` partition, which
-    a rerun of the same batch overwrites, so no reject is written twice.
+    a rerun of the same batch overwrites, and rejects that another batch has
+    already set aside are left out, so no reject is written twice.
     """
     if batch_id is None:
         rejects.write.mode("append").parquet(reject_path)
         return
-    with dynamic_partition_overwrite(rejects.sparkSession):
+    spark = rejects.sparkSession
+    if exists(spark, reject_path):
+        known = spark.read.parquet(reject_path).where(F.col("batch_id") != int(batch_id)).select(
+            F.col("response_id").alias("_id"), F.col("pos").alias("_pos"))
+        rejects = rejects.join(known, (F.col("response_id") == F.col("_id")) & F.col("pos").eqNullSafe(F.col("_pos")), "left_anti")
+    with dynamic_partition_overwrite(spark):
         (rejects.withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").partitionBy("batch_id").parquet(reject_path))
 
 
 def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str | None = None,
-              all_or_nothing: bool = False, batch_id: int | None = None) -> LoadReport:
+              all_or_nothing: bool = False, batch_id: int | None = None,
+              base: DataFrame | None = None) -> LoadReport:
     """Load every valid bar of the answers ``log`` whose key is not stored yet.
 
     With ``all_or_nothing`` any rejected answer or record loads nothing
@@ -150,21 +174,23 @@ def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str
     ``reject_path`` when given) and the other records of the same bodies
     still load. A batch without records is skipped (status ``empty``).
     ``offered`` counts valid records, repeats included, copies of log rows once.
-    Bodies are parsed once, into a staged copy that every step reads.
+    Bodies are parsed once, into a staged copy that every step reads. ``base``
+    holds older stored bars that are read where they lie: their keys and ids
+    count as stored, and ``table`` receives only new rows.
     """
     shared_dir(spark)
     with staged(spark, responses.staged_answers(log), "batch") as batch:
         counts = counts_from(batch)
         if all_or_nothing and counts["rejected"]:
-            rows, max_id = bar_table.table_stats(spark, table)
+            rows, max_id = stored_stats(spark, table, base)
             return LoadReport(REJECTED, rows, 0, 0, rows, counts["rejected"], max_id)
         if reject_path is not None and counts["rejected"]:
             write_rejects(rejects_from(batch), reject_path, batch_id)
         if counts["valid_records"] == 0:
-            rows, max_id = bar_table.table_stats(spark, table)
+            rows, max_id = stored_stats(spark, table, base)
             return LoadReport(EMPTY, rows, 0, 0, rows, counts["rejected"], max_id)
         deduped = keys.dedupe_bars(candidates_from(batch))
-        rows_before, inserted, max_id = append_new_bars(spark, table, deduped)
+        rows_before, inserted, max_id = append_new_bars(spark, table, deduped, base)
     return LoadReport(LOADED, rows_before, counts["valid_records"], inserted, rows_before + inserted,
                       counts["rejected"], max_id)
 
@@ -184,7 +210,7 @@ def appended_since(spark: SparkSession, table: str, max_id_before: int) -> DataF
 
 
 def load_archive_documents(spark: SparkSession, files: DataFrame, table: str,
-                           reject_path: str | None = None) -> LoadReport:
+                           reject_path: str | None = None, base: DataFrame | None = None) -> LoadReport:
     """Load the bars of one-document-per-file archive ``files`` (path, modified_at, content).
 
     Arrival order: files by ``modified_at``, then ``path``; records by
@@ -194,23 +220,16 @@ def load_archive_documents(spark: SparkSession, files: DataFrame, table: str,
     shared_dir(spark)
     docs = files.select("path", "modified_at", F.col("content").alias("body"),
                         F.lit(None).cast("string").alias("transport_error"))
-    parsed = responses.parse_responses(docs)
-    checked = responses.checked_records(parsed, ["path", "modified_at"])
-    if reject_path is not None:
-        bad_files = parsed.where(F.col("reason").isNotNull()).select(
-            "path", F.lit(None).cast("int").alias("pos"), "reason", F.lit(None).cast("string").alias("field"))
-        bad_records = checked.where(F.col("check").isNotNull()).select(
-            "path", "pos", F.col("check.reason").alias("reason"), F.col("check.field").alias("field"))
-        bad_files.unionByName(bad_records).write.mode("append").parquet(reject_path)
-    valid = responses.conformed_from_checked(checked, ["path", "modified_at"])
-    counted = valid.agg(F.count(F.lit(1)).alias("n")).first()
-    offered = int(counted["n"])
-    rejected = int(parsed.where(F.col("reason").isNotNull()).count()
-                   + checked.where(F.col("check").isNotNull()).count())
-    if offered == 0:
-        rows, max_id = bar_table.table_stats(spark, table)
-        return LoadReport(EMPTY, rows, 0, 0, rows, rejected, max_id)
-    ordered = valid.withColumn("arrival", F.struct("modified_at", "path", "pos"))
-    deduped = keys.dedupe_bars(ordered, carry=[])
-    rows_before, inserted, max_id = append_new_bars(spark, table, deduped)
+    with staged(spark, responses.staged_answers(docs, ("path", "modified_at")), "documents") as batch:
+        bad = batch.select("path", F.when(F.col("reason").isNull(), F.col("pos")).alias("pos"),
+                           F.coalesce("reason", "bad_reason").alias("reason"), F.col("bad_field").alias("field")).where("reason is not null")
+        valid = batch.where("pos is not null and bad_reason is null")
+        rejected, offered = bad.count(), valid.count()
+        if reject_path is not None:
+            bad.write.mode("append").parquet(reject_path)
+        if offered == 0:
+            rows, max_id = stored_stats(spark, table, base)
+            return LoadReport(EMPTY, rows, 0, 0, rows, rejected, max_id)
+        deduped = keys.dedupe_bars(valid.withColumn("arrival", F.struct("modified_at", "path", "pos")), carry=[])
+        rows_before, inserted, max_id = append_new_bars(spark, table, deduped, base)
     return LoadReport(LOADED, rows_before, offered, inserted, rows_before + inserted, rejected, max_id)

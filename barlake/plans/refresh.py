@@ -27,7 +27,7 @@ def create_daily_table(spark: SparkSession, name: str, location: str, bars: Data
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_DAILY_DDL}) USING parquet PARTITIONED BY (day) "
               f"LOCATION '{location}'")
     daily = daily_ohlcv(bars).select(*_STORED_ORDER)
-    by_day_for_write(daily, daily.select("day").distinct().count()).write.insertInto(name)
+    by_day_for_write(daily).write.insertInto(name)
     spark.catalog.refreshTable(name)
     return read_daily_table(spark, name)
 
@@ -56,6 +56,6 @@ def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, to
         # partitions about to be overwritten.
         with staged(spark, kept.unionByName(fresh).select(*_STORED_ORDER), "daily") as merged, \
                 dynamic_partition_overwrite(spark):
-            by_day_for_write(merged, len(days)).write.insertInto(daily_table, overwrite=True)
+            by_day_for_write(merged).write.insertInto(daily_table, overwrite=True)
         spark.catalog.refreshTable(daily_table)
         return pairs.count()

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from barlake.operators import keys, responses
 from barlake.operators.running import running_total_before
-from barlake.plans.load import EMPTY, LOADED, REJECTED
+from barlake.plans.load import EMPTY, LOADED, REJECTED, candidates_from, parsed_once
 
 BAR_OUT = ["ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours"]
 
 
-def run_outcomes(runs: DataFrame, log: DataFrame) -> DataFrame:
-    """Per run: ``status`` (loaded, empty or rejected) and ``records`` in its batch."""
-    per_run = responses.response_summary(log).groupBy("run_id").agg(
+def run_outcomes(runs: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per run: ``status`` (loaded, empty or rejected) and ``records`` in its staged ``batch``."""
+    per_run = responses.summary_from(batch).groupBy("run_id").agg(
         F.sum("records").alias("records"),
         F.count_if(F.col("reason").isNotNull()).alias("bad_responses"),
         F.sum("bad_records").alias("bad_records"),
@@ -39,16 +39,15 @@ def run_outcomes(runs: DataFrame, log: DataFrame) -> DataFrame:
                          F.coalesce("records", F.lit(0)).cast("long").alias("records"))
 
 
-def replay_all_runs(runs: DataFrame, log: DataFrame, stored: DataFrame,
-                    outcomes: DataFrame | None = None) -> DataFrame:
-    """Bars each run inserts when all runs are replayed in start order.
+def replay_all_runs(runs: DataFrame, log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Bars each run inserts when all runs are replayed in start order: ``run_id`` and the bar's values."""
+    batch = parsed_once(log)
+    return _inserted(batch, run_outcomes(runs, batch), stored)
 
-    Output: ``run_id`` and the inserted bar's values. ``outcomes`` may pass
-    in :func:`run_outcomes` when the caller needs it too.
-    """
-    outcomes = outcomes if outcomes is not None else run_outcomes(runs, log)
+
+def _inserted(batch: DataFrame, outcomes: DataFrame, stored: DataFrame) -> DataFrame:
     loadable = outcomes.where(F.col("status") == LOADED).select("run_id", "started_at")
-    cands = responses.candidate_bars(log, ["run_id"]).join(loadable, "run_id")
+    cands = candidates_from(batch).join(loadable, "run_id")
     cands = cands.withColumn("replay_order", F.struct("started_at", "run_id", "fetched_at", "response_id", "pos"))
     first = keys.dedupe_bars(cands, order="replay_order", carry=["run_id"])
     return keys.new_bars(first, stored).select("run_id", *BAR_OUT)
@@ -60,8 +59,9 @@ def run_audits(runs: DataFrame, log: DataFrame, stored: DataFrame, stored_rows:
     ``rows_before`` is ``stored_rows`` plus the rows inserted by earlier
     runs; ``offered`` counts the batch's records (0 unless loaded).
     """
-    outcomes = run_outcomes(runs, log)
-    inserted = replay_all_runs(runs, log, stored, outcomes).groupBy("run_id").agg(
+    batch = parsed_once(log)
+    outcomes = run_outcomes(runs, batch)
+    inserted = _inserted(batch, outcomes, stored).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("inserted")
     )
     per_run = outcomes.join(inserted, "run_id", "left").select(

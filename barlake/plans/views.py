@@ -11,11 +11,12 @@ OHLCV_VIEW_SELECT = (
 )
 
 
-def publish_ohlcv_view(spark: SparkSession, table: str, view: str = "ohlcv") -> DataFrame:
+def publish_ohlcv_view(spark: SparkSession, table: str, view: str = "ohlcv", lasting: bool = False) -> DataFrame:
     """Register the daily roll-up of catalog table ``table`` under the SQL name ``view``.
 
     The view is defined by its query text over the catalog table, so each use
-    re-reads the table and sees rows appended after it was created.
+    re-reads the table and sees rows appended after it was created. A
+    ``lasting`` view is stored in the catalog, for other sessions.
     """
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS " + OHLCV_VIEW_SELECT.format(table=table))
+    spark.sql(f"CREATE OR REPLACE {'' if lasting else 'TEMP '}VIEW {view} AS " + OHLCV_VIEW_SELECT.format(table=table))
     return spark.table(view)

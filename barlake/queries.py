@@ -3,9 +3,9 @@
 Each function takes a session and the folder holding the tables
 (``intraday_prices``, ``api_responses``, ``job_specs``, ``job_runs``,
 ``archive_files``; see :mod:`barlake.sources.tables`) and returns a
-DataFrame. Jobs that write (loads, archives, streams) work on a copy of the
-stored table under the session's shared folder (``spark.checkpoint.dir``),
-never on the input folder.
+DataFrame. Jobs that write (loads, archives, streams) read the stored bars
+where they lie and write under the session's shared folder
+(``spark.checkpoint.dir``), never to the input folder.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from barlake.plans import load, refresh, replay, views
 from barlake.plans.ingest import ingest_run as run_ingest
 from barlake.session import new_table_name, new_work_dir, shared_dir
 from barlake.sources import archive, bar_table, jobs, tables
+from barlake.sources.files import exists
 from barlake.streaming import daily as daily_stream
 from barlake.streaming import incremental
 
@@ -38,6 +39,11 @@ def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.api_responses(spark, base_dir)
 
 
+def _candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid logged records, parsed once and kept for jobs that read them several times."""
+    return load.candidates_from(load.parsed_once(_log(spark, base_dir)))
+
+
 # Daily roll-ups of the stored table -------------------------------------------------
 
 
@@ -208,14 +214,14 @@ def ohlcv_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated candidates whose key is not stored yet."""
-    deduped = keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir)))
+    deduped = keys.dedupe_bars(_candidates(spark, base_dir))
     return keys.new_bars(deduped, _bars(spark, base_dir))
 
 
 def affected_ticker_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticker-days a load of all logged answers would change."""
     stored = _bars(spark, base_dir)
-    deduped = keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir)))
+    deduped = keys.dedupe_bars(_candidates(spark, base_dir))
     return keys.affected_ticker_days(keys.new_bars(deduped, stored), stored)
 
 
@@ -231,7 +237,7 @@ def interval_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conflicting_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incoming valid records that disagree with the stored bar of their key."""
-    return keys.conflicting_revisions(responses.candidate_bars(_log(spark, base_dir)), _bars(spark, base_dir))
+    return keys.conflicting_revisions(_candidates(spark, base_dir), _bars(spark, base_dir))
 
 
 def off_request_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,33 +322,57 @@ def working_table(spark: SparkSession, base_dir: str, label: str = "bars") -> tu
     return name, location
 
 
+def _new_part(spark: SparkSession) -> str:
+    """Name of an empty bar table that receives new rows; older bars stay in the folder."""
+    name = new_table_name("bars")
+    bar_table.ensure_bar_table(spark, name, new_work_dir(spark, "bars"))
+    return name
+
+
 def bar_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create the bar table if absent (twice: the second time changes nothing) and scan it."""
-    name, location = working_table(spark, base_dir)
-    bar_table.ensure_bar_table(spark, name, location)
-    return bar_table.scan_bar_table(spark, name)
+    """Create the part for new bars if absent (twice: the second time changes nothing); scan all stored bars."""
+    name = _new_part(spark)
+    bar_table.ensure_bar_table(spark, name)
+    return bar_table.to_table_rows(_bars(spark, base_dir)).unionByName(bar_table.scan_bar_table(spark, name))
 
 
 def load_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Append all logged answers to the stored table; the rows appended."""
-    name, _ = working_table(spark, base_dir)
-    report = load.load_bars(spark, _log(spark, base_dir), name, reject_path=new_work_dir(spark, "rejects"))
+    """Append all logged answers to the stored bars; the rows appended."""
+    name = _new_part(spark)
+    report = load.load_bars(spark, _log(spark, base_dir), name, reject_path=new_work_dir(spark, "rejects"),
+                            base=_bars(spark, base_dir))
     return load.appended_since(spark, name, report.max_id_before)
 
 
+def load_into(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
+    """Load all logged answers into the lasting bar table at ``location``, made if absent; the load's report.
+
+    The catalog name ``bars`` refers to the table, and the stored view
+    ``ohlcv`` holds its daily bars. Rows already there stay as they are.
+    """
+    bar_table.ensure_bar_table(spark, "bars", location)
+    found = bar_table.table_location(spark, "bars")
+    if not found.rstrip("/").endswith(location.split("://")[-1].rstrip("/")):
+        raise ValueError(f"the catalog already has a table bars at {found}")
+    if exists(spark, location):
+        spark.catalog.recoverPartitions("bars")
+    report = load.load_bars(spark, _log(spark, base_dir), "bars", reject_path=new_work_dir(spark, "rejects"))
+    views.publish_ohlcv_view(spark, "bars", lasting=True)
+    return load.audit_frame(spark, [report])
+
+
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of a load of all logged answers: rows before and after, offered, inserted, rejected."""
-    name, _ = working_table(spark, base_dir)
-    report = load.load_bars(spark, _log(spark, base_dir), name, reject_path=new_work_dir(spark, "rejects"))
+    report = load.load_bars(spark, _log(spark, base_dir), _new_part(spark), reject_path=new_work_dir(spark, "rejects"),
+                            base=_bars(spark, base_dir))
     return load.audit_frame(spark, [report], extra=[]).withColumn("rejected", F.lit(report.rejected).cast("long"))
 
 
 def reload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same batch loaded twice; the second load inserts nothing."""
-    name, _ = working_table(spark, base_dir)
-    log = _log(spark, base_dir)
-    first = load.load_bars(spark, log, name)
-    second = load.load_bars(spark, log, name)
+    name, log, stored = _new_part(spark), _log(spark, base_dir), _bars(spark, base_dir)
+    first = load.load_bars(spark, log, name, base=stored)
+    second = load.load_bars(spark, log, name, base=stored)
     return _numbered(spark, [first, second])
 
 
@@ -357,13 +387,14 @@ def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """New bars with distinct ids above every stored id."""
     stored = _bars(spark, base_dir)
     max_id = int(stored.agg(F.max("id")).first()[0] or 0)
-    fresh = keys.new_bars(keys.dedupe_bars(responses.candidate_bars(_log(spark, base_dir))), stored)
+    fresh = keys.new_bars(keys.dedupe_bars(_candidates(spark, base_dir)), stored)
     return keys.assign_ids(fresh, max_id).select("id", "ticker", "timestamp")
 
 
 def ohlcv_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows of the published ``ohlcv`` view over the stored table."""
-    name, _ = working_table(spark, base_dir)
+    name = new_table_name("stored")
+    bar_table_scan(spark, base_dir).createOrReplaceTempView(name)
     return views.publish_ohlcv_view(spark, name)
 
 
@@ -372,9 +403,8 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None) ->
     log = _log(spark, base_dir)
     if run_id is None:
         run_id = int(log.agg(F.min("run_id")).first()[0])
-    name, _ = working_table(spark, base_dir)
-    result = run_ingest(spark, tables.job_specs(spark, base_dir), tables.job_runs(spark, base_dir), log, name,
-                        new_work_dir(spark, "archive"), run_id)
+    result = run_ingest(spark, tables.job_specs(spark, base_dir), tables.job_runs(spark, base_dir), log,
+                        _new_part(spark), new_work_dir(spark, "archive"), run_id, base=_bars(spark, base_dir))
     r = result.report
     return spark.createDataFrame(
         [(run_id, r.status, r.rows_before, r.offered, r.inserted, r.rows_after)],
@@ -423,9 +453,9 @@ def replay_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars of every archive file appended to the stored table; the rows appended."""
-    name, _ = working_table(spark, base_dir)
+    name = _new_part(spark)
     report = load.load_archive_documents(spark, tables.archive_files(spark, base_dir), name,
-                                         reject_path=new_work_dir(spark, "archive-rejects"))
+                                         reject_path=new_work_dir(spark, "archive-rejects"), base=_bars(spark, base_dir))
     return load.appended_since(spark, name, report.max_id_before)
 
 
@@ -439,15 +469,14 @@ def _drain(query) -> None:
 
 
 def incremental_stream(spark: SparkSession, base_dir: str) -> dict:
-    """Stream all logged answers into a working table; returns its name, rejects and start id."""
-    shared_dir(spark)
-    name, location = working_table(spark, base_dir)
-    max_id = bar_table.table_stats(spark, name)[1]
+    """Stream all logged answers into a table of new bars; returns its name, rejects and start id."""
+    name, stored = _new_part(spark), _bars(spark, base_dir)
+    max_id = load.stored_stats(spark, name, stored)[1]
     rejects = new_work_dir(spark, "stream-rejects")
     _drain(incremental.start_incremental_load(
         spark, tables.table_path(base_dir, tables.API_RESPONSES), name, new_work_dir(spark, "stream-progress"),
-        rejects))
-    return {"table": name, "location": location, "rejects": rejects, "max_id": max_id}
+        rejects, base=stored))
+    return {"table": name, "rejects": rejects, "max_id": max_id}
 
 
 def incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:

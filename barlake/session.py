@@ -27,12 +27,18 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "barlake", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "barlake", shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the bar jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the settings the bar jobs expect.
+
+    Without ``master`` or ``shuffle_partitions`` those of ``spark-submit`` or the cluster stay.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -40,11 +40,11 @@ def with_status(log: DataFrame) -> DataFrame:
 def archive_responses(log: DataFrame, path: str) -> None:
     """Append every distinct answer of ``log`` to the archive folder ``path``.
 
-    Copies of a log row are written once. Rows are sorted by status and run
-    within each task so every task writes each folder sequentially.
+    Copies of a log row are written once. Rows are gathered by status and run,
+    so a run has few files; a very large run is split over several tasks.
     """
     out = with_status(log).dropDuplicates(["response_id"])
-    (out.sortWithinPartitions("status", "run_id")
+    (out.hint("rebalance", "status", "run_id")
      .write.mode("append").partitionBy("status", "run_id")
      .option("timestampFormat", TIMESTAMP_FORMAT)
      .json(path))

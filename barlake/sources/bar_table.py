@@ -45,24 +45,18 @@ def to_table_rows(bars: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS, bar_day(F.col("timestamp")).alias("day"))
 
 
-def by_day_for_write(rows: DataFrame, days: int | None) -> DataFrame:
-    """Arrange rows so each task writes whole days, in few, large files.
-
-    A write spanning at least as many days as the session has cores sends
-    each day to one task, so the days are written in parallel and each gets
-    one file. A write of a few days (a daily load) is rebalanced by day
-    instead, which lets adaptive execution split a heavy day over several
-    tasks of the advisory size.
+def by_day_for_write(rows: DataFrame) -> DataFrame:
+    """Arrange rows by day for a write, in few files per day.
+
+    Adaptive execution joins light days into one task and splits a heavy day
+    over several tasks of the advisory partition size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if days is not None and days >= cores:
-        return rows.repartition(cores, "day")
     return rows.hint("rebalance", "day")
 
 
-def append_rows(rows: DataFrame, name: str, days: int | None = None) -> None:
-    """Append table rows (``days``: how many distinct days they span, if known)."""
-    by_day_for_write(rows.select(*TABLE_COLUMNS), days).write.insertInto(name)
+def append_rows(rows: DataFrame, name: str) -> None:
+    """Append table rows."""
+    by_day_for_write(rows.select(*TABLE_COLUMNS)).write.insertInto(name)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -97,7 +91,6 @@ def table_stats(spark: SparkSession, name: str) -> tuple[int, int]:
 def copy_into_new_table(spark: SparkSession, bars: DataFrame, name: str, location: str) -> DataFrame:
     """Create table ``name`` at ``location`` holding ``bars`` (stored rows) and return its scan."""
     ensure_bar_table(spark, name, location)
-    rows = to_table_rows(bars)
-    append_rows(rows, name, rows.select("day").distinct().count())
+    append_rows(to_table_rows(bars), name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

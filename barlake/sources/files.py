@@ -45,6 +45,16 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
+def kept(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` as Parquet under the shared folder and return it read back.
+
+    Unlike :func:`staged`, the files stay, for results that are evaluated later.
+    """
+    path = new_work_dir(spark, label)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 @contextmanager
 def staged(spark: SparkSession, frame: DataFrame, label: str):
     """Write ``frame`` as Parquet under the shared folder and yield it read back.

@@ -18,6 +18,7 @@ by ``token_env`` and never enters a column, the archive or an error text.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import os
 import urllib.error
 import urllib.parse
@@ -50,8 +51,11 @@ def http_transport(url: str, token_env: str | None = None, timeout: float = 30.0
             with urllib.request.urlopen(full, timeout=timeout) as answer:
                 return answer.status, answer.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace"), None
-        except (urllib.error.URLError, TimeoutError, OSError) as err:
+            try:
+                return err.code, err.read().decode("utf-8", errors="replace"), None
+            except (http.client.HTTPException, OSError) as cut_off:
+                return err.code, None, type(cut_off).__name__
+        except (http.client.HTTPException, OSError) as err:  # also an answer that is cut off
             return None, None, type(err).__name__
 
     return call

@@ -12,7 +12,6 @@ restart resumes from it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,13 +22,17 @@ from barlake.sources.files import exists, stream_location
 
 def start_incremental_load(spark: SparkSession, source: str, table: str, checkpoint: str, reject_path: str,
                            available_now: bool = True, source_format: str = "parquet",
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None,
+                           max_bytes_per_trigger: str | None = None,
+                           base: DataFrame | None = None) -> StreamingQuery:
     """Start streaming the answers under ``source`` into bar table ``table``.
 
     ``source`` is a folder that receives answer files, or a single file.
 
     With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps polling for new files.
+    otherwise it keeps polling for new files. ``max_files_per_trigger`` and
+    ``max_bytes_per_trigger`` (such as ``"10g"``; one of the two) bound a
+    micro-batch. ``base`` holds older stored bars (see ``load_bars``).
     """
     folder, name_filter = stream_location(spark, source)
     reader = spark.readStream.schema(RESPONSE_SCHEMA).format(source_format)
@@ -37,16 +40,12 @@ def start_incremental_load(spark: SparkSession, source: str, table: str, checkpo
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     log = reader.load(folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        # The load reads the micro-batch several times (counts, rejects, bars); keep it
-        # rather than re-reading the source files. Its size is bounded by the trigger.
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            load_bars(batch.sparkSession, kept, table, reject_path=reject_path, batch_id=batch_id)
-        finally:
-            kept.unpersist()
+        load_bars(batch.sparkSession, batch, table, reject_path=reject_path, batch_id=batch_id, base=base)
 
     writer = log.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

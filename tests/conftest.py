@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    return build_session("local[4]", extra_conf={"spark.checkpoint.dir": scratch, "spark.driver.memory": "6g"})
+    return build_session("local[4]", shuffle_partitions=8, extra_conf={"spark.checkpoint.dir": scratch, "spark.driver.memory": "6g"})
 
 
 @pytest.fixture(scope="session")

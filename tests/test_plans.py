@@ -67,6 +67,22 @@ def test_key_lookup_cuts_stored_rows_to_batch_days_before_any_shuffle(spark, med
     assert "BroadcastHashJoin [_day" in plan and "LeftSemi" in plan
 
 
+def parses(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("posexplode")
+
+
+def test_bodies_are_parsed_once(spark, small):
+    for job in (q.new_bars, q.replay_all_runs, q.run_audits, q.conflicting_revisions, q.affected_ticker_days):
+        assert parses(job(spark, small)) == 0, job.__name__  # reads rows parsed and stored before
+    assert plan_text(q.reject_summary(spark, small)).count("FileScan") <= 2
+
+
+def test_numbering_does_not_grow_with_partitions(spark, small):
+    bars = tables.stored_bars(spark, small).drop("id")
+    few = plan_text(keys.number_consecutively(bars, 1))
+    assert "map(" not in few and "BroadcastHashJoin" in few
+
+
 def test_no_query_runs_python_on_executors(spark, small):
     jobs = [q.daily_ohlcv, q.join_daily_parts, q.bars_at_interval, q.session_ohlcv, q.daily_vwap,
             q.top_volume_tickers, q.daily_returns, q.bar_day_gaps, q.approx_volume_quantiles,
