@@ -74,7 +74,7 @@ class Items:
         self.shingle_words = shingle_words
         self.ids, self.codes, fingerprints = [], [], {}
         for item_id, text in rows:
-            for _, data, offsets in text_slices(pa.array([text])):
+            for _, data, offsets in text_slices(pc.utf8_lower(pa.array([text]))):
                 codes = words(data, offsets, lower=False, separators=PUNCTUATION)[0]
                 if not len(codes):
                     continue

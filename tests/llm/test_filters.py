@@ -52,6 +52,13 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert benchmark_passages(spark, documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_match_in_any_case(spark):
+    item = "Which River runs through Åbo, Turku and the Old Market before it reaches the Baltic Sea in FINLAND today?"  # made up
+    documents = spark.createDataFrame([(1, f"so: {item} yes"), (2, item.lower()), (3, item.upper())], "doc_id long, text string")
+    found = benchmark_passages(spark, documents, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 6)) for r in found) == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 1.0)]
+
+
 @pytest.fixture
 def hidden(spark):
     texts = ["Call +1 (017) 555-7713 or card 4532015112830366, 4532 0151 1283 0366.", "again 4532015112830366 at 10.0.0.7 on 2021-03-05",
