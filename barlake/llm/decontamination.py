@@ -1,14 +1,12 @@
 """Finding benchmark items inside documents, whole or slightly edited.
 
-1. Every item gives windows of about its own size and of half of it. Their
-   SimHash fingerprints (64 bits, one vote per word) change little when a few words do.
-2. Document windows of the same sizes are fingerprinted at winnowed starts, which
-   equal text picks alike. A fingerprint within ``RADIUS`` bits of an item's
-   agrees with it in at least one of ``RADIUS + 1`` equal blocks of bits, so
-   looking up each block finds all of them.
-3. Each candidate is settled exactly: the share of the item's word shingles,
-   weighted by how rare they are among the items, that the aligned stretch of
-   the document holds.
+1. Every item gives its word shingles, weighted by how rare they are among the
+   items. A text that holds enough of an item by weight must hold at least one of
+   its rarest shingles: without them, the rest cannot reach the share asked for.
+2. All shingles of all documents are looked up among those rare ones, so no
+   item that passes the last step is ever missed.
+3. Each candidate is settled exactly: the weighted share of the item's shingles
+   that the aligned stretch of the document holds.
 
 Items travel to the executors in groups of bounded size, one pass over the
 documents for each group; documents are never shuffled.
@@ -27,140 +25,99 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.sequences import PUNCTUATION, leftmost_smallest, run_names, text_slices, words
-
-#: Largest distance between fingerprints that the lookup guarantees to find; 64 must be divisible by one more.
-RADIUS = 3
+from barlake.llm.sequences import PUNCTUATION, run_names, text_slices, words
 
 #: Items looked for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
-#: In every run of so many words at least one starts a window.
-STARTS = 8
-
-#: Bytes of text fingerprinted at a time; their running votes then stay in the processor's cache.
-SLICE = 1 << 17
-
-_BLOCK_BITS = 64 // (RADIUS + 1)
-
-
-def _sizes() -> list[int]:
-    """Window sizes in words, each about half as large again as the one before."""
-    sizes = [5]
-    while sizes[-1] < 1 << 14:
-        sizes.append(sizes[-1] * 3 // 2)
-    return sizes
-
-
-def _fingerprints(codes: np.ndarray, size: int, starts: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
-    """SimHash of the windows of ``size`` words at ``starts``: per bit, what most words have."""
-    sums = _votes(codes) if sums is None else sums
-    bits = (sums[:, starts + size] - sums[:, starts]) > 0  # right even where the 16-bit running sums wrap
-    return np.ascontiguousarray(np.packbits(bits, axis=0, bitorder="little").T).view("<u8")[:, 0]
-
-
-def _votes(codes: np.ndarray) -> np.ndarray:
-    """Running sums over the words, one row per bit: plus one where it is set, minus one where not."""
-    bits = np.unpackbits(np.ascontiguousarray(codes.view(np.uint8).reshape(-1, 8).T), axis=0, bitorder="little")
-    sums = np.zeros((64, len(codes) + 1), dtype=np.int16)
-    np.cumsum(bits.view(np.int8) * np.int8(2) - np.int8(1), axis=1, dtype=np.int16, out=sums[:, 1:])
-    return sums
-
 
 class Items:
-    """Window fingerprints and weighted shingles of a group of benchmark items."""
+    """Weighted shingles of a group of benchmark items, and where to find the rarest ones."""
 
-    def __init__(self, rows: list[tuple[int, str]], shingle_words: int):
-        self.shingle_words = shingle_words
-        self.ids, self.codes, fingerprints = [], [], {}
+    def __init__(self, rows: list[tuple[int, str]], shingle_words: int, percent: int):
+        self.ids, self.lengths, self.sizes, self.shingles = [], [], [], []
         for item_id, text in rows:
             for _, data, offsets in text_slices(pc.utf8_lower(pa.array([text]))):
                 codes = words(data, offsets, lower=False, separators=PUNCTUATION)[0]
-                if not len(codes):
-                    continue
-                for size in {self._largest(len(codes) - STARTS + 1), self._largest(max(len(codes) // 2, min(len(codes) - STARTS + 1, 10)))}:
-                    starts = np.arange(len(codes) - size + 1)
-                    for start, name in zip(starts.tolist(), _fingerprints(codes, size, starts).tolist()):
-                        fingerprints.setdefault(size, []).append((name, len(self.ids), start))
-                self.ids.append(item_id)
-                self.codes.append(codes)
-        shingles = [self._shingles(codes) for codes in self.codes]
-        held = Counter(name for names in shingles for name in names.tolist())
-        self.shingles = shingles
-        self.weights = [np.array([math.log1p(len(shingles) / held[n]) for n in names.tolist()]) for names in shingles]
-        self.windows = {size: _Lookup(found) for size, found in fingerprints.items()}
-
-    @staticmethod
-    def _largest(limit: int) -> int:
-        return max([size for size in _sizes() if size <= limit], default=max(1, min(limit, 5)))
-
-    def _shingles(self, codes: np.ndarray) -> np.ndarray:
-        return np.unique(run_names(codes, min(self.shingle_words, len(codes))))
-
-    def similarity(self, item: int, stretch: np.ndarray) -> float:
-        """Weighted share of the item's shingles that a stretch of words holds."""
-        size = min(self.shingle_words, len(self.codes[item]))
-        there = np.isin(self.shingles[item], run_names(stretch, size)) if len(stretch) >= size else np.zeros(1, bool)
-        return float((self.weights[item] * there).sum() / self.weights[item].sum())
+                if len(codes):
+                    self.ids.append(item_id)
+                    self.lengths.append(len(codes))
+                    self.sizes.append(min(shingle_words, len(codes)))
+                    self.shingles.append(run_names(codes, self.sizes[-1]))
+        distinct = [np.unique(names) for names in self.shingles]
+        held = Counter(name for names in distinct for name in names.tolist())
+        self.weights, rare = [], {}
+        for item, names in enumerate(distinct):
+            weights = np.array([math.log1p(len(distinct) / held[n]) for n in names.tolist()])
+            self.weights.append((names, weights / weights.sum()))
+            rare.setdefault(self.sizes[item], []).extend((name, item) for name in _rarest(*self.weights[item], percent).tolist())
+        self.rare = {size: _Lookup(found) for size, found in rare.items()}
+
+    def best_match(self, item: int, names: np.ndarray) -> tuple[float, int]:
+        """Largest weighted share of the item's shingles in an aligned stretch of a text, and where the item begins there.
+
+        ``names`` are all shingles of the text. Of equal shares, the one on which most shingles agree counts.
+        """
+        known, weights = self.weights[item]
+        at = np.flatnonzero(np.isin(names, known))
+        which = np.searchsorted(known, names[at])
+        order = np.argsort(self.shingles[item], kind="stable")
+        places = self.shingles[item][order]
+        low, high = np.searchsorted(places, names[at], side="left"), np.searchsorted(places, names[at], side="right")
+        begins = np.repeat(at, high - low) - order[_ranges(low, high)]
+        begins, votes = np.unique(begins, return_counts=True)
+        slack = self.lengths[item] // 10 + 1
+        first = np.searchsorted(at, begins - slack)
+        last = np.searchsorted(at, begins + self.lengths[item] + slack - self.sizes[item], side="right")
+        shares = [weights[np.unique(which[a:b])].sum() for a, b in zip(first.tolist(), last.tolist())]
+        share, _, place = max(zip(np.round(shares, 12).tolist(), votes.tolist(), (-begins).tolist()))
+        return share, max(0, -place)
+
+
+def _rarest(names: np.ndarray, weights: np.ndarray, percent: int) -> np.ndarray:
+    """The fewest shingles of which a text must hold one to reach ``percent``; ``weights`` add up to 1."""
+    order = np.argsort(-weights, kind="stable")
+    return names[order[: np.searchsorted(np.cumsum(weights[order]), 1 - percent / 100 + 1e-9, side="right") + 1]]
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to before its ``high``, end to end."""
+    counts = high - low
+    return np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
 
 
 class _Lookup:
-    """Fingerprints of one window size, found by any of their blocks of bits."""
-
-    def __init__(self, found: list[tuple[int, int, int]]):
-        self.names = np.array([f[0] for f in found], dtype=np.uint64)
-        self.item, self.start = np.array([f[1] for f in found]), np.array([f[2] for f in found])
-        self.blocks = []
-        for k in range(RADIUS + 1):
-            values = self._block(self.names, k)
-            order = np.argsort(values, kind="stable")
-            self.blocks.append((order, np.searchsorted(values[order], np.arange((1 << _BLOCK_BITS) + 1))))
-
-    @staticmethod
-    def _block(names: np.ndarray, k: int) -> np.ndarray:
-        return ((names >> np.uint64(k * _BLOCK_BITS)) & np.uint64((1 << _BLOCK_BITS) - 1)).astype(np.int64)
-
-    def near(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in ``names``, own fingerprint) at most ``RADIUS`` bits apart."""
-        pairs = []
-        for k, (order, bounds) in enumerate(self.blocks):
-            values = self._block(names, k)
-            counts = bounds[values + 1] - bounds[values]
-            left = np.repeat(np.flatnonzero(counts), counts[counts > 0])
-            counts, values = counts[counts > 0], values[counts > 0]
-            ahead = np.arange(len(left)) - np.repeat(np.cumsum(counts) - counts, counts)
-            right = order[np.repeat(bounds[values], counts) + ahead]
-            close = np.bitwise_count(names[left] ^ self.names[right]) <= RADIUS
-            pairs.append(np.stack([left[close], right[close]]))
-        left, right = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        return left, right
+    """Items by the name of a shingle; a table of bits answers for nearly all names that no item has."""
+
+    def __init__(self, found: list[tuple[int, int]]):
+        names, self.item = np.array([f[0] for f in found], dtype=np.uint64), np.array([f[1] for f in found])
+        order = np.argsort(names, kind="stable")
+        self.names, self.item = names[order], self.item[order]
+        self.shift = np.uint64(64 - max(16, (32 * len(names)).bit_length()))
+        self.known = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
+        self.known[names >> self.shift] = True
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (position in ``names``, item)."""
+        at = np.flatnonzero(self.known[names >> self.shift])
+        low, high = np.searchsorted(self.names, names[at], side="left"), np.searchsorted(self.names, names[at], side="right")
+        return np.repeat(at, high - low), self.item[_ranges(low, high)]
 
 
 def find_items(items: Items, texts: pa.Array, percent: int) -> list[tuple[int, int, float, int]]:
     """Items that whole texts hold: ``(row, item id, weighted share, first word)``, one entry per row and item."""
     hits = []
-    for row, data, offsets in text_slices(pc.utf8_lower(texts), SLICE):
+    for row, data, offsets in text_slices(pc.utf8_lower(texts)):
         codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
-        if not len(codes):
-            continue
-        starts = np.unique(leftmost_smallest(codes, STARTS)) if len(codes) >= STARTS else np.arange(len(codes))
-        starts = np.union1d(starts, bounds[:-1][np.diff(bounds) > 0])  # a text that is an item begins with it
-        text = np.searchsorted(bounds, starts, side="right") - 1
-        sums, candidates = _votes(codes), set()
-        for size, lookup in items.windows.items():
-            fits = starts + size <= bounds[text + 1]
-            left, right = lookup.near(_fingerprints(codes, size, starts[fits], sums))
-            begins = starts[fits][left] - lookup.start[right]
-            candidates.update(zip(text[fits][left].tolist(), lookup.item[right].tolist(), begins.tolist()))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for text, item, begin in candidates:
-            length, first = len(items.codes[item]), int(bounds[text])
-            slack = length // 10 + 1
-            low, high = max(begin - slack, first), min(begin + length + slack, int(bounds[text + 1]))
-            found = (items.similarity(item, codes[low:high]), first - begin)
-            best[text, item] = max(found, best.get((text, item), found))
-        hits += [(row + text, items.ids[item], share, max(0, -place))
-                 for (text, item), (share, place) in sorted(best.items()) if 100 * share >= percent - 1e-9]
+        for size, lookup in items.rare.items():
+            names = run_names(codes, size)
+            at, item = lookup.find(names)
+            text = np.searchsorted(bounds, at, side="right") - 1
+            inside = at + size <= bounds[text + 1]
+            for one, which in sorted(set(zip(text[inside].tolist(), item[inside].tolist()))):
+                share, place = items.best_match(which, names[bounds[one]: bounds[one + 1] - size + 1])
+                if 100 * share >= percent - 1e-9:
+                    hits.append((row + one, items.ids[which], share, place))
     return hits
 
 
@@ -185,14 +142,14 @@ def _clean(items: Items, percent: int):
     return keep
 
 
-def _item_groups(benchmark: DataFrame, shingle_words: int) -> Iterator[Items]:
+def _item_groups(benchmark: DataFrame, shingle_words: int, percent: int) -> Iterator[Items]:
     """The benchmark's items in groups of bounded size, collected one at a time."""
     known = benchmark.where("text is not null").select(
         F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     groups = -(-known.count() // (ITEMS_PER_PASS // 2)) or 1
     for group in range(groups):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).distinct().collect()
-        yield Items([tuple(row) for row in rows], shingle_words)
+        yield Items([tuple(row) for row in rows], shingle_words, percent)
 
 
 def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
@@ -209,13 +166,13 @@ def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: Dat
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, similarity double, first_word long"
-    passes = [texts.mapInArrow(_search(items, percent), schema) for items in _item_groups(benchmark, shingle_words)]
+    passes = [texts.mapInArrow(_search(items, percent), schema) for items in _item_groups(benchmark, shingle_words, percent)]
     return reduce(DataFrame.unionByName, passes)
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
                       percent: int = 80) -> DataFrame:
     """The rows of ``documents`` in which ``benchmark_passages`` finds nothing, with all their columns."""
-    for items in _item_groups(benchmark, shingle_words):
+    for items in _item_groups(benchmark, shingle_words, percent):
         documents = documents.mapInArrow(_clean(items, percent), documents.schema)
     return documents

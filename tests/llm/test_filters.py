@@ -59,6 +59,21 @@ def test_benchmark_items_match_in_any_case(spark):
     assert sorted((r.doc_id, r.item_id, round(r.similarity, 6)) for r in found) == [(1, 7, 1.0), (2, 7, 1.0), (3, 7, 1.0)]
 
 
+def test_every_edited_item_that_keeps_enough_shingles_is_found(spark):
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghij", k=6)) for _ in range(5000)]
+    items = [chance.sample(words, size) for size in (3, 6, 8, *[30] * 60, *[59] * 60)]
+    rows = []
+    for number, item in enumerate(items):
+        edited = list(item)
+        for k in range(len(item) // 29):  # one changed word costs 5 shingles: 5 of 26, or 10 of 55
+            edited[(2 * k + 1) * len(item) // (2 * (len(item) // 29))] = "changed"
+        rows.append((number, " ".join([*chance.sample(words, 50), *edited, *chance.sample(words, 50)])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(n, n, 50) for n in range(len(items))}
+
+
 @pytest.fixture
 def hidden(spark):
     texts = ["Call +1 (017) 555-7713 or card 4532015112830366, 4532 0151 1283 0366.", "again 4532015112830366 at 10.0.0.7 on 2021-03-05",
