@@ -1,16 +1,21 @@
-"""Near-duplicate vectors by cosine, found in passes over sorted random projections.
+"""Near-duplicate vectors by cosine, found in passes over buckets of random projections.
 
-Each pass gives every vector a code of 63 bits, the signs of its products with
-random directions, and sorts all vectors by code: similar vectors tend to
-share leading bits and so lie close together. The sorted order is cut into
-blocks, and every vector is compared exactly, in double precision, with its own
-block and the two beside it. More passes follow with new directions; their
-number is chosen so that a pair right at the threshold is missed with a
-probability of about one in a hundred, however many vectors there are.
+Each pass names a vector's bucket by a few bits, the signs of its products with
+random directions; similar vectors tend to share all of them. All vectors of a
+bucket are compared exactly, in double precision, however many there are. More
+passes follow with new directions; their number follows from the bits per
+bucket, so that a pair right at the threshold is missed with a probability of
+about one in a hundred, however the vectors are spread. How many bits are
+cheapest is read off a sample.
+
+Vectors sorted by bucket are cut into blocks of bounded size, and each task
+compares two blocks that share a bucket, or one with itself. Two blocks that lay
+in one bucket of an earlier pass are not compared again, so a dense group is
+gone through about once.
 
 Equal vectors are compared once. A pair is counted in the first pass that
-compares it, and a block reports each vector's links and one member of its local
-component, so the output stays linear in the number of vectors.
+compares it, and a task reports each vector's links and one member of its local
+component, never the pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +32,13 @@ from barlake.llm.scratch import Scratch, connected_components, ranked
 from barlake.llm.sequences import joined, mix
 
 #: Vectors per block of the sorted order, and the accepted chance to miss a pair at the threshold.
-BLOCK, MISSED = 1024, 0.01
+BLOCK, MISSED = 4096, 0.01
+
+#: Comparisons that take about as long as bringing one vector to its block.
+MOVE = 4096
 
-_CODE_BITS = 63
+#: Vectors from which the spread is estimated, rows compared at a time, and most bits that name a bucket.
+_SAMPLE, _ROWS, _MOST_BITS = 500, 256, 40
 
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,64 +61,114 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["vec_id", "class", "vector"])
 
 
-def _codes(passes: int):
+def _buckets(passes: int, bits: int):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("class").to_numpy(zero_copy_only=False)
             vectors = [np.frombuffer(v, np.float64) for v in batch.column("vector").to_pylist()]
             sizes = np.array([len(v) for v in vectors])
+            buckets = np.zeros((len(vectors), passes), np.int64)
             for size in np.unique(sizes):
                 mine = np.flatnonzero(sizes == size)
                 stacked = np.stack([vectors[i] for i in mine])
                 for turn in range(passes):
-                    directions = np.random.default_rng((turn, int(size))).standard_normal((size, _CODE_BITS))
-                    bits = (stacked @ directions > 0).astype(np.int64)
-                    codes = (bits << np.arange(_CODE_BITS - 1, -1, -1)).sum(axis=1)
-                    count = len(mine)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(count, turn, np.int32)), pa.array(np.full(count, size, np.int32)), pa.array(codes),
-                         pa.array(keys[mine])], names=["turn", "size", "code", "class"])
+                    directions = np.random.default_rng((turn, int(size))).standard_normal((size, bits))
+                    buckets[mine, turn] = ((stacked @ directions > 0) << np.arange(bits)).sum(axis=1)
+            lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * passes, pa.array(buckets.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("class", "copies", "vector")), lists],
+                                             names=["class", "copies", "vector", "buckets"])
     return project
 
 
+def _merged(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``root``, a member of each vector's component, after linking ``first`` with ``second``."""
+    first, second = root[first], root[second]
+    label = np.arange(len(root))
+    while len(apart := np.flatnonzero(label[first] != label[second])):
+        low = np.minimum(label[first[apart]], label[second[apart]])
+        np.minimum.at(label, label[first[apart]], low)
+        np.minimum.at(label, label[second[apart]], low)
+        while (label[label] != label).any():
+            label = label[label]
+    return label[root]
+
+
 def _compare(threshold: float):
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        turn = key[0].as_py()
-        rows = rows.sort_by([("own", "descending"), ("class", "ascending")])
+        turn, left, right = (k.as_py() for k in key)
+        rows = rows.sort_by([("block", "ascending"), ("class", "ascending")])
         classes, copies = rows["class"].to_numpy(), rows["copies"].to_numpy()
-        own = int(np.count_nonzero(rows["own"].to_numpy()))
-        blocks = np.array(rows["blocks"].to_pylist(), dtype=np.int64)
+        buckets = np.array(rows["buckets"].to_pylist(), dtype=np.int64)
         vectors = [np.frombuffer(v, np.float64) for v in rows["vector"].to_pylist()]
-        sizes = np.array([len(v) for v in vectors])
-        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for size in np.unique(sizes[:own]):
-            mine = np.flatnonzero(sizes == size)
-            unit = np.stack([vectors[i] for i in mine])
+        sizes, own = np.array([len(v) for v in vectors]), rows["block"].to_numpy() == left
+        links, root = np.zeros(len(rows)), np.arange(len(rows))
+        groups, member = np.unique(np.stack([buckets[:, turn], sizes]), axis=1, return_inverse=True)
+        order = np.argsort(member, kind="stable")
+        for mine in np.split(order, np.cumsum(np.bincount(member.ravel()))[:-1]):
+            ones, others = mine[own[mine]], mine if left == right else mine[~own[mine]]
+            if not len(ones) or not len(others):
+                continue
+            unit = np.stack([vectors[i] for i in others])
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            first, second = np.nonzero(unit[: np.searchsorted(mine, own)] @ unit.T >= threshold)
-            first, second = mine[first[first < second]], mine[second[first < second]]
-            new = np.ones(len(first), dtype=bool)
-            for earlier in range(turn):  # pairs that an earlier pass has compared were counted there
-                new &= np.abs(blocks[first, earlier] - blocks[second, earlier]) > 1
-            first, second = first[new], second[new]
-            np.add.at(links, first, copies[second])
-            np.add.at(links, second, copies[first])
-            while len(first):
-                low = np.minimum(root[first], root[second])
-                if (root[first] == low).all() and (root[second] == low).all():
-                    break
-                np.minimum.at(root, first, low)
-                np.minimum.at(root, second, low)
+            for start in range(0, len(ones), _ROWS):
+                part = ones[start: start + _ROWS]
+                some = np.stack([vectors[i] for i in part])
+                some /= np.linalg.norm(some, axis=1, keepdims=True)
+                first, second = np.nonzero(some @ unit.T >= threshold)
+                first, second = part[first], others[second]
+                new = first < second
+                for earlier in range(turn):  # pairs that an earlier pass has compared were counted there
+                    first, second = first[new], second[new]
+                    new = buckets[first, earlier] != buckets[second, earlier]
+                first, second = first[new], second[new]
+                links += np.bincount(first, copies[second], len(rows)) + np.bincount(second, copies[first], len(rows))
+                root = _merged(root, first, second)
         found = np.flatnonzero(links)
-        return pa.table({"class": classes[found], "links": links[found], "other": classes[root[found]]})
+        return pa.table({"class": classes[found], "links": links[found].astype(np.int64), "other": classes[root[found]]})
     return compare
 
 
-def passes_needed(vectors: int, threshold: float) -> int:
+def _agreement(cosines: np.ndarray | float) -> np.ndarray:
+    """Chance that a random direction gives two vectors the same sign."""
+    return 1 - np.arccos(np.clip(cosines, -1, 1)) / math.pi
+
+
+def _passes(threshold: float, bits: int) -> int:
+    together = float(_agreement(threshold)) ** bits
+    return 1 if together >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log1p(-together))
+
+
+def bits_needed(vectors: int, threshold: float, cosines: np.ndarray | float = 0.0) -> int:
+    """Bits per bucket with the least work; ``cosines`` are those of random pairs of the vectors."""
+    apart = np.where(np.asarray(cosines) < threshold, _agreement(cosines), 0)  # similar pairs are compared once in any case
+    return min(range(_MOST_BITS + 1), key=lambda bits: _passes(threshold, bits) * (vectors * np.mean(apart ** bits) + MOVE))
+
+
+def passes_needed(vectors: int, threshold: float, cosines: np.ndarray | float = 0.0) -> int:
     """Passes after which a pair at the threshold is missed with a chance of about ``MISSED``."""
-    agree = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
-    together = agree ** max(0.0, math.log2(max(vectors, 1) / BLOCK))
-    return 1 if together >= 1 - MISSED else math.ceil(math.log(MISSED) / math.log(1 - together))
+    return _passes(threshold, bits_needed(vectors, threshold, cosines))
+
+
+def _sampled_cosines(classes: DataFrame) -> np.ndarray:
+    """Cosines of all pairs of a few vectors; classes are named by hashes, so the smallest names are a random choice."""
+    vectors = [np.frombuffer(row.vector, np.float64) for row in classes.select("class", "vector").orderBy("class").limit(_SAMPLE).collect()]
+    if len(vectors) < 2:
+        return np.zeros(1)
+    unit = np.zeros((len(vectors), max(map(len, vectors))))
+    for row, vector in zip(unit, vectors):
+        row[: len(vector)] = vector / np.linalg.norm(vector)
+    return (unit @ unit.T)[np.triu_indices(len(unit), 1)]
+
+
+def _block_pairs(order: DataFrame, passes: int) -> DataFrame:
+    """Blocks to compare, ``turn``, ``left``, ``right``: those that share a bucket, unless an earlier pass had both in one."""
+    earlier = [F.when((F.col("turn") > turn) & (F.min(F.col("buckets")[turn]) == F.max(F.col("buckets")[turn])),
+                      F.min(F.col("buckets")[turn]) * passes + turn) for turn in range(passes)]
+    blocks = order.groupBy("turn", "block").agg(
+        F.min("bucket").alias("low"), F.max("bucket").alias("high"), F.array_compact(F.array(*earlier)).alias("known"))
+    right = blocks.select("turn", F.col("block").alias("right"), F.col("low").alias("high"), F.col("known").alias("other"))
+    pairs = blocks.withColumnRenamed("block", "left").join(right, ["turn", "high"]).where("left < right and not arrays_overlap(known, other)")
+    alone = blocks.where(F.size("known") == 0).select("turn", F.col("block").alias("left"), F.col("block").alias("right"))
+    return alone.unionByName(pairs.select("turn", "left", "right"))
 
 
 def similar_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -127,20 +186,17 @@ def similar_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float
     rows = scratch.store("rows", source.mapInArrow(_classes, "vec_id long, class long, vector binary"))
     classes = scratch.store("classes", rows.where("class is not null").groupBy("class").agg(
         F.count(F.lit(1)).alias("copies"), F.min("vector").alias("vector")))
-    count = classes.count()
-    passes = passes_needed(count, threshold)
-    codes = classes.select("class", "vector").mapInArrow(_codes(passes), "turn int, size int, code long, class long")
-    order = ranked(scratch, "order", codes, ["turn", "size", "code", "class"])
-    block = ((F.col("rank") % F.lit(max(count, 1))) / F.lit(BLOCK)).cast("int")
-    places = order.select("class", F.struct("turn", block.alias("block")).alias("place")).groupBy("class").agg(
-        F.sort_array(F.collect_list("place")).getField("block").alias("blocks"))
-    placed = scratch.store("placed", classes.join(places, "class"))
-    entries = placed.select("*", F.posexplode("blocks").alias("turn", "block")).select(
-        "class", "copies", "vector", "blocks", "turn",
-        F.explode(F.array(F.struct("block", F.lit(True).alias("own")),
-                          F.struct((F.col("block") + 1).alias("block"), F.lit(False).alias("own")))).alias("at"))
-    entries = entries.select("class", "copies", "vector", "blocks", "turn", "at.block", "at.own")
-    found = scratch.store("found", entries.groupBy("turn", "block").applyInArrow(
+    count, cosines = classes.count(), _sampled_cosines(classes)
+    passes, bits = passes_needed(count, threshold, cosines), bits_needed(count, threshold, cosines)
+    placed = scratch.store("placed", classes.mapInArrow(
+        _buckets(passes, bits), "class long, copies long, vector binary, buckets array<long>"))
+    turns = placed.select("class", "buckets", F.posexplode("buckets").alias("turn", "bucket"))
+    order = ranked(scratch, "order", turns, ["turn", "bucket", "buckets", "class"])
+    order = order.withColumn("block", F.expr(f"(rank % {max(count, 1)}) div {BLOCK}"))
+    pairs = scratch.store("pairs", _block_pairs(order, passes))
+    sides = pairs.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    entries = order.select("class", "turn", "block").join(sides, ["turn", "block"]).join(placed, "class")
+    found = scratch.store("found", entries.groupBy("turn", "left", "right").applyInArrow(
         _compare(threshold), "class long, links long, other long"))
     component = connected_components(scratch, "components", found.select(F.col("class").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("class").agg(F.sum("links").alias("links"))

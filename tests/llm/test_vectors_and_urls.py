@@ -6,7 +6,9 @@ import math
 import re
 
 import numpy as np
+import pytest
 
+from barlake.llm import vector_dedup
 from barlake.llm.url_filter import judge_urls
 from barlake.llm.vector_dedup import passes_needed, similar_vectors
 
@@ -31,6 +33,21 @@ def test_vector_links_reach_brute_force(spark):
     assert similar_vectors(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize(("move", "dense"), [(vector_dedup.MOVE, 9000), (50, 5000)])  # where moving vectors is cheap, several passes pay off even here
+def test_all_links_of_a_dense_group_are_counted(spark, monkeypatch, move, dense):
+    monkeypatch.setattr(vector_dedup, "MOVE", move)
+    chance = np.random.default_rng(2)
+    vectors = chance.standard_normal((dense + 3000, 12))
+    vectors[:dense] = vectors[0] + 0.1 * chance.standard_normal((dense, 12))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = sorted(similar_vectors(spark, rows, 0.95).collect())
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = np.concatenate([(unit[i: i + 1000] @ unit.T >= 0.95).sum(axis=1) - 1 for i in range(0, len(unit), 1000)])
+    got = np.array([row.n_links for row in found])
+    assert (got <= true).all() and got.sum() >= 0.99 * true.sum()
+    assert {row.component_id for row in found[:dense]} == {0}
+
+
 def test_url_verdicts_follow_the_longest_listed_url(spark):
     listed = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("Example.org", "/en/1", "block"), ("com", "/de/", "block"),
               ("a.com", "", "block"), ("b.com", "/x", "allow"), ("b.com", "/x", "block"), (None, "/", "block")]
