@@ -115,6 +115,22 @@ def _date(value: Column, form: str, key: str) -> Column:
     return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), moved).otherwise(value)
 
 
+def _month_first_date(value: Column, key: str) -> Column:
+    """A date whose day, after the month, is above 12; its pseudonym is one too, so it never meets that of a day-first date."""
+    first = F.lit(_FIRST_DAY).cast("date")
+    day = F.datediff(F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date"), first)
+
+    def moved(number: Column) -> Column:
+        return permuted(number, F.lit(_DAYS[0]), F.lit(_DAYS[1]), key, "date")
+
+    def settled(number: Column, _: Column) -> Column:
+        return F.when(F.dayofmonth(F.date_add(first, number.cast("int"))) > 12, number).otherwise(moved(number))
+
+    other = F.aggregate(F.sequence(F.lit(1), F.lit(40)), moved(day), settled)
+    text = F.date_format(F.date_add(first, other.cast("int")), "MM/dd/yyyy")
+    return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), text).otherwise(value)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail validation stay as they are."""
     digits = F.regexp_replace(value, r"[^0-9]", "")
@@ -122,6 +138,7 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.left(F.sha2(F.concat(F.lit(f"{key}|token|"), F.lower(value)), 256), F.length(value))
     return (F.when(value.contains("@"), F.concat(F.lit("user."), F.left(name, F.lit(12)), F.lit("@"), F.split_part(value, F.lit("@"), F.lit(2))))
             .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
+            .when(value.rlike(r"^\d{2}/(1[3-9]|[23]\d)/\d{4}$"), _month_first_date(value, key))
             .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, "dd/MM/yyyy", key))
             .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
@@ -143,7 +160,8 @@ def pseudonymise_documents(spark: SparkSession, documents: DataFrame, key: str)
     """``documents`` with personal values in ``text`` replaced; all other columns and rows stay as they are.
 
     Covers email addresses, phone and card numbers, network addresses, dates
-    and quoted hexadecimal tokens. A null or empty text stays as it is, equal
+    and quoted hexadecimal tokens. A date with slashes is read day first, or
+    month first where only that is possible. A null or empty text stays as it is, equal
     values get equal pseudonyms in all rows, and text around them does not change.
     """
     return documents.withColumn("text", pseudonymised(F.col("text").cast("string"), key))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -95,6 +96,17 @@ def test_pseudonyms_keep_format_validity_and_links(hidden):
     assert re.fullmatch(r"user\.[0-9a-f]{12}@mail\.example\.com", out[3])
 
 
+def test_dates_with_slashes_are_hidden_in_either_order(spark):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(366)]  # made-up dates
+    texts = [f"{day:%d/%m/%Y}" for day in days] + [f"{day:%m/%d/%Y}" for day in days if day.day > 12] + ["13/32/2020", "02/30/2021"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [row.text for row in pseudonymise_documents(spark, rows, "key").orderBy("doc_id").collect()]
+    assert out[-2:] == texts[-2:] and len(set(out)) == len(texts)
+    assert sum(a == b for a, b in zip(texts[:-2], out)) <= 1
+    assert all(datetime.strptime(text, "%d/%m/%Y") for text in out[:366])
+    assert all(datetime.strptime(text, "%m/%d/%Y").day > 12 for text in out[366:-2])
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
 
