@@ -1,10 +1,9 @@
-"""Removing passages that several documents share, by seed and extend over words.
+"""Removing passages of words that occur more than once.
 
-Seeds are winnowed anchors: in every window of words the smallest hashed run of
-a third of its length. Texts that hold the same seed are joined on it. Their
-matches are extended from the seed to both sides, all members of a seed at
-once: members whose words agree up to a distance stay together, the others
-part. What stays together over at least ``length`` words is a repeat.
+``barlake.llm.repeats`` finds every window of ``length`` words that occurs
+elsewhere: neighbouring windows around a shared run of words form blocks, blocks
+are grouped by content, and those that differ are cut finer down to single
+windows. Here the words that such windows cover are cut from each text.
 """
 
 from __future__ import annotations

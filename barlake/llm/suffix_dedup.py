@@ -1,10 +1,9 @@
-"""Removing byte strings that occur more than once, found by bucket refinement of text suffixes.
+"""Removing byte strings that occur more than once.
 
-As in suffix sorting by bucket pointers, text positions start in buckets named
-by a short run of bytes. A bucket is refined by sorting its members on the
-names found at later offsets, and each refined name is reused to name longer
-runs (twice the length per step) until a name stands for ``length`` bytes.
-Only buckets with several members and different contents are refined again.
+``barlake.llm.repeats`` finds every window of ``length`` bytes that occurs
+elsewhere: neighbouring windows around a shared run of bytes form blocks, blocks
+are grouped by content, and those that differ are cut finer down to single
+windows. Here the bytes that such windows cover are cut from each text.
 """
 
 from __future__ import annotations
