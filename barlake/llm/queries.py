@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.decontamination import benchmark_passages
 from barlake.llm.jaccard_join import similar_documents
+from barlake.llm.line_quality import line_quality
 from barlake.llm.packing import pack_documents
 from barlake.llm.pseudonyms import pseudonymise_documents
 from barlake.llm.substring_dedup import remove_repeated_passages
@@ -16,6 +17,7 @@ from barlake.llm.suffix_dedup import remove_repeated_bytes
 from barlake.llm.token_files import write_token_files
 from barlake.llm.toxicity import toxicity_scores
 from barlake.llm.url_filter import judge_urls
+from barlake.llm.vector_codes import compress_vectors
 from barlake.llm.vector_dedup import similar_vectors
 from barlake.sources.tables import read_table
 
@@ -94,3 +96,16 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_with_pseudonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms of the same format."""
     return pseudonymise_documents(spark, read_table(spark, base_dir, "documents"), PSEUDONYM_KEY)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    return line_quality(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with each vector's and each label's squared error."""
+    coded = compress_vectors(spark, read_table(spark, base_dir, "embeddings"))
+    errors = coded.vectors.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.vectors.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
