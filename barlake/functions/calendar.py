@@ -6,6 +6,9 @@ zone, so daylight-saving gaps cannot move a bar to another hour or day.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +45,20 @@ def bucket_start(ts: Column, interval: str) -> Column:
     raise ValueError(f"unknown interval {interval!r}; use 'minute' or 'hour'")
 
 
+def near_dates(ts: Column, days: list[dt.date], most: int = 64) -> Column:
+    """Whether ``ts`` lies in one of at most ``most`` date ranges that cover ``days``.
+
+    Plain bounds on the column reach a file scan, which then skips row groups;
+    a cast to a date does not. Ranges part at the widest gaps, so few dates in between are let in.
+    """
+    ordered = sorted(set(days))
+    gaps = [i for i in range(1, len(ordered)) if ordered[i] - ordered[i - 1] > dt.timedelta(days=1)]
+    cuts = sorted(sorted(gaps, key=lambda i: ordered[i - 1] - ordered[i])[: most - 1])
+    ranges = [(ordered[a], ordered[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(ordered)])] if ordered else []
+    inside = [(ts >= day_start(F.lit(first))) & (ts < day_start(F.date_add(F.lit(last), 1))) for first, last in ranges]
+    return reduce(lambda a, b: a | b, inside) if inside else F.lit(False)
+
+
 def minute_of_day(ts: Column) -> Column:
     """Minutes since midnight, 0 to 1439."""
     return F.hour(ts) * 60 + F.minute(ts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import weekdays_between
 from barlake.operators.daily import with_day
+from barlake.operators.watchlists import is_price
 
 
 def top_volume_tickers(daily: DataFrame, k: int = 5) -> DataFrame:
@@ -44,6 +45,28 @@ def daily_returns(daily: DataFrame) -> DataFrame:
     )
 
 
+def ticker_risk(daily: DataFrame) -> DataFrame:
+    """Each ticker's whole history: days, total return, volatility, and the deepest fall from a peak with its dates.
+
+    Only closes that are finite numbers above 0 count. The running peak carries
+    the latest day on which it was reached; of equally deep falls the earliest
+    counts. A history that never falls has a ``max_drawdown`` of 0 and no dates.
+    """
+    priced = daily.where(is_price(F.col("close"))).select("ticker", "day", "close")
+    by_day = Window.partitionBy("ticker").orderBy("day")
+    peaked = priced.withColumns({
+        "ret": F.col("close") / F.lag("close").over(by_day) - 1,
+        "peak": F.max(F.struct("close", "day")).over(by_day)})
+    fall = F.struct((1 - F.col("close") / F.col("peak.close")).alias("depth"), (-F.unix_date("day")).alias("early"),
+                    "day", F.col("peak.day").alias("peak_day"))
+    summed = peaked.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("days"), (F.max_by("close", "day") / F.min_by("close", "day") - 1).alias("total_return"),
+        F.when(F.count("ret") >= 2, F.stddev_samp("ret")).alias("volatility"), F.max(fall).alias("worst"))
+    fell = F.col("worst.depth") > 0
+    return summed.select("ticker", "days", "total_return", "volatility", F.col("worst.depth").alias("max_drawdown"),
+                         F.when(fell, F.col("worst.peak_day")).alias("peak_day"), F.when(fell, F.col("worst.day")).alias("trough_day"))
+
+
 def bar_days(bars: DataFrame) -> DataFrame:
     """Distinct (ticker, day) pairs with bars."""
     return with_day(bars).select("ticker", "day").distinct()
@@ -168,3 +191,21 @@ g AS (SELECT ticker, last_day, table_last_day,
 SELECT ticker, last_day, table_last_day, CAST(weekdays_behind AS INTEGER) AS weekdays_behind FROM g
 WHERE weekdays_behind > 0
 """
+
+#: Deepest fall from a peak by comparing every day with all days before it.
+TICKER_RISK_SQL = f"""
+WITH d AS (SELECT ticker, day, close FROM ({_DAILY}) WHERE isfinite(close) AND close > 0),
+r AS (SELECT ticker, day, close, close / lag(close) OVER (PARTITION BY ticker ORDER BY day) - 1 AS ret FROM d),
+p AS (SELECT a.ticker, a.day, 1 - any_value(a.close) / max(b.close) AS fall, max(b.close) AS peak
+      FROM d a JOIN d b ON a.ticker = b.ticker AND b.day <= a.day GROUP BY a.ticker, a.day),
+w AS (SELECT ticker, max(fall) AS max_drawdown FROM p GROUP BY ticker),
+t AS (SELECT w.ticker, w.max_drawdown, min(p.day) AS trough_day, arg_min(p.peak, p.day) AS peak
+      FROM w JOIN p ON w.ticker = p.ticker AND w.max_drawdown = p.fall GROUP BY ALL),
+k AS (SELECT t.ticker, max(d.day) AS peak_day FROM t JOIN d ON t.ticker = d.ticker AND d.day <= t.trough_day AND d.close = t.peak
+      GROUP BY t.ticker)
+SELECT r.ticker, count(*) AS days, arg_max(r.close, r.day) / arg_min(r.close, r.day) - 1 AS total_return,
+       stddev_samp(r.ret) AS volatility, any_value(t.max_drawdown) AS max_drawdown,
+       any_value(CASE WHEN t.max_drawdown > 0 THEN k.peak_day END) AS peak_day,
+       any_value(CASE WHEN t.max_drawdown > 0 THEN t.trough_day END) AS trough_day
+FROM r JOIN t ON r.ticker = t.ticker JOIN k ON r.ticker = k.ticker GROUP BY r.ticker
+"""

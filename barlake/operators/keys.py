@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.calendar import bar_day
+from barlake.functions.calendar import bar_day, near_dates
 from barlake.functions.text import canonical_ticker
 from barlake.schema import BAR_KEY, BAR_VALUES
 
@@ -43,14 +43,26 @@ def batch_days(candidates: DataFrame) -> DataFrame:
     return candidates.select(bar_day(F.col("timestamp")).alias("day")).distinct()
 
 
-def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
+def day_list(candidates: DataFrame) -> list:
+    """The distinct calendar days of the candidates, for filters that reach the scan of the stored table.
+
+    One value per calendar date comes to the driver, however many bars there are.
+    """
+    return [row["day"] for row in batch_days(candidates).collect()]
+
+
+def on_days(stored: DataFrame, days: DataFrame | list) -> DataFrame:
     """Stored rows whose calendar day is among ``days``, filtered before any shuffle.
 
-    ``days`` holds one row per calendar date, so its size is bounded by the
+    A list of dates becomes a partition filter, or bounds on ``timestamp`` that
+    let a scan skip row groups; these may let in a few dates between the days.
+    As a DataFrame, ``days`` holds one row per calendar date, so its size is bounded by the
     calendar (a few thousand rows for decades of bars), not by the data; it
     is broadcast. On a table partitioned by ``day`` the broadcast semi-join
     also prunes partitions at run time.
     """
+    if isinstance(days, list):
+        return stored.where(F.col("day").isin(days) if "day" in stored.columns else near_dates(F.col("timestamp"), days))
     if "day" in stored.columns:
         return stored.join(F.broadcast(days), "day", "left_semi")
     keyed = stored.withColumn("_day", bar_day(F.col("timestamp")))
@@ -60,15 +72,9 @@ def on_days(stored: DataFrame, days: DataFrame) -> DataFrame:
 def stored_keys(stored: DataFrame, days=None) -> DataFrame:
     """The key columns of the stored table, optionally only of the given days.
 
-    With a table partitioned by ``day``, the day list prunes partitions, so a
-    load reads only the keys of the days it touches.
+    The day list prunes partitions or row groups, so a load reads only the keys around the days it touches.
     """
-    keys = stored
-    if days is not None and "day" in stored.columns:
-        keys = keys.where(F.col("day").isin(list(days)))
-    elif days is not None:
-        keys = keys.where(bar_day(F.col("timestamp")).isin(list(days)))
-    return keys.select(*BAR_KEY)
+    return (stored if days is None else on_days(stored, list(days))).select(*BAR_KEY)
 
 
 def new_bars(candidates: DataFrame, stored: DataFrame, days=None) -> DataFrame:
@@ -143,15 +149,15 @@ def interval_collisions(candidates: DataFrame) -> DataFrame:
     return grouped.where((F.col("minute_records") > 0) & (F.col("hour_records") > 0))
 
 
-def conflicting_revisions(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def conflicting_revisions(candidates: DataFrame, stored: DataFrame, days: list | None = None) -> DataFrame:
     """Valid records whose key is stored with any differing value, and which fields differ.
 
     Doubles compare exactly with NaN equal to NaN; null equals null and
     differs from a boolean. ``changed`` lists fields in the order open, high,
-    low, close, volume, ext_hours.
+    low, close, volume, ext_hours. ``days`` lists the candidates' days, if known.
     """
     records = _one_per_record(candidates).alias("r")
-    kept = on_days(stored, batch_days(candidates)).select(
+    kept = on_days(stored, batch_days(candidates) if days is None else days).select(
         *BAR_KEY, *[F.col(c).alias(f"s_{c}") for c in BAR_VALUES]
     )
     joined = records.join(kept, BAR_KEY)
@@ -184,13 +190,15 @@ def off_request_bars(candidates: DataFrame) -> DataFrame:
     return flagged.where(F.col("wrong_ticker") | F.col("outside_window")).dropDuplicates(["response_id", "pos"])
 
 
-def affected_ticker_days(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ticker-days a load would change: new bar count and whether the day already had bars."""
+def affected_ticker_days(new: DataFrame, stored: DataFrame, days: list | None = None) -> DataFrame:
+    """Ticker-days a load would change: new bar count and whether the day already had bars.
+
+    ``days`` lists days that hold all new bars, if known.
+    """
     touched = new.groupBy("ticker", bar_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("new_bars")
     )
-    touched_days = touched.select("day").distinct()
-    had = on_days(stored, touched_days).select("ticker", bar_day(F.col("timestamp")).alias("day")).distinct()
+    had = on_days(stored, touched.select("day").distinct() if days is None else days).select("ticker", bar_day(F.col("timestamp")).alias("day")).distinct()
     had = had.withColumn("had_bars", F.lit(True))
     joined = touched.join(had, ["ticker", "day"], "left")
     return joined.select("ticker", "day", "new_bars", F.coalesce(F.col("had_bars"), F.lit(False)).alias("had_bars"))

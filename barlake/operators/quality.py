@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.text import canonical_ticker
 
 
-def implausible_bars(bars: DataFrame) -> DataFrame:
-    """Stored bars whose values cannot describe a real bar.
+def bar_problems() -> Column:
+    """What is wrong with a bar's values, as an array of names; empty for a plausible bar.
 
-    ``problems`` lists, in order: ``nan`` (a price or volume is NaN),
+    It lists, in order: ``nan`` (a price or volume is NaN),
     ``high_below_low``, ``open_outside`` (below low or above high),
     ``close_outside`` and ``negative_volume``. A comparison with a NaN operand
     raises only ``nan``; the bar's other comparisons still count.
@@ -20,14 +20,18 @@ def implausible_bars(bars: DataFrame) -> DataFrame:
         return ~F.isnan(a) & ~F.isnan(b) & (F.col(a) < F.col(b))
 
     any_nan = F.isnan("open") | F.isnan("high") | F.isnan("low") | F.isnan("close") | F.isnan("volume")
-    problems = F.array_compact(F.array(
+    return F.array_compact(F.array(
         F.when(any_nan, F.lit("nan")),
         F.when(less("high", "low"), F.lit("high_below_low")),
         F.when(less("open", "low") | less("high", "open"), F.lit("open_outside")),
         F.when(less("close", "low") | less("high", "close"), F.lit("close_outside")),
         F.when(~F.isnan("volume") & (F.col("volume") < 0), F.lit("negative_volume")),
     ))
-    flagged = bars.select("id", "ticker", "timestamp", problems.alias("problems"))
+
+
+def implausible_bars(bars: DataFrame) -> DataFrame:
+    """Stored bars whose values cannot describe a real bar, with their ``problems`` (see :func:`bar_problems`)."""
+    flagged = bars.select("id", "ticker", "timestamp", bar_problems().alias("problems"))
     return flagged.where(F.size("problems") > 0)
 
 

@@ -32,7 +32,7 @@ class IngestResult:
 
 
 def ingest_run(spark: SparkSession, specs: DataFrame, runs: DataFrame, answers: DataFrame, table: str,
-               archive_path: str, run_id: int, base: DataFrame | None = None) -> IngestResult:
+               archive_path: str, run_id: int, base: str | None = None) -> IngestResult:
     """Run the whole batch job for run ``run_id``; any reject loads nothing. ``base``: see ``load_bars``."""
     bar_table.ensure_bar_table(spark, table)
     run = runs.where(F.col("run_id") == F.lit(run_id))

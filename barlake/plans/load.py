@@ -26,7 +26,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.calendar import bar_day
 from barlake.operators import keys, responses
 from barlake.schema import AUDIT_COLUMNS, REJECT_SCHEMA
 from barlake.session import dynamic_partition_overwrite, shared_dir
@@ -110,17 +109,15 @@ def batch_counts(log: DataFrame) -> dict:
     return counts_from(responses.staged_answers(log))
 
 
-def stored_stats(spark: SparkSession, table: str, base: DataFrame | None = None) -> tuple[int, int]:
-    """``(row count, largest id)`` of ``table`` and of the older bars ``base`` together."""
+def stored_stats(spark: SparkSession, table: str, base: str | None = None) -> tuple[int, int]:
+    """``(row count, largest id)`` of ``table`` and of the older bars at ``base`` together, from file footers."""
     rows, max_id = bar_table.table_stats(spark, table)
-    if base is None:
-        return rows, max_id
-    older = base.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first()
-    return rows + older["n"], max(max_id, older["max_id"] or 0)
+    more, older_id = bar_table.footer_stats(spark, base) if base else (0, 0)
+    return rows + more, max(max_id, older_id)
 
 
 def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame,
-                    base: DataFrame | None = None) -> tuple[int, int, int]:
+                    base: str | None = None) -> tuple[int, int, int]:
     """Append deduplicated candidates whose key is stored neither in ``table`` nor in ``base``.
 
     Returns ``(rows_before, inserted, max_id_before)``. ``deduped`` must hold
@@ -130,13 +127,13 @@ def append_new_bars(spark: SparkSession, table: str, deduped: DataFrame,
     rows_before, max_id = stored_stats(spark, table, base)
     bars = deduped.select("ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours")
     with staged(spark, bars, "new-bars") as frozen:
-        days = [r["day"] for r in frozen.select(bar_day(F.col("timestamp")).alias("day")).distinct().collect()]
+        days = keys.day_list(frozen)
         if not days:
             return rows_before, 0, max_id
         numbered = keys.number_consecutively(frozen, max_id + 1)
         fresh = keys.new_bars(numbered, spark.table(table), days)
-        if base is not None:
-            fresh = keys.new_bars(fresh, base, days)
+        if base:
+            fresh = keys.new_bars(fresh, spark.read.parquet(base), days)
         rows = bar_table.to_table_rows(fresh)
         bar_table.append_rows(rows, table)
     spark.catalog.refreshTable(table)
@@ -156,7 +153,9 @@ def write_rejects(rejects: DataFrame, reject_path: str, batch_id: int | None = N
         return
     spark = rejects.sparkSession
     if exists(spark, reject_path):
-        known = spark.read.parquet(reject_path).where(F.col("batch_id") != int(batch_id)).select(
+        ids = rejects.agg(F.min("response_id").alias("low"), F.max("response_id").alias("high")).first()
+        known = spark.read.parquet(reject_path).where(F.col("batch_id") != int(batch_id)).where(
+            F.col("response_id").between(ids["low"], ids["high"])).select(
             F.col("response_id").alias("_id"), F.col("pos").alias("_pos"))
         rejects = rejects.join(known, (F.col("response_id") == F.col("_id")) & F.col("pos").eqNullSafe(F.col("_pos")), "left_anti")
     with dynamic_partition_overwrite(spark):
@@ -166,7 +165,7 @@ def write_rejects(rejects: DataFrame, reject_path: str, batch_id: int | None = N
 
 def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str | None = None,
               all_or_nothing: bool = False, batch_id: int | None = None,
-              base: DataFrame | None = None) -> LoadReport:
+              base: str | None = None) -> LoadReport:
     """Load every valid bar of the answers ``log`` whose key is not stored yet.
 
     With ``all_or_nothing`` any rejected answer or record loads nothing
@@ -175,8 +174,8 @@ def load_bars(spark: SparkSession, log: DataFrame, table: str, reject_path: str
     still load. A batch without records is skipped (status ``empty``).
     ``offered`` counts valid records, repeats included, copies of log rows once.
     Bodies are parsed once, into a staged copy that every step reads. ``base``
-    holds older stored bars that are read where they lie: their keys and ids
-    count as stored, and ``table`` receives only new rows.
+    is the location of older stored bars that stay where they lie: their keys
+    and ids count as stored, and ``table`` receives only new rows.
     """
     shared_dir(spark)
     with staged(spark, responses.staged_answers(log), "batch") as batch:
@@ -209,8 +208,19 @@ def appended_since(spark: SparkSession, table: str, max_id_before: int) -> DataF
     return bar_table.scan_bar_table(spark, table).where(F.col("id") > F.lit(max_id_before)).drop("day")
 
 
+def _staged_documents(files: DataFrame) -> DataFrame:
+    """Staged rows of archive ``files`` (path, modified_at, content), told apart by ``path``."""
+    docs = files.select("path", "modified_at", F.col("content").alias("body"), F.lit(None).cast("string").alias("transport_error"))
+    return responses.staged_answers(docs, ("path", "modified_at"))
+
+
+def archived_records(files: DataFrame) -> DataFrame:
+    """Valid records of archive ``files`` with the ``path`` and ``modified_at`` of their file and their place ``pos``."""
+    return _staged_documents(files).where("pos is not null and bad_reason is null")
+
+
 def load_archive_documents(spark: SparkSession, files: DataFrame, table: str,
-                           reject_path: str | None = None, base: DataFrame | None = None) -> LoadReport:
+                           reject_path: str | None = None, base: str | None = None) -> LoadReport:
     """Load the bars of one-document-per-file archive ``files`` (path, modified_at, content).
 
     Arrival order: files by ``modified_at``, then ``path``; records by
@@ -218,9 +228,7 @@ def load_archive_documents(spark: SparkSession, files: DataFrame, table: str,
     and, like bad records, are written to ``reject_path`` with their reason.
     """
     shared_dir(spark)
-    docs = files.select("path", "modified_at", F.col("content").alias("body"),
-                        F.lit(None).cast("string").alias("transport_error"))
-    with staged(spark, responses.staged_answers(docs, ("path", "modified_at")), "documents") as batch:
+    with staged(spark, _staged_documents(files), "documents") as batch:
         bad = batch.select("path", F.when(F.col("reason").isNull(), F.col("pos")).alias("pos"),
                            F.coalesce("reason", "bad_reason").alias("reason"), F.col("bad_field").alias("field")).where("reason is not null")
         valid = batch.where("pos is not null and bad_reason is null")

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators.daily import daily_ohlcv
+from barlake.operators.keys import on_days
 from barlake.schema import DAILY_COLUMNS
 from barlake.session import dynamic_partition_overwrite, shared_dir
-from barlake.sources.bar_table import by_day_for_write
+from barlake.sources.bar_table import by_day_for_write, to_table_rows
 from barlake.sources.files import staged
 
 _DAILY_DDL = "ticker STRING, open DOUBLE, close DOUBLE, max DOUBLE, min DOUBLE, volume DOUBLE, day DATE"
@@ -37,8 +38,12 @@ def read_daily_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*DAILY_COLUMNS)
 
 
-def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, touched: DataFrame) -> int:
-    """Recompute the daily bars of the ``touched`` (ticker, day) pairs; returns the pairs refreshed."""
+def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, touched: DataFrame,
+                  base: str | None = None) -> int:
+    """Recompute the daily bars of the ``touched`` (ticker, day) pairs; returns the pairs refreshed.
+
+    ``base`` is the location of older stored bars that lie outside the bar table.
+    """
     shared_dir(spark)
     with staged(spark, touched.select("ticker", "day").distinct(), "touched") as pairs:
         days = [r["day"] for r in pairs.select("day").distinct().collect()]
@@ -46,9 +51,10 @@ def refresh_daily(spark: SparkSession, bar_table_name: str, daily_table: str, to
             return 0
         spark.catalog.refreshTable(bar_table_name)
         spark.catalog.refreshTable(daily_table)
-        bars = spark.table(bar_table_name).where(F.col("day").isin(days)).join(
-            pairs, ["ticker", "day"], "left_semi")
-        fresh = daily_ohlcv(bars)
+        bars = on_days(spark.table(bar_table_name), days)
+        if base:
+            bars = bars.unionByName(to_table_rows(on_days(spark.read.parquet(base), days)))
+        fresh = daily_ohlcv(bars.join(pairs, ["ticker", "day"], "left_semi"))
         kept = read_daily_table(spark, daily_table).where(F.col("day").isin(days)).join(
             pairs, ["ticker", "day"], "left_anti"
         )

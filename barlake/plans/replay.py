@@ -50,7 +50,7 @@ def _inserted(batch: DataFrame, outcomes: DataFrame, stored: DataFrame) -> DataF
     cands = candidates_from(batch).join(loadable, "run_id")
     cands = cands.withColumn("replay_order", F.struct("started_at", "run_id", "fetched_at", "response_id", "pos"))
     first = keys.dedupe_bars(cands, order="replay_order", carry=["run_id"])
-    return keys.new_bars(first, stored).select("run_id", *BAR_OUT)
+    return keys.new_bars(first, stored, keys.day_list(candidates_from(batch))).select("run_id", *BAR_OUT)
 
 
 def run_audits(runs: DataFrame, log: DataFrame, stored: DataFrame, stored_rows: int) -> DataFrame:

@@ -16,7 +16,11 @@ def publish_ohlcv_view(spark: SparkSession, table: str, view: str = "ohlcv", las
 
     The view is defined by its query text over the catalog table, so each use
     re-reads the table and sees rows appended after it was created. A
-    ``lasting`` view is stored in the catalog, for other sessions.
+    ``lasting`` view is stored in the catalog, for other sessions; a temporary
+    view of the same name, which this session would find first, is dropped.
     """
+    if lasting and "." not in view:
+        spark.catalog.dropTempView(view)
+        view = f"{spark.catalog.currentDatabase()}.{view}"
     spark.sql(f"CREATE OR REPLACE {'' if lasting else 'TEMP '}VIEW {view} AS " + OHLCV_VIEW_SELECT.format(table=table))
     return spark.table(view)

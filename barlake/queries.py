@@ -15,14 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.operators import analytics, daily, imputation, keys, quality, response_log, responses, select
-from barlake.plans import load, refresh, replay, views
+from barlake.operators import (
+    analytics, backfill, daily, history, imputation, keys, quality, response_fields as fields, response_log, responses, select,
+    watchlists)
+from barlake.operators import job_status as status
+from barlake.plans import cleaning, load, refresh, replay, store, views
 from barlake.plans.ingest import ingest_run as run_ingest
 from barlake.session import new_table_name, new_work_dir, shared_dir
 from barlake.sources import archive, bar_table, jobs, tables
-from barlake.sources.files import exists
+from barlake.sources.files import exists, kept
 from barlake.streaming import daily as daily_stream
-from barlake.streaming import incremental
+from barlake.streaming import incremental, usage
 
 #: Default report window of the range queries.
 RANGE_FROM = dt.date(2025, 3, 3)
@@ -35,6 +38,11 @@ def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.stored_bars(spark, base_dir)
 
 
+def _stored_at(base_dir: str) -> str:
+    """Where the stored bars lie, for jobs that leave them there."""
+    return tables.table_path(base_dir, tables.INTRADAY_PRICES)
+
+
 def _log(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.api_responses(spark, base_dir)
 
@@ -214,15 +222,15 @@ def ohlcv_from_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deduplicated candidates whose key is not stored yet."""
-    deduped = keys.dedupe_bars(_candidates(spark, base_dir))
-    return keys.new_bars(deduped, _bars(spark, base_dir))
+    candidates = _candidates(spark, base_dir)
+    return keys.new_bars(keys.dedupe_bars(candidates), _bars(spark, base_dir), keys.day_list(candidates))
 
 
 def affected_ticker_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ticker-days a load of all logged answers would change."""
-    stored = _bars(spark, base_dir)
-    deduped = keys.dedupe_bars(_candidates(spark, base_dir))
-    return keys.affected_ticker_days(keys.new_bars(deduped, stored), stored)
+    stored, candidates = _bars(spark, base_dir), _candidates(spark, base_dir)
+    days = keys.day_list(candidates)
+    return keys.affected_ticker_days(keys.new_bars(keys.dedupe_bars(candidates), stored, days), stored, days)
 
 
 def batch_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +245,8 @@ def interval_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conflicting_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incoming valid records that disagree with the stored bar of their key."""
-    return keys.conflicting_revisions(_candidates(spark, base_dir), _bars(spark, base_dir))
+    candidates = _candidates(spark, base_dir)
+    return keys.conflicting_revisions(candidates, _bars(spark, base_dir), keys.day_list(candidates))
 
 
 def off_request_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,7 +331,7 @@ def working_table(spark: SparkSession, base_dir: str, label: str = "bars") -> tu
     return name, location
 
 
-def _new_part(spark: SparkSession) -> str:
+def new_part(spark: SparkSession) -> str:
     """Name of an empty bar table that receives new rows; older bars stay in the folder."""
     name = new_table_name("bars")
     bar_table.ensure_bar_table(spark, name, new_work_dir(spark, "bars"))
@@ -331,16 +340,16 @@ def _new_part(spark: SparkSession) -> str:
 
 def bar_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create the part for new bars if absent (twice: the second time changes nothing); scan all stored bars."""
-    name = _new_part(spark)
+    name = new_part(spark)
     bar_table.ensure_bar_table(spark, name)
     return bar_table.to_table_rows(_bars(spark, base_dir)).unionByName(bar_table.scan_bar_table(spark, name))
 
 
 def load_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append all logged answers to the stored bars; the rows appended."""
-    name = _new_part(spark)
+    name = new_part(spark)
     report = load.load_bars(spark, _log(spark, base_dir), name, reject_path=new_work_dir(spark, "rejects"),
-                            base=_bars(spark, base_dir))
+                            base=_stored_at(base_dir))
     return load.appended_since(spark, name, report.max_id_before)
 
 
@@ -363,14 +372,14 @@ def load_into(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of a load of all logged answers: rows before and after, offered, inserted, rejected."""
-    report = load.load_bars(spark, _log(spark, base_dir), _new_part(spark), reject_path=new_work_dir(spark, "rejects"),
-                            base=_bars(spark, base_dir))
+    report = load.load_bars(spark, _log(spark, base_dir), new_part(spark), reject_path=new_work_dir(spark, "rejects"),
+                            base=_stored_at(base_dir))
     return load.audit_frame(spark, [report], extra=[]).withColumn("rejected", F.lit(report.rejected).cast("long"))
 
 
 def reload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same batch loaded twice; the second load inserts nothing."""
-    name, log, stored = _new_part(spark), _log(spark, base_dir), _bars(spark, base_dir)
+    name, log, stored = new_part(spark), _log(spark, base_dir), _stored_at(base_dir)
     first = load.load_bars(spark, log, name, base=stored)
     second = load.load_bars(spark, log, name, base=stored)
     return _numbered(spark, [first, second])
@@ -385,10 +394,8 @@ def _numbered(spark: SparkSession, reports: list) -> DataFrame:
 
 def assign_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """New bars with distinct ids above every stored id."""
-    stored = _bars(spark, base_dir)
-    max_id = int(stored.agg(F.max("id")).first()[0] or 0)
-    fresh = keys.new_bars(keys.dedupe_bars(_candidates(spark, base_dir)), stored)
-    return keys.assign_ids(fresh, max_id).select("id", "ticker", "timestamp")
+    max_id = bar_table.footer_stats(spark, _stored_at(base_dir))[1]
+    return keys.assign_ids(new_bars(spark, base_dir), max_id).select("id", "ticker", "timestamp")
 
 
 def ohlcv_view(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,7 +411,7 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None) ->
     if run_id is None:
         run_id = int(log.agg(F.min("run_id")).first()[0])
     result = run_ingest(spark, tables.job_specs(spark, base_dir), tables.job_runs(spark, base_dir), log,
-                        _new_part(spark), new_work_dir(spark, "archive"), run_id, base=_bars(spark, base_dir))
+                        new_part(spark), new_work_dir(spark, "archive"), run_id, base=_stored_at(base_dir))
     r = result.report
     return spark.createDataFrame(
         [(run_id, r.status, r.rows_before, r.offered, r.inserted, r.rows_after)],
@@ -425,13 +432,12 @@ def run_audits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored daily table after a load, refreshed on the touched ticker-days only."""
-    name, _ = working_table(spark, base_dir)
-    daily_name = new_table_name("daily")
-    refresh.create_daily_table(spark, daily_name, new_work_dir(spark, "daily"), spark.table(name))
-    report = load.load_bars(spark, _log(spark, base_dir), name)
+    name, daily_name, stored = new_part(spark), new_table_name("daily"), _stored_at(base_dir)
+    refresh.create_daily_table(spark, daily_name, new_work_dir(spark, "daily"), _bars(spark, base_dir))
+    report = load.load_bars(spark, _log(spark, base_dir), name, base=stored)
     appended = load.appended_since(spark, name, report.max_id_before).select(
         "ticker", F.col("timestamp").cast("date").alias("day"))
-    refresh.refresh_daily(spark, name, daily_name, appended)
+    refresh.refresh_daily(spark, name, daily_name, appended, stored)
     return refresh.read_daily_table(spark, daily_name)
 
 
@@ -453,9 +459,9 @@ def replay_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replay_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bars of every archive file appended to the stored table; the rows appended."""
-    name = _new_part(spark)
+    name = new_part(spark)
     report = load.load_archive_documents(spark, tables.archive_files(spark, base_dir), name,
-                                         reject_path=new_work_dir(spark, "archive-rejects"), base=_bars(spark, base_dir))
+                                         reject_path=new_work_dir(spark, "archive-rejects"), base=_stored_at(base_dir))
     return load.appended_since(spark, name, report.max_id_before)
 
 
@@ -470,7 +476,7 @@ def _drain(query) -> None:
 
 def incremental_stream(spark: SparkSession, base_dir: str) -> dict:
     """Stream all logged answers into a table of new bars; returns its name, rejects and start id."""
-    name, stored = _new_part(spark), _bars(spark, base_dir)
+    name, stored = new_part(spark), _stored_at(base_dir)
     max_id = load.stored_stats(spark, name, stored)[1]
     rejects = new_work_dir(spark, "stream-rejects")
     _drain(incremental.start_incremental_load(
@@ -494,13 +500,77 @@ def stream_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_daily_ohlcv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily bars kept current by a stream over the bar table while the streaming load runs."""
     shared_dir(spark)
-    name, location = working_table(spark, base_dir)
     daily_name = new_table_name("daily")
-    refresh.create_daily_table(spark, daily_name, new_work_dir(spark, "daily"), spark.table(name).limit(0))
-    progress = new_work_dir(spark, "daily-progress")
-    _drain(daily_stream.start_daily_refresh(spark, name, location, daily_name, progress))
-    _drain(incremental.start_incremental_load(
-        spark, tables.table_path(base_dir, tables.API_RESPONSES), name, new_work_dir(spark, "stream-progress"),
-        new_work_dir(spark, "stream-rejects")))
-    _drain(daily_stream.start_daily_refresh(spark, name, location, daily_name, progress))
+    refresh.create_daily_table(spark, daily_name, new_work_dir(spark, "daily"), _bars(spark, base_dir))
+    loaded = incremental_stream(spark, base_dir)["table"]
+    _drain(daily_stream.start_daily_refresh(spark, loaded, bar_table.table_location(spark, loaded), daily_name,
+                                            new_work_dir(spark, "daily-progress"), base=_stored_at(base_dir)))
     return refresh.read_daily_table(spark, daily_name)
+
+
+def stream_api_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly counts of service calls and how they ended, kept while the log streams in."""
+    counts = new_work_dir(spark, "usage")
+    _drain(usage.start_usage_counts(spark, tables.table_path(base_dir, tables.API_RESPONSES), counts, new_work_dir(spark, "usage-progress")))
+    return usage.read_usage(spark, counts)
+
+
+# What the service said, what is stored, and what is missing --------------------------------
+
+
+def bar_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every bar the service sent, with the time span in which it was the latest known."""
+    return history.bar_history(responses.candidate_bars(_log(spark, base_dir), ["interval"]))
+
+
+def rebuild_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the stored table differs, per ticker-day, from a rebuild out of the archive and the answer log."""
+    archived = load.archived_records(tables.archive_files(spark, base_dir))
+    received = history.first_received(archived, responses.candidate_bars(_log(spark, base_dir)))
+    return history.compare_with_stored(received, _bars(spark, base_dir))
+
+
+def response_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field path and value type that answers held, how often, and when."""
+    return fields.response_fields(_log(spark, base_dir))
+
+
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest date ranges that cover every ticker-day asked for and not stored."""
+    return backfill.backfill_plan(request_plan(spark, base_dir), _bars(spark, base_dir))
+
+
+def job_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each job's latest run failed, why, and since when."""
+    results = status.run_results(tables.job_runs(spark, base_dir), invalid_jobs(spark, base_dir), failed_runs(spark, base_dir),
+                                 unanswered_requests(spark, base_dir))
+    return status.job_status(kept(spark, results, "run-results"))
+
+
+def watchlist_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the tickers that a job watches together move with each other."""
+    return watchlists.watchlist_correlations(watchlists.watched_pairs(tables.job_specs(spark, base_dir)), dedupe_bars(spark, base_dir))
+
+
+def ticker_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total return, volatility and deepest fall of every ticker's stored history."""
+    return analytics.ticker_risk(daily_ohlcv(spark, base_dir))
+
+
+def clean_bar_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored bars written as an analysis-ready table; bars that don't fit are set aside with a reason."""
+    name = new_part(spark)
+    cleaning.write_clean_bars(spark, _bars(spark, base_dir), name, new_work_dir(spark, "set-aside"))
+    return bar_table.scan_bar_table(spark, name).drop("day")
+
+
+def lasting_bar_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the archive and the log in separate sessions into one store; its view as a third session reads it."""
+    name, location = new_table_name("store"), new_work_dir(spark, "store")
+    first = spark.newSession()
+    store.open_store(first, name, location, tables.stored_bars(first, base_dir))
+    store.load_archive(first, name, tables.archive_files(first, base_dir), new_work_dir(spark, "archive-rejects"))
+    second = spark.newSession()
+    store.open_store(second, name, location)
+    store.load_log(second, name, _log(second, base_dir), new_work_dir(spark, "rejects"))
+    return store.read_daily(spark.newSession(), name)

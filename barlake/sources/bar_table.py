@@ -73,17 +73,21 @@ def _footer_statistics(spark: SparkSession):
 
 
 def table_stats(spark: SparkSession, name: str) -> tuple[int, int]:
-    """``(row count, largest id)`` of the table; the id is 0 for an empty table.
+    """``(row count, largest id)`` of the table; the id is 0 for an empty table."""
+    return footer_stats(spark, table_location(spark, name), TABLE_SCHEMA)
+
+
+def footer_stats(spark: SparkSession, location: str, schema: T.StructType = BAR_SCHEMA) -> tuple[int, int]:
+    """``(row count, largest id)`` of the bar files at ``location``; zeros if there are none.
 
     ``COUNT(*)`` and ``MAX(id)`` are answered from Parquet footer statistics
     (aggregate pushdown), so a load does not scan the stored table's ``id``
     column, however large the table is.
     """
-    location = table_location(spark, name)
     if not exists(spark, location):
         return 0, 0
     with _footer_statistics(spark):
-        row = (spark.read.schema(TABLE_SCHEMA).parquet(location)
+        row = (spark.read.schema(schema).parquet(location)
                .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("max_id")).first())
     return int(row["n"] or 0), int(row["max_id"] or 0)
 

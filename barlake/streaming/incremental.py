@@ -20,19 +20,11 @@ from barlake.schema import REJECT_SCHEMA, RESPONSE_SCHEMA
 from barlake.sources.files import exists, stream_location
 
 
-def start_incremental_load(spark: SparkSession, source: str, table: str, checkpoint: str, reject_path: str,
-                           available_now: bool = True, source_format: str = "parquet",
-                           max_files_per_trigger: int | None = None,
-                           max_bytes_per_trigger: str | None = None,
-                           base: DataFrame | None = None) -> StreamingQuery:
-    """Start streaming the answers under ``source`` into bar table ``table``.
+def answer_stream(spark: SparkSession, source: str, source_format: str = "parquet", max_files_per_trigger: int | None = None,
+                  max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """The answers under ``source``, a folder that receives files or a single file, as a stream.
 
-    ``source`` is a folder that receives answer files, or a single file.
-
-    With ``available_now`` the query processes everything present and stops;
-    otherwise it keeps polling for new files. ``max_files_per_trigger`` and
-    ``max_bytes_per_trigger`` (such as ``"10g"``; one of the two) bound a
-    micro-batch. ``base`` holds older stored bars (see ``load_bars``).
+    ``max_files_per_trigger`` and ``max_bytes_per_trigger`` (such as ``"10g"``; one of the two) bound a micro-batch.
     """
     folder, name_filter = stream_location(spark, source)
     reader = spark.readStream.schema(RESPONSE_SCHEMA).format(source_format)
@@ -42,7 +34,23 @@ def start_incremental_load(spark: SparkSession, source: str, table: str, checkpo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    log = reader.load(folder)
+    return reader.load(folder)
+
+
+def start_incremental_load(spark: SparkSession, source: str, table: str, checkpoint: str, reject_path: str,
+                           available_now: bool = True, source_format: str = "parquet",
+                           max_files_per_trigger: int | None = None,
+                           max_bytes_per_trigger: str | None = None,
+                           base: str | None = None) -> StreamingQuery:
+    """Start streaming the answers under ``source`` into bar table ``table``.
+
+    ``source`` is a folder that receives answer files, or a single file.
+
+    With ``available_now`` the query processes everything present and stops;
+    otherwise it keeps polling for new files. Micro-batches are bounded as in
+    :func:`answer_stream`. ``base`` locates older stored bars (see ``load_bars``).
+    """
+    log = answer_stream(spark, source, source_format, max_files_per_trigger, max_bytes_per_trigger)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_bars(batch.sparkSession, batch, table, reject_path=reject_path, batch_id=batch_id, base=base)
