@@ -1,155 +1,177 @@
 """Finding benchmark items inside documents, whole or slightly edited.
 
-1. Every item gives its word shingles, weighted by how rare they are among the
+1. Every item gives its word shingles, weighted by how rare they are among all
    items. A text that holds enough of an item by weight must hold at least one of
    its rarest shingles: without them, the rest cannot reach the share asked for.
-2. All shingles of all documents are looked up among those rare ones, so no
-   item that passes the last step is ever missed.
+2. One pass over the documents drops nearly every shingle that is none of those,
+   with a table of bits of bounded size; what is left is joined with them. So
+   no item that passes the last step is ever missed.
 3. Each candidate is settled exactly: the weighted share of the item's shingles
    that the aligned stretch of the document holds.
 
-Items travel to the executors in groups of bounded size, one pass over the
-documents for each group; documents are never shuffled.
+Items and their weights are tables that Spark derives and joins; nothing of the
+benchmark but the table of bits passes through the driver. Only texts with a
+candidate are fetched again.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlake.llm.scratch import Scratch
 from barlake.llm.sequences import PUNCTUATION, run_names, text_slices, words
 
-#: Items looked for in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: The table of bits has at most 2 to this power bits (16 MB), however large the benchmark.
+MOST_BITS = 27
 
-
-class Items:
-    """Weighted shingles of a group of benchmark items, and where to find the rarest ones."""
-
-    def __init__(self, rows: list[tuple[int, str]], shingle_words: int, percent: int):
-        self.ids, self.lengths, self.sizes, self.shingles = [], [], [], []
-        for item_id, text in rows:
-            for _, data, offsets in text_slices(pc.utf8_lower(pa.array([text]))):
-                codes = words(data, offsets, lower=False, separators=PUNCTUATION)[0]
-                if len(codes):
-                    self.ids.append(item_id)
-                    self.lengths.append(len(codes))
-                    self.sizes.append(min(shingle_words, len(codes)))
-                    self.shingles.append(run_names(codes, self.sizes[-1]))
-        distinct = [np.unique(names) for names in self.shingles]
-        held = Counter(name for names in distinct for name in names.tolist())
-        self.weights, rare = [], {}
-        for item, names in enumerate(distinct):
-            weights = np.array([math.log1p(len(distinct) / held[n]) for n in names.tolist()])
-            self.weights.append((names, weights / weights.sum()))
-            rare.setdefault(self.sizes[item], []).extend((name, item) for name in _rarest(*self.weights[item], percent).tolist())
-        self.rare = {size: _Lookup(found) for size, found in rare.items()}
-
-    def best_match(self, item: int, names: np.ndarray) -> tuple[float, int]:
-        """Largest weighted share of the item's shingles in an aligned stretch of a text, and where the item begins there.
-
-        ``names`` are all shingles of the text. Of equal shares, the one on which most shingles agree counts.
-        """
-        known, weights = self.weights[item]
-        at = np.flatnonzero(np.isin(names, known))
-        which = np.searchsorted(known, names[at])
-        order = np.argsort(self.shingles[item], kind="stable")
-        places = self.shingles[item][order]
-        low, high = np.searchsorted(places, names[at], side="left"), np.searchsorted(places, names[at], side="right")
-        begins = np.repeat(at, high - low) - order[_ranges(low, high)]
-        begins, votes = np.unique(begins, return_counts=True)
-        slack = self.lengths[item] // 10 + 1
-        first = np.searchsorted(at, begins - slack)
-        last = np.searchsorted(at, begins + self.lengths[item] + slack - self.sizes[item], side="right")
-        shares = [weights[np.unique(which[a:b])].sum() for a, b in zip(first.tolist(), last.tolist())]
-        share, _, place = max(zip(np.round(shares, 12).tolist(), votes.tolist(), (-begins).tolist()))
-        return share, max(0, -place)
-
-
-def _rarest(names: np.ndarray, weights: np.ndarray, percent: int) -> np.ndarray:
-    """The fewest shingles of which a text must hold one to reach ``percent``; ``weights`` add up to 1."""
-    order = np.argsort(-weights, kind="stable")
-    return names[order[: np.searchsorted(np.cumsum(weights[order]), 1 - percent / 100 + 1e-9, side="right") + 1]]
+#: Two 64-bit hashes that stand for a whole text.
+TEXT_KEY = ["text_key", "text_key_2"]
 
 
-def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The numbers from each ``low`` up to before its ``high``, end to end."""
-    counts = high - low
-    return np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+def _with_key(documents: DataFrame, *columns: str) -> DataFrame:
+    text = F.col("text").cast("string")
+    keys = [F.when(text.isNotNull(), F.xxhash64(*seed, text)).alias(name) for name, seed in zip(TEXT_KEY, ((), (F.lit(1),)))]
+    return documents.select(*columns, *keys, text.alias("text"))
 
 
-class _Lookup:
-    """Items by the name of a shingle; a table of bits answers for nearly all names that no item has."""
-
-    def __init__(self, found: list[tuple[int, int]]):
-        names, self.item = np.array([f[0] for f in found], dtype=np.uint64), np.array([f[1] for f in found])
-        order = np.argsort(names, kind="stable")
-        self.names, self.item = names[order], self.item[order]
-        self.shift = np.uint64(64 - max(16, (32 * len(names)).bit_length()))
-        self.known = np.zeros(1 << (64 - int(self.shift)), dtype=bool)
-        self.known[names >> self.shift] = True
-
-    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (position in ``names``, item)."""
-        at = np.flatnonzero(self.known[names >> self.shift])
-        low, high = np.searchsorted(self.names, names[at], side="left"), np.searchsorted(self.names, names[at], side="right")
-        return np.repeat(at, high - low), self.item[_ranges(low, high)]
-
-
-def find_items(items: Items, texts: pa.Array, percent: int) -> list[tuple[int, int, float, int]]:
-    """Items that whole texts hold: ``(row, item id, weighted share, first word)``, one entry per row and item."""
-    hits = []
-    for row, data, offsets in text_slices(pc.utf8_lower(texts)):
+def _word_codes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Codes of the words of each text, in lower case."""
+    for _, data, offsets in text_slices(pc.utf8_lower(texts)):
         codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
-        for size, lookup in items.rare.items():
-            names = run_names(codes, size)
-            at, item = lookup.find(names)
-            text = np.searchsorted(bounds, at, side="right") - 1
-            inside = at + size <= bounds[text + 1]
-            for one, which in sorted(set(zip(text[inside].tolist(), item[inside].tolist()))):
-                share, place = items.best_match(which, names[bounds[one]: bounds[one + 1] - size + 1])
-                if 100 * share >= percent - 1e-9:
-                    hits.append((row + one, items.ids[which], share, place))
-    return hits
+        for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+            yield codes[start:end]
 
 
-def _search(items: Items, percent: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_shingles(shingle_words: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits = find_items(items, batch.column("text"), percent)
-            if hits:
-                rows, *found = zip(*hits)
-                columns = [pa.array(c, t) for c, t in zip(found, (pa.int64(), pa.float64(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), *columns],
-                                                 names=["doc_id", "item_id", "similarity", "first_word"])
-    return search
+            texts = list(_word_codes(batch.column("text")))
+            sizes = [min(shingle_words, len(codes)) for codes in texts]
+            names = [run_names(codes, size).view(np.int64) if size else [] for codes, size in zip(texts, sizes)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id"), pa.array(sizes, pa.int32()), pa.array(names, pa.list_(pa.int64()))], names=["item_id", "size", "names"])
+    return cut
 
 
-def _clean(items: Items, percent: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Items:
+    """The benchmark as tables: ``items`` with their shingles and weights, and ``rare`` ones to look up."""
+
+    def __init__(self, scratch: Scratch, benchmark: DataFrame, shingle_words: int, percent: int):
+        known = benchmark.where("text is not null").select(
+            F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
+        cut = known.mapInArrow(_item_shingles(shingle_words), "item_id long, size int, names array<long>").where("size > 0")
+        items = scratch.store("items", cut.withColumn("item", F.monotonically_increasing_id()))
+        single = items.select("item", "size", F.explode(F.array_distinct("names")).alias("name"))
+        held = single.groupBy("name").agg(F.count(F.lit(1)).alias("held"))
+        weighed = single.join(held, "name").withColumn("weight", F.log1p(F.lit(items.count()) / F.col("held")))
+        whole = Window.partitionBy("item")
+        rarest = whole.orderBy(F.desc("weight"), "name")
+        before = F.coalesce(F.sum("weight").over(rarest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        shares = scratch.store("shares", weighed.select(
+            "item", "size", "name", (F.col("weight") / F.sum("weight").over(whole)).alias("share"),
+            (before / F.sum("weight").over(whole)).alias("before")))
+        self.items = items.join(shares.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("name", "share"))).alias("known")), "item")
+        self.rare = shares.where(F.col("before") <= 1 - percent / 100 + 1e-9).select("size", "name", "item")
+
+    def bits(self) -> tuple[np.ndarray, np.uint64]:
+        """A table of bits that is set at the leading bits of every rare name, and how far to shift a name to get there."""
+        power = min(MOST_BITS, max(16, (32 * self.rare.count()).bit_length()))
+        places = self.rare.select(F.shiftrightunsigned("name", 64 - power).alias("place"))
+        octets = places.groupBy(F.shiftright("place", 3).alias("at")).agg(
+            F.expr("bit_or(shiftleft(1, cast(place % 8 as int)))").alias("octet")).toArrow()
+        table = np.zeros(1 << (power - 3), dtype=np.uint8)
+        table[octets["at"].to_numpy()] = octets["octet"].to_numpy()
+        return table, np.uint64(64 - power)
+
+
+def _hits(table: np.ndarray, shift: np.uint64, sizes: list[int]):
+    """Shingles of whole texts that may be rare ones: text key, ``size``, ``name``."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = np.ones(len(batch), dtype=bool)
-            clean[[hit[0] for hit in find_items(items, batch.column("text"), percent)]] = False
-            yield batch.filter(pa.array(clean))
-    return keep
+            for row, data, offsets in text_slices(pc.utf8_lower(batch.column("text"))):
+                codes, _, _, bounds = words(data, offsets, lower=False, separators=PUNCTUATION)
+                for size in sizes:
+                    names = run_names(codes, size)
+                    place = names >> shift
+                    at = np.flatnonzero((table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                    text = np.searchsorted(bounds, at, side="right") - 1
+                    inside = at + size <= bounds[text + 1]
+                    at, text = at[inside], pa.array(row + text[inside])
+                    if len(at):
+                        yield pa.RecordBatch.from_arrays(
+                            [*[batch.column(key).take(text) for key in TEXT_KEY], pa.array(np.full(len(at), size, np.int32)),
+                             pa.array(names[at].view(np.int64))], names=[*TEXT_KEY, "size", "name"])
+    return look_up
+
+
+def best_match(text: np.ndarray, item: np.ndarray, known: np.ndarray, shares: np.ndarray, size: int) -> tuple[float, int]:
+    """Largest share of an item's shingles in an aligned stretch of a text, and where the item begins there.
+
+    ``text`` and ``item`` are all shingles in order; ``known`` are the item's
+    distinct ones, sorted, with their ``shares``. Of equal shares, the one on which most shingles agree counts.
+    """
+    length = len(item) + size - 1
+    at = np.flatnonzero(np.isin(text, known))
+    if not len(at):
+        return 0.0, 0
+    which = np.searchsorted(known, text[at])
+    order = np.argsort(item, kind="stable")
+    places = item[order]
+    low, high = np.searchsorted(places, text[at], side="left"), np.searchsorted(places, text[at], side="right")
+    begins = np.repeat(at, high - low) - order[_ranges(low, high)]
+    begins, votes = np.unique(begins, return_counts=True)
+    slack = length // 10 + 1
+    first = np.searchsorted(at, begins - slack)
+    last = np.searchsorted(at, begins + length + slack - size, side="right")
+    found = [shares[np.unique(which[a:b])].sum() for a, b in zip(first.tolist(), last.tolist())]
+    share, _, place = max(zip(np.round(found, 12).tolist(), votes.tolist(), (-begins).tolist()))
+    return share, max(0, -place)
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers from each ``low`` up to before its ``high``, end to end."""
+    counts = high - low
+    return np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
 
 
-def _item_groups(benchmark: DataFrame, shingle_words: int, percent: int) -> Iterator[Items]:
-    """The benchmark's items in groups of bounded size, collected one at a time."""
-    known = benchmark.where("text is not null").select(
-        F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    groups = -(-known.count() // (ITEMS_PER_PASS // 2)) or 1
-    for group in range(groups):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).distinct().collect()
-        yield Items([tuple(row) for row in rows], shingle_words, percent)
+def _settled(percent: int):
+    """Candidates (a text beside an item) whose share reaches ``percent``."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept, shares, places = [], [], []
+            last, codes = None, None
+            for row, (key, size) in enumerate(zip(batch.column(TEXT_KEY[0]).to_pylist(), batch.column("size").to_pylist())):
+                if key != last:
+                    last, codes = key, next(_word_codes(batch.column("text").slice(row, 1)))
+                known = batch.column("known")[row].values
+                share, place = best_match(
+                    run_names(codes, size).view(np.int64), batch.column("names")[row].values.to_numpy(),
+                    known.field("name").to_numpy(), known.field("share").to_numpy(), size)
+                if 100 * share >= percent - 1e-9:
+                    kept, shares, places = [*kept, row], [*shares, share], [*places, place]
+            columns = [batch.column(name).take(pa.array(kept, pa.int64())) for name in (*TEXT_KEY, "item_id")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(shares, pa.float64()), pa.array(places, pa.int64())],
+                                             names=[*TEXT_KEY, "item_id", "similarity", "first_word"])
+    return settle
+
+
+def _found(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Distinct texts that hold an item: text key, ``item_id``, ``similarity``, ``first_word``."""
+    scratch, texts = Scratch(spark, "benchmark"), _with_key(documents)
+    items = Items(scratch, benchmark, shingle_words, percent)
+    sizes = [row[0] for row in items.rare.select("size").distinct().collect()]
+    hits = texts.where("text is not null").mapInArrow(_hits(*items.bits(), sizes), "text_key long, text_key_2 long, size int, name long").distinct()
+    candidates = scratch.store("candidates", hits.join(items.rare, ["size", "name"]).select(*TEXT_KEY, "item").distinct())
+    again = texts.join(candidates.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
+    beside = again.join(candidates, TEXT_KEY).join(items.items, "item").select(*TEXT_KEY, "text", "item_id", "size", "names", "known")
+    schema = "text_key long, text_key_2 long, item_id long, similarity double, first_word long"
+    return scratch.store("found", beside.mapInArrow(_settled(percent), schema))
 
 
 def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
@@ -164,15 +186,16 @@ def benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: Dat
     repeated documents are each reported, and other columns are ignored.
     Empty tables give an empty result.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, item_id long, similarity double, first_word long"
-    passes = [texts.mapInArrow(_search(items, percent), schema) for items in _item_groups(benchmark, shingle_words, percent)]
-    return reduce(DataFrame.unionByName, passes)
+    found = _found(spark, documents, benchmark, shingle_words, percent)
+    keyed = _with_key(documents, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), *TEXT_KEY)
+    return keyed.join(found, TEXT_KEY).select("doc_id", "item_id", "similarity", "first_word")
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
                       percent: int = 80) -> DataFrame:
     """The rows of ``documents`` in which ``benchmark_passages`` finds nothing, with all their columns."""
-    for items in _item_groups(benchmark, shingle_words, percent):
-        documents = documents.mapInArrow(_clean(items, percent), documents.schema)
-    return documents
+    found = _found(spark, documents, benchmark, shingle_words, percent)
+    leaks = found.select(*[F.col(key).alias(f"_found_{key}") for key in TEXT_KEY]).distinct()
+    text = F.col("text").cast("string")
+    same = (F.xxhash64(text) == F.col("_found_text_key")) & (F.xxhash64(F.lit(1), text) == F.col("_found_text_key_2")) & text.isNotNull()
+    return documents.join(leaks, same, "left_anti")

@@ -2,8 +2,8 @@
 
 The vocabulary file is always a parameter; its bytes travel to the executors
 inside the task, so workers need no file of their own. Ids are those of the
-``tokenizers`` library for the whole text, without added special tokens;
-strings that look like special tokens are ordinary text.
+``tokenizers`` library for the whole text, without special tokens put around
+it; a special token that the text itself spells out gets its own id.
 
 Texts are encoded piece by piece: a byte-level BPE of this kind never merges
 across the start of a word, so a text's ids are the ids of its pieces, one
@@ -32,7 +32,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         entries = self._tokenizer.get_vocab(with_added_tokens=False)
         self.size = self._tokenizer.get_vocab_size()
@@ -42,6 +42,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self._special):
+            return self._direct(text)  # such a token cuts the text wherever it stands
         first, *rest = text.split(" ")
         known = self._known
         missing = [piece for piece in dict.fromkeys(rest) if piece not in known]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.llm.decontamination import benchmark_passages, without_benchmark
 from barlake.llm.pseudonyms import pseudonymise_documents
@@ -75,6 +78,39 @@ def test_every_edited_item_that_keeps_enough_shingles_is_found(spark):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found} == {(n, n, 50) for n in range(len(items))}
 
 
+def test_what_is_found_does_not_depend_on_the_benchmarks_layout(spark):
+    chance = random.Random(12)
+    words = ["".join(chance.choices("abcdefghij", k=6)) for _ in range(3000)]
+    shared = chance.sample(words, 12)  # half of every third item: common among the items, so it weighs little
+    items = [[*(shared if n % 3 == 0 else chance.sample(words, 12)), *chance.sample(words, 12)] for n in range(240)]
+    rows = []
+    for number, item in enumerate(items):
+        edited = list(item)
+        edited[chance.choice((2, 21))] = "changed"
+        rows.append((number, " ".join([*chance.sample(words, 20), *edited])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    results = [sorted(map(tuple, benchmark_passages(spark, documents, benchmark.repartition(parts)).select(
+        "doc_id", "item_id", F.round("similarity", 9)).collect())) for parts in (1, 23)]
+    assert results[0] == results[1] == sorted(expected_passages(rows, items))
+
+
+def expected_passages(rows, items, size=5):
+    """Weighted share of each item's shingles in each whole text; every text here holds an item in one stretch at most."""
+    def runs(words):
+        return {tuple(words[i: i + size]) for i in range(len(words) - size + 1)}
+
+    known = [runs(item) for item in items]
+    held = Counter(run for one in known for run in one)
+    for number, text in rows:
+        mine = runs(text.split())
+        for item, one in enumerate(known):
+            weight = {run: math.log1p(len(items) / held[run]) for run in one}
+            share = sum(weight[run] for run in one & mine) / sum(weight.values())
+            if share >= 0.8:
+                yield number, item, round(share, 9)
+
+
 @pytest.fixture
 def hidden(spark):
     texts = ["Call +1 (017) 555-7713 or card 4532015112830366, 4532 0151 1283 0366.", "again 4532015112830366 at 10.0.0.7 on 2021-03-05",

@@ -24,8 +24,10 @@ def tokenizer():
 def test_pieces_give_the_ids_of_whole_texts(tokenizer):
     encoder = TextEncoder(read_vocabulary(vocabulary_path()))
     odd = ["", " ", "a  \n b", "x \n y \t\tz\n\n", "don't  stop\x1cnow\xa0 ok ", "\n\n \nA", "日本 語　テ", "12ab!!?\r\n q", "a\n b"]
+    odd += ["<|endoftext|>", "<|endoftext|> first, then more", "in the<|endoftext|>middle, twice <|endoftext|> here", "last <|endoftext|>", "<|endoftext"]
     for text in [*odd, *[row[1] or "" for row in corpus()]]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_to_id("<|endoftext|>") in np.frombuffer(encoder.encode("a <|endoftext|> b"), "<u4")
 
 
 def test_every_document_is_read_back_by_key(spark, tokenizer):
