@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from barlake import queries as q
+from barlake.functions.calendar import near_dates
 from barlake.operators import daily, keys
 from barlake.session import new_table_name, new_work_dir
 from barlake.sources import bar_table, tables
@@ -105,3 +106,24 @@ def test_the_rest_source_is_the_python_step(spark):
                                     "date_from string, date_to string")
     plan = plan_text(rest.fetch_responses(plan_df, lambda params: (200, "{}", None)))
     assert "MapInPandas" in plan
+
+
+def test_loads_read_only_row_groups_near_their_days(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(bar_table, "append_rows", lambda rows, name: seen.append(plan_text(rows)))
+    q.load_bars(spark, small)
+    scans = [line for line in seen[0].splitlines() if "FileScan parquet" in line and "intraday_prices" in line]
+    assert scans and all("GreaterThanOrEqual(timestamp" in line and "LessThan(timestamp" in line for line in scans)
+    assert all("ReadSchema: struct<ticker:string,timestamp:timestamp_ntz>" in line for line in scans)  # keys alone, no id
+    for job in (q.new_bars, q.conflicting_revisions, q.affected_ticker_days, q.assign_ids, q.replay_all_runs):
+        assert "GreaterThanOrEqual(timestamp" in plan_text(job(spark, small)), job.__name__
+
+
+def test_date_bounds_cover_all_days_in_few_ranges(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=7 * k + k % 5) for k in range(200)]
+    times = spark.sql("SELECT explode(sequence(DATE'2019-12-30', DATE'2024-01-01')) AS day").selectExpr("day", "cast(day AS timestamp_ntz) AS t")
+    for listed, most in ((days, 64), (days[:3], 64), (days, 1), ([], 64)):
+        let_in = {r.day for r in times.where(near_dates(times["t"], listed, most)).collect()}
+        assert set(listed) <= let_in
+        assert len(let_in) == len(listed) or len(listed) > most
+    assert not times.where(near_dates(times["t"], days[:1])).where("day <> DATE'2020-01-01'").count()

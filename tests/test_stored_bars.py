@@ -19,7 +19,7 @@ from barlake.functions.calendar import utc_text
 from barlake.functions.text import canonical_ticker
 from barlake.operators import analytics, quality
 from barlake.operators.daily import daily_ohlcv
-from barlake.plans import load
+from barlake.plans import load, views
 from barlake.schema import BAR_SCHEMA
 from barlake.session import new_table_name, new_work_dir, scoped_conf
 from barlake.sources import archive, bar_table, rest, tables
@@ -85,6 +85,18 @@ def test_command_line_loads_into_a_lasting_table(spark, small, tmp_path, capsys)
     spark.sql("DROP TABLE bars")
 
 
+def test_a_stored_view_is_found_behind_a_temporary_one(spark, small):
+    name = new_table_name("bars")
+    bar_table.copy_into_new_table(spark, tables.stored_bars(spark, small).limit(20), name, new_work_dir(spark, "bars"))
+    view = new_table_name("daily")
+    spark.range(3).createOrReplaceTempView(view)  # would be found first
+    expected = rows_of(daily_ohlcv(spark.table(name)))
+    assert_same_rows(rows_of(views.publish_ohlcv_view(spark, name, view, lasting=True)), expected)
+    for session in (spark, spark.newSession()):
+        assert_same_rows(rows_of(session.table(view)), expected)
+    spark.sql(f"DROP VIEW {view}")
+
+
 def test_a_heavy_day_is_written_by_several_tasks(spark):
     name, location = new_table_name("bars"), new_work_dir(spark, "bars")
     bar_table.ensure_bar_table(spark, name, location)
