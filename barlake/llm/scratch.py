@@ -28,6 +28,15 @@ class Scratch:
         """A fresh folder name within this job's folder."""
         return f"{self._path}/{name}-{uuid.uuid4().hex[:8]}"
 
+    def qualified(self, name: str) -> str:
+        """A fresh folder name with its scheme, for tasks that open files without Spark.
+
+        Without a scheme a path means the cluster's file system to Spark, but a worker's own disk to others.
+        """
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder(name))
+        full = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        return full.replace("file:/", "file:///", 1) if full.startswith("file:/") and not full.startswith("file://") else full
+
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Write ``frame`` and return it read back; an earlier table of that name is removed afterwards."""
         path = self.folder(name)

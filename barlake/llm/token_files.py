@@ -35,6 +35,9 @@ from barlake.llm.token_ids import encoder_for, read_vocabulary
 #: Keys per part of the index, on average.
 PART_KEYS = 50_000
 
+#: Levels after which two keys must have the same code; distinct codes need about ten.
+MOST_LEVELS = 64
+
 _PLACE = "doc_id long, copy long, shard string, first long, n_tokens long"
 _SLOT = np.dtype([("fingerprint", "<u4"), ("shard", "<i4"), ("first", "<i8"), ("n_tokens", "<i8")])
 
@@ -84,6 +87,8 @@ def build_levels(codes: np.ndarray) -> list[np.ndarray]:
     """
     levels = []
     while len(codes):
+        if len(levels) == MOST_LEVELS:
+            raise ValueError(f"{len(codes)} keys share their code with another key")
         places = _places(codes, len(levels), 2 * len(codes) + 1)
         alone = np.bincount(places, minlength=2 * len(codes) + 1) == 1
         levels.append(alone)
@@ -197,7 +202,7 @@ def write_token_files(spark: SparkSession, documents: DataFrame, vocabulary_path
     scratch = Scratch(spark, "token-files")
     vocabulary = read_vocabulary(vocabulary_path)
     width = 2 if max(encoder_for(vocabulary).size, end_id + 1) <= 1 << 16 else 4
-    folder = scratch.folder("ids")
+    folder = scratch.qualified("ids")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     places = scratch.store("documents", ordered.mapInArrow(_write_shards(vocabulary, folder, end_id, width), _PLACE))

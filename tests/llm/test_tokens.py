@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from barlake.llm.packing import best_fit, pack_documents
 from barlake.llm.queries import vocabulary_path
-from barlake.llm.token_files import write_token_files
+from barlake.llm.token_files import build_levels, write_token_files
 from barlake.llm.token_ids import TextEncoder, read_vocabulary
 from tests.llm.texts import SCHEMA, corpus
 
@@ -41,6 +41,16 @@ def test_every_document_is_read_back_by_key(spark, tokenizer):
     assert write_token_files(spark, spark.createDataFrame([], SCHEMA), vocabulary_path()).documents.count() == 0
 
 
+def test_ids_lie_on_the_file_system_that_spark_means(spark):
+    files = write_token_files(spark, spark.createDataFrame([(1, "a b", None, None)], SCHEMA), vocabulary_path())
+    assert files.folder.startswith("file:///")  # the tests' shared folder is given without a scheme
+
+
+def test_keys_with_equal_codes_are_refused():
+    with pytest.raises(ValueError, match="share their code"):
+        build_levels(np.array([5, 9, 5], dtype=np.uint64))
+
+
 def test_packing_is_whole_gapless_and_tight(spark, tokenizer):
     rows = corpus()
     pieces = pack_documents(spark, spark.createDataFrame(rows, SCHEMA), vocabulary_path(), capacity=256, end_id=0).collect()
