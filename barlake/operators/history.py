@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.calendar import bar_day
 from barlake.operators.keys import dedupe_bars
-from barlake.schema import BAR_KEY, BAR_VALUES
+from barlake.schema import BAR_KEY, BAR_VALUES, PRICE_VALUES
 
 #: Bars are told apart by the interval they were asked for: a minute and an hour bar can share a time.
 SERIES = ["interval", *BAR_KEY]
@@ -31,6 +31,26 @@ def bar_history(candidates: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("known_from"), F.lead("fetched_at").over(arrivals).alias("known_to"))
 
 
+def revisions(stored: DataFrame, received: DataFrame) -> DataFrame:
+    """Stored bars that the service has since corrected: ``id``, values ``held`` and ``latest``, and ``revised_by``.
+
+    ``received`` are valid records with ``arrival`` and the ``interval`` of their
+    request. A bar belongs to the minute or hour records of its key if one of
+    them has its values; where both do, it can't be told which to follow, and
+    the bar is left out. ``revised_by`` is the answer with the latest values.
+    """
+    held = stored.select("id", *BAR_KEY, F.struct(*PRICE_VALUES).alias("held"))
+    sent = received.where(F.col("interval").isin("minute", "hour")).select(
+        *BAR_KEY, "interval", "arrival", F.struct(F.struct(*PRICE_VALUES).alias("values"), "response_id").alias("sent"))
+    series = sent.join(held, BAR_KEY).groupBy("id", "interval").agg(
+        F.first("held").alias("held"), F.max_by("sent", "arrival").alias("last"),
+        F.bool_or(F.col("sent.values").eqNullSafe(F.col("held"))).alias("known"))
+    single = series.where("known").groupBy("id").agg(
+        F.count(F.lit(1)).alias("series"), F.first("held").alias("held"), F.first("last").alias("last"))
+    changed = (F.col("series") == 1) & ~F.col("last.values").eqNullSafe(F.col("held"))
+    return single.where(changed).select("id", "held", F.col("last.values").alias("latest"), F.col("last.response_id").alias("revised_by"))
+
+
 def first_received(archived: DataFrame, logged: DataFrame) -> DataFrame:
     """The bars that the archive and then the log would give an empty table: first record of each key.
 

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import (
-    analytics, backfill, daily, history, imputation, keys, quality, response_fields as fields, response_log, responses, select,
-    watchlists)
+    analytics, backfill, daily, history, imputation, intervals, keys, quality, response_fields as fields, response_log, responses,
+    select, trading, watchlists)
 from barlake.operators import job_status as status
-from barlake.plans import cleaning, load, refresh, replay, store, views
+from barlake.plans import cleaning, corrections, load, refresh, replay, store, views
 from barlake.plans.ingest import ingest_run as run_ingest
+from barlake.schema import BAR_COLUMNS
 from barlake.session import new_table_name, new_work_dir, shared_dir
 from barlake.sources import archive, bar_table, jobs, tables
 from barlake.sources.files import exists, kept
@@ -557,6 +558,45 @@ def ticker_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.ticker_risk(daily_ohlcv(spark, base_dir))
 
 
+def watchlist_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worth of each job's watchlist over the stored history, 100 at its start."""
+    return watchlists.watchlist_index(tables.job_specs(spark, base_dir), daily_ohlcv(spark, base_dir))
+
+
+def daily_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moving averages, MACD and RSI of every ticker and day."""
+    return trading.daily_indicators(daily_ohlcv(spark, base_dir))
+
+
+def breakout_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The trades that a breakout rule with a trailing stop would have made."""
+    return trading.breakout_trades(daily_ohlcv(spark, base_dir))
+
+
+def apply_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A copy of the stored table with the service's later corrections; ``revised_by`` names the answer that made one."""
+    name, replaced = new_part(spark), new_work_dir(spark, "replaced-values")
+    received = responses.candidate_bars(_log(spark, base_dir), ["interval"])
+    corrections.write_revised_bars(spark, _bars(spark, base_dir), received, name, replaced)
+    revised_by = spark.read.parquet(replaced).select("id", "revised_by")
+    return bar_table.scan_bar_table(spark, name).drop("day").join(revised_by, "id", "left")
+
+
+def split_by_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored bars written as a table of minute bars and one of hour bars; both read back with their interval."""
+    parts = {interval: new_part(spark) for interval in ("minute", "hour")}
+    received = responses.candidate_bars(_log(spark, base_dir), ["interval"])
+    corrections.write_split_bars(spark, _bars(spark, base_dir), received, parts["minute"], parts["hour"])
+    minute, hour = (spark.table(name).select("id", F.lit(interval).alias("interval"), *BAR_COLUMNS[1:]) for interval, name in parts.items())
+    return minute.unionByName(hour)
+
+
+def minute_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's minute bars as an evenly spaced series without gaps within a date."""
+    received = responses.candidate_bars(_log(spark, base_dir), ["interval"])
+    return intervals.minute_grid(intervals.with_interval(_bars(spark, base_dir), received).where("interval = 'minute'"))
+
+
 def clean_bar_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored bars written as an analysis-ready table; bars that don't fit are set aside with a reason."""
     name = new_part(spark)

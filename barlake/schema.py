@@ -15,6 +15,9 @@ BAR_KEY = ["ticker", "timestamp"]
 #: Value columns of a bar, in stored order.
 BAR_VALUES = ["open", "high", "low", "close", "volume", "ext_hours"]
 
+#: The numbers among them, which every valid record has.
+PRICE_VALUES = ["open", "high", "low", "close", "volume"]
+
 #: Columns of the stored bar table, in order (without the ``day`` partition column).
 BAR_COLUMNS = ["id", "ticker", "timestamp", "open", "high", "low", "close", "volume", "ext_hours"]
 
