@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.scratch import Scratch
+from barlake.llm.scratch import Scratch, join_spread
 from barlake.llm.sequences import (
     byte_names, joined, leftmost_smallest, name_at, run_names, text_slices, windows_inside, words)
 
-_BLOCK = "bucket long, content long, row_key long, start int, windows int, anchor int, open boolean"
+#: Columns that tell texts apart; a hash alone would mix up some of billions of texts.
+TEXT_KEY = ["doc", "row_key"]
+
+_BLOCK = "bucket long, content long, doc long, row_key long, start int, windows int, anchor int, open boolean"
 _PIECE = "struct<start:int,windows:int,anchor:int,bucket:bigint,open:boolean>"
 
 
@@ -57,10 +60,14 @@ class Windows:
         return name_at(names, self.short, self.length - less, positions)
 
 
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack([batch.column(name).to_numpy(zero_copy_only=False) for name in TEXT_KEY])
+
+
 def _blocks(kind: Windows):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("row_key").to_numpy(zero_copy_only=False)
+            keys = _keys(batch)
             for row, data, offsets in text_slices(batch.column("text")):
                 names, bounds, total = kind.names(data, offsets)
                 at = np.flatnonzero(windows_inside(bounds, kind.length, total))
@@ -72,7 +79,7 @@ def _blocks(kind: Windows):
                 text = np.searchsorted(bounds, at[first], side="right") - 1
                 text_start = bounds[text]
                 content = joined(joined(kind.at(names, at[first]), kind.at(names, at[last])), (last - first).astype(np.uint64))
-                yield _batch(names[anchors[first]], content, keys[row + text], at[first] - text_start, last - first + 1,
+                yield _batch(names[anchors[first]], content, keys[:, row + text], at[first] - text_start, last - first + 1,
                              anchors[first] - text_start, np.ones(len(first), bool))
     return cut
 
@@ -80,14 +87,14 @@ def _blocks(kind: Windows):
 def _batch(bucket, content, keys, start, windows, anchor, is_open) -> pa.RecordBatch:
     ints = [pa.array(column.astype(np.int32)) for column in (start, windows, anchor)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)), pa.array(keys), *ints, pa.array(is_open)],
-        names=["bucket", "content", "row_key", "start", "windows", "anchor", "open"])
+        [pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)), *map(pa.array, keys), *ints, pa.array(is_open)],
+        names=["bucket", "content", *TEXT_KEY, "start", "windows", "anchor", "open"])
 
 
 def _finer(kind: Windows, size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("row_key").to_numpy(zero_copy_only=False)
+            keys = _keys(batch)
             pieces = batch.column("pieces")
             for row, data, offsets in text_slices(batch.column("text")):
                 names, bounds, _ = kind.names(data, offsets)
@@ -107,14 +114,14 @@ def _finer(kind: Windows, size: int):
                 shared_part = bounds[text] + anchor[piece] + (chunk[first] + 1) * size - 1  # lies in every window of the chunk
                 core = kind.at(names, shared_part, less=size - 1)
                 yield _batch(joined(bucket[piece].view(np.uint64), core), content,
-                             keys[row + text], at[first], last - first + 1, anchor[piece], is_open[piece])
+                             keys[:, row + text], at[first], last - first + 1, anchor[piece], is_open[piece])
     return cut
 
 
 def repeated_windows(scratch: Scratch, texts: DataFrame, unit: str, length: int, cuts: tuple[int, ...]) -> DataFrame:
-    """Spans of repeated windows: ``row_key``, ``spans`` (an array of ``start``, ``windows``).
+    """Spans of repeated windows: ``TEXT_KEY``, ``spans`` (an array of ``start``, ``windows``).
 
-    ``texts`` has ``row_key`` (equal only for rows with equal text) and
+    ``texts`` has the columns of ``TEXT_KEY`` (all equal only for rows with equal text) and
     ``text``. A span covers the windows that start at ``start`` and the next
     ``windows - 1`` positions, counted in tokens from the text's beginning; spans may
     touch or repeat. ``cuts`` gives the windows per block of each finer pass
@@ -126,27 +133,28 @@ def repeated_windows(scratch: Scratch, texts: DataFrame, unit: str, length: int,
     for turn, size in enumerate((*[min(cut, kind.short) for cut in cuts], 0)):
         buckets = blocks.groupBy("bucket").agg(
             F.count(F.lit(1)).alias("members"), (F.min("content") != F.max("content")).alias("mixed"))
-        shared = scratch.store("shared", blocks.join(buckets.where("members > 1").select("bucket", "mixed"), "bucket"))
-        whole = shared.where("not mixed and open").select("row_key", "start", "windows")
+        buckets = scratch.store("buckets", buckets.where("members > 1"))
+        shared = scratch.store("shared", join_spread(blocks, buckets, ["bucket"]))
+        whole = shared.where("not mixed and open").select(*TEXT_KEY, "start", "windows")
         contents = shared.where("mixed").groupBy("bucket", "content").agg(
             F.count(F.lit(1)).alias("members"),
-            F.min(F.struct("row_key", "start", "windows", "anchor", "open")).alias("one"))
+            F.min(F.struct(*TEXT_KEY, "start", "windows", "anchor", "open")).alias("one"))
         contents = scratch.store("contents", contents)
-        repeated = contents.where("members > 1").select("bucket", "content")
-        more = shared.where("mixed and open").join(repeated, ["bucket", "content"], "left_semi")
-        spans.append(scratch.store(f"spans-{turn}", whole.unionByName(more.select("row_key", "start", "windows"))))
+        repeated = contents.where("members > 1").select("bucket", "content", "members")
+        more = join_spread(shared.where("mixed and open"), repeated, ["bucket", "content"])
+        spans.append(scratch.store(f"spans-{turn}", whole.unionByName(more.select(*TEXT_KEY, "start", "windows"))))
         if not size:
             break
-        pieces = contents.select("one.row_key", F.struct(
+        pieces = contents.select(*[f"one.{name}" for name in TEXT_KEY], F.struct(
             "one.start", "one.windows", "one.anchor", "bucket",
             (F.col("one.open") & (F.col("members") == 1)).alias("open")).cast(_PIECE).alias("piece"))
-        pieces = pieces.groupBy("row_key").agg(F.collect_list("piece").alias("pieces"))
-        blocks = scratch.store("blocks", texts.join(pieces, "row_key").mapInArrow(_finer(kind, size), _BLOCK))
-    scratch.drop("blocks", "shared", "contents")
+        pieces = pieces.groupBy(*TEXT_KEY).agg(F.collect_list("piece").alias("pieces"))
+        blocks = scratch.store("blocks", texts.join(pieces, TEXT_KEY).mapInArrow(_finer(kind, size), _BLOCK))
+    scratch.drop("blocks", "buckets", "shared", "contents")
     every = spans[0]
     for more in spans[1:]:
         every = every.unionByName(more)
-    return every.groupBy("row_key").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
+    return every.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
 
 
 def covered(spans: pa.Array, bounds: np.ndarray, total: int, length: int) -> np.ndarray:
@@ -160,6 +168,6 @@ def covered(spans: pa.Array, bounds: np.ndarray, total: int, length: int) -> np.
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and a ``row_key`` that rows share only when both are equal."""
+    """``doc_id``, ``text`` and the columns of ``TEXT_KEY``, which rows share only when both are equal."""
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return source.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return source.withColumns({"doc": F.coalesce("doc_id", F.lit(0)), "row_key": F.xxhash64("doc_id", "text")})

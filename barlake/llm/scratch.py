@@ -54,6 +54,19 @@ class Scratch:
                 remove_tree(self.spark, path)
 
 
+def join_spread(rows: DataFrame, keys: DataFrame, on: list[str], most: int = 1000) -> DataFrame:
+    """``rows`` joined to ``keys``, which has one row per key and the number of rows with it, ``members``.
+
+    All rows of a key would meet in one task. Fewer than ``most`` keys can each hold more than
+    one in ``most`` rows, so these are broadcast and their rows stay where they are; the rest is shuffled.
+    """
+    total = keys.agg(F.sum("members")).first()[0] or 0
+    frequent = F.col("members") * most > total
+    few = keys.where(frequent)
+    others = rows.join(F.broadcast(few.select(*on)), on, "left_anti").join(keys.where(~frequent), on)
+    return rows.join(F.broadcast(few), on).unionByName(others).drop("members")
+
+
 def ranked(scratch: Scratch, name: str, frame: DataFrame, order: list[str], size: str | None = None) -> DataFrame:
     """``frame`` sorted by ``order`` over all partitions, with ``rank``: the number of rows before each row.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm.repeats import covered, keyed_texts, repeated_windows
+from barlake.llm.repeats import TEXT_KEY, covered, keyed_texts, repeated_windows
 from barlake.llm.scratch import Scratch
 from barlake.llm.sequences import text_slices, words
 
@@ -53,5 +53,5 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, length:
     """
     texts = keyed_texts(documents)
     spans = repeated_windows(Scratch(spark, "repeated-passages"), texts, "words", length, cuts=(1,))
-    return texts.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, TEXT_KEY, "left").select("doc_id", "text", "spans").mapInArrow(
         _without_passages(length), "doc_id long, kept string, n_words long, n_removed long")

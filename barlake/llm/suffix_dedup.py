@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm.repeats import covered, keyed_texts, repeated_windows
+from barlake.llm.repeats import TEXT_KEY, covered, keyed_texts, repeated_windows
 from barlake.llm.scratch import Scratch
 from barlake.llm.sequences import text_slices
 
@@ -52,5 +52,5 @@ def remove_repeated_bytes(spark: SparkSession, documents: DataFrame, length: int
     """
     texts = keyed_texts(documents)
     spans = repeated_windows(Scratch(spark, "repeated-bytes"), texts, "bytes", length, cuts=(16, 1))
-    return texts.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    return texts.join(spans, TEXT_KEY, "left").select("doc_id", "text", "spans").mapInArrow(
         _without_repeats(length), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

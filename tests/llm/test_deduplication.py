@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 
 from barlake.llm.jaccard_join import one_of_each_group, similar_documents
+from barlake.llm.repeats import repeated_windows
+from barlake.llm.scratch import Scratch, join_spread
 from barlake.llm.substring_dedup import remove_repeated_passages
 from barlake.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.texts import SCHEMA, corpus
@@ -89,3 +91,19 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (similar_documents, one_of_each_group, remove_repeated_bytes, remove_repeated_passages):
         assert operator(spark, empty).count() == 0
+
+
+def test_texts_with_the_same_hash_keep_their_own_cuts(spark):
+    repeated = "a b c d e f g h"
+    rows = [(1, 5, f"x {repeated}"), (2, 5, f"{repeated} y z"), (3, 5, "nothing of the kind is in here")]
+    texts = spark.createDataFrame(rows, "doc long, row_key long, text string")
+    found = repeated_windows(Scratch(spark, "windows"), texts, "words", 8, cuts=(1,)).collect()
+    assert {(r.doc, span.start, span.windows) for r in found for span in r.spans} == {(1, 1, 1), (2, 0, 1)}
+
+
+def test_frequent_keys_are_joined_like_others(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 700) as key", "id as value")
+    keys = rows.groupBy("key").count().withColumnRenamed("count", "members").where("key % 5 <> 1").selectExpr("*", "key * 2 as twice")
+    for most in (2, 100, 10**6):
+        assert sorted_rows(join_spread(rows, keys, ["key"], most).collect()) == sorted_rows(rows.join(keys.drop("members"), "key").collect())
+    assert join_spread(rows, keys.limit(0), ["key"]).isEmpty()
