@@ -174,7 +174,7 @@ def _whole_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     blocks = tiles.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     spread = tiles.join(blocks, "tile").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    spread = spread.select("tile", "set_key", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    spread = spread.select("tile", "set_key", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     entered = tiles.groupBy("set_key").agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
     full = spread.join(sets.select("set_key", "shingles").join(entered, "set_key"), "set_key")
     return full.groupBy("tile", "low", "high").applyInArrow(_compare_tile(percent), "a long, b long")
@@ -182,8 +182,9 @@ def _whole_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _compare_tile(percent: int):
     def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        tile = key[0].as_py()
+        tile, low, high = (k.as_py() for k in key)
         names, groups = members["set_key"].to_numpy(), members["component"].to_numpy().copy()
+        side = members["own"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
         entered = [np.array(t) for t in members["tiles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
@@ -195,7 +196,10 @@ def _compare_tile(percent: int):
             bits[row] = np.packbits(filled).view(np.uint64)
         filled, found = np.bitwise_count(bits).sum(axis=1, dtype=np.int64), []
         for row in range(len(sets) - 1):
-            others = row + 1 + np.flatnonzero(groups[row + 1:] != groups[row])
+            apart = groups[row + 1:] != groups[row]
+            if low != high:  # pairs inside a block are compared by the task that has this block alone
+                apart &= side[row + 1:] != side[row]
+            others = row + 1 + np.flatnonzero(apart)
             both = np.bitwise_count(bits[others] & bits[row]).sum(axis=1, dtype=np.int64)
             most = np.minimum(sizes[row] - filled[row] + both, sizes[others] - filled[others] + both)
             for other in others[100 * most >= percent * (sizes[row] + sizes[others] - most)].tolist():
@@ -247,6 +251,7 @@ def _labelled(spark: SparkSession, source: DataFrame, shingle_words: int, percen
     return profiles.join(classes.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "row_key", "n_shingles", F.coalesce("component", "set_key").alias("class"))
 
+
 def similar_documents(spark: SparkSession, documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``n_shingles``, ``component_id``.
 

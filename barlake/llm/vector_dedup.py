@@ -40,6 +40,9 @@ MOVE = 4096
 #: Vectors from which the spread is estimated, rows compared at a time, and most bits that name a bucket.
 _SAMPLE, _ROWS, _MOST_BITS = 500, 256, 40
 
+#: First passes whose buckets order the vectors within a bucket; blocks are rarely uniform in more of them.
+_LEADING = 4
+
 
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Key of each usable vector's values, and the values as packed doubles; null for vectors that link with nothing."""
@@ -61,6 +64,12 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["vec_id", "class", "vector"])
 
 
+def _named(vectors: np.ndarray, turn: int, bits: int) -> np.ndarray:
+    """Bucket of each row of ``vectors`` in pass ``turn``."""
+    directions = np.random.default_rng((turn, vectors.shape[1])).standard_normal((vectors.shape[1], bits))
+    return ((vectors @ directions > 0) << np.arange(bits)).sum(axis=1)
+
+
 def _buckets(passes: int, bits: int):
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,8 +80,7 @@ def _buckets(passes: int, bits: int):
                 mine = np.flatnonzero(sizes == size)
                 stacked = np.stack([vectors[i] for i in mine])
                 for turn in range(passes):
-                    directions = np.random.default_rng((turn, int(size))).standard_normal((size, bits))
-                    buckets[mine, turn] = ((stacked @ directions > 0) << np.arange(bits)).sum(axis=1)
+                    buckets[mine, turn] = _named(stacked, turn, bits)
             lists = pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * passes, pa.array(buckets.ravel()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("class", "copies", "vector")), lists],
                                              names=["class", "copies", "vector", "buckets"])
@@ -92,16 +100,21 @@ def _merged(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
     return label[root]
 
 
-def _compare(threshold: float):
+def _compare(threshold: float, bits: int):
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         turn, left, right = (k.as_py() for k in key)
         rows = rows.sort_by([("block", "ascending"), ("class", "ascending")])
         classes, copies = rows["class"].to_numpy(), rows["copies"].to_numpy()
-        buckets = np.array(rows["buckets"].to_pylist(), dtype=np.int64)
         vectors = [np.frombuffer(v, np.float64) for v in rows["vector"].to_pylist()]
         sizes, own = np.array([len(v) for v in vectors]), rows["block"].to_numpy() == left
         links, root = np.zeros(len(rows)), np.arange(len(rows))
-        groups, member = np.unique(np.stack([buckets[:, turn], sizes]), axis=1, return_inverse=True)
+        earlier = np.zeros((turn, len(rows)), np.int64)  # made anew from the vectors, which is cheaper than moving them
+        for size in np.unique(sizes):
+            mine = np.flatnonzero(sizes == size)
+            stacked = np.stack([vectors[i] for i in mine])
+            for before in range(turn):
+                earlier[before, mine] = _named(stacked, before, bits)
+        groups, member = np.unique(np.stack([rows["bucket"].to_numpy(), sizes]), axis=1, return_inverse=True)
         order = np.argsort(member, kind="stable")
         for mine in np.split(order, np.cumsum(np.bincount(member.ravel()))[:-1]):
             ones, others = mine[own[mine]], mine if left == right else mine[~own[mine]]
@@ -116,9 +129,9 @@ def _compare(threshold: float):
                 first, second = np.nonzero(some @ unit.T >= threshold)
                 first, second = part[first], others[second]
                 new = first < second
-                for earlier in range(turn):  # pairs that an earlier pass has compared were counted there
+                for buckets in earlier:  # pairs that an earlier pass has compared were counted there
                     first, second = first[new], second[new]
-                    new = buckets[first, earlier] != buckets[second, earlier]
+                    new = buckets[first] != buckets[second]
                 first, second = first[new], second[new]
                 links += np.bincount(first, copies[second], len(rows)) + np.bincount(second, copies[first], len(rows))
                 root = _merged(root, first, second)
@@ -160,9 +173,9 @@ def _sampled_cosines(classes: DataFrame) -> np.ndarray:
 
 
 def _block_pairs(order: DataFrame, passes: int) -> DataFrame:
-    """Blocks to compare, ``turn``, ``left``, ``right``: those that share a bucket, unless an earlier pass had both in one."""
-    earlier = [F.when((F.col("turn") > turn) & (F.min(F.col("buckets")[turn]) == F.max(F.col("buckets")[turn])),
-                      F.min(F.col("buckets")[turn]) * passes + turn) for turn in range(passes)]
+    """Blocks to compare, ``turn``, ``left``, ``right``: those that share a bucket, unless a leading pass before had both in one."""
+    earlier = [F.when((F.col("turn") > turn) & (F.min(F.col("leading")[turn]) == F.max(F.col("leading")[turn])),
+                      F.min(F.col("leading")[turn]) * passes + turn) for turn in range(min(passes, _LEADING))]
     blocks = order.groupBy("turn", "block").agg(
         F.min("bucket").alias("low"), F.max("bucket").alias("high"), F.array_compact(F.array(*earlier)).alias("known"))
     right = blocks.select("turn", F.col("block").alias("right"), F.col("low").alias("high"), F.col("known").alias("other"))
@@ -190,14 +203,14 @@ def similar_vectors(spark: SparkSession, embeddings: DataFrame, threshold: float
     passes, bits = passes_needed(count, threshold, cosines), bits_needed(count, threshold, cosines)
     placed = scratch.store("placed", classes.mapInArrow(
         _buckets(passes, bits), "class long, copies long, vector binary, buckets array<long>"))
-    turns = placed.select("class", "buckets", F.posexplode("buckets").alias("turn", "bucket"))
-    order = ranked(scratch, "order", turns, ["turn", "bucket", "buckets", "class"])
+    turns = placed.select("class", F.slice("buckets", 1, _LEADING).alias("leading"), F.posexplode("buckets").alias("turn", "bucket"))
+    order = ranked(scratch, "order", turns, ["turn", "bucket", "leading", "class"])
     order = order.withColumn("block", F.expr(f"(rank % {max(count, 1)}) div {BLOCK}"))
     pairs = scratch.store("pairs", _block_pairs(order, passes))
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    entries = order.select("class", "turn", "block").join(sides, ["turn", "block"]).join(placed, "class")
+    entries = order.select("class", "turn", "bucket", "block").join(sides, ["turn", "block"]).join(placed.drop("buckets"), "class")
     found = scratch.store("found", entries.groupBy("turn", "left", "right").applyInArrow(
-        _compare(threshold), "class long, links long, other long"))
+        _compare(threshold, bits), "class long, links long, other long"))
     component = connected_components(scratch, "components", found.select(F.col("class").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("class").agg(F.sum("links").alias("links"))
     known = classes.select("class", "copies").join(links, "class", "left").join(
