@@ -1,7 +1,8 @@
 """Replacing personal numbers, dates and addresses by pseudonyms of the same format.
 
 Values found by pattern are validated first: card numbers by their check
-digit, network addresses by their octets, dates by the calendar. A keyed
+digit, social security numbers by their parts, network addresses by their
+octets, dates by the calendar. A keyed
 Feistel network then permutes all values of a format among themselves, so a
 card number becomes another valid card number, a date another date, and equal
 values stay equal in every document. Without the key no pseudonym can be traced
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 _EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}"
 _PHONE = r"(?<![\w+.])(?:\+\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-])"
+_FOREIGN_PHONE = r"(?<![\w+.])\+\d{1,3}[ .-]\d{1,4}(?:(?:[ .-]\d{2}){4}|(?:[ .-]\d{2,4}){2,3})(?![\w-])"
+_SOCIAL = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 _CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"
 _ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-_DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-])"
+_DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}(?=T\d{2}:)|(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]))"
 _TOKEN = r"""(?<=["'])[0-9a-fA-F]{32,64}(?=["'])"""
 
 #: All formats; the look-ahead skips positions that cannot begin a value.
-PATTERN = "(?=[A-Za-z0-9._%+(-])(?:" + "|".join([_EMAIL, _PHONE, _CARD, _ADDRESS, _DATE, _TOKEN]) + ")"
+PATTERN = "(?=[A-Za-z0-9._%+(-])(?:" + "|".join([_EMAIL, _PHONE, _FOREIGN_PHONE, _SOCIAL, _CARD, _ADDRESS, _DATE, _TOKEN]) + ")"
 
 #: Dates from 1900-01-01 on are permuted within this many days (up to 2099-11-14); others stay.
 _FIRST_DAY, _DAYS = "1900-01-01", (250, 292)
@@ -96,8 +99,20 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
-    national = F.right(digits, F.lit(10))
-    return _in_format(value, F.concat(F.left(digits, F.length(digits) - 10), permuted_digits(national, key, "phone")))
+    country = F.regexp_extract(value, r"^\+(\d+)", 1)
+    national = F.substring(digits, F.length(country) + 1, F.length(digits))
+    return _in_format(value, F.concat(country, permuted_digits(national, key, "phone")))
+
+
+def _social(value: Column, digits: Column, key: str) -> Column:
+    """A social security number; areas 000, 666 and from 900 on, group 00 and serial 0000 are never given out."""
+    area, group, serial = (F.substring(digits, start, size).cast("long") for start, size in ((1, 3), (4, 2), (6, 4)))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+    other = permuted(number, F.lit(898 * 99), F.lit(9999), key, "social")
+    place = _quotient(other, F.lit(99 * 9999))
+    parts = ((place + F.when(place >= 665, 2).otherwise(1), 3), (_quotient(other, F.lit(9999)) % 99 + 1, 2), (other % 9999 + 1, 4))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    return F.when(valid, F.concat_ws("-", *[F.lpad(part.cast("string"), size, "0") for part, size in parts])).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -131,6 +146,14 @@ def _month_first_date(value: Column, key: str) -> Column:
     return F.when(day.between(0, _DAYS[0] * _DAYS[1] - 1), text).otherwise(value)
 
 
+def _date_with_slashes(value: Column, key: str) -> Column:
+    """A date read day first, or month first where only that is possible; zeros are padded only where ``value`` has them."""
+    padded = F.regexp_replace(value, r"(?<!\d)(\d)/", "0$1/")
+    other = F.when(padded.rlike(r"^\d{2}/(1[3-9]|[23]\d)/"), _month_first_date(padded, key)).otherwise(_date(padded, "dd/MM/yyyy", key))
+    return (F.when(other == padded, value).when(value == padded, other)
+            .otherwise(F.regexp_replace(other, r"(^|/)0", "$1")))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail validation stay as they are."""
     digits = F.regexp_replace(value, r"[^0-9]", "")
@@ -138,11 +161,11 @@ def pseudonym(value: Column, key: str) -> Column:
     secret = F.left(F.sha2(F.concat(F.lit(f"{key}|token|"), F.lower(value)), 256), F.length(value))
     return (F.when(value.contains("@"), F.concat(F.lit("user."), F.left(name, F.lit(12)), F.lit("@"), F.split_part(value, F.lit("@"), F.lit(2))))
             .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, "yyyy-MM-dd", key))
-            .when(value.rlike(r"^\d{2}/(1[3-9]|[23]\d)/\d{4}$"), _month_first_date(value, key))
-            .when(value.rlike(r"^\d{2}/\d{2}/\d{4}$"), _date(value, "dd/MM/yyyy", key))
+            .when(value.contains("/"), _date_with_slashes(value, key))
             .when(value.rlike(r"^\d{2}\.\d{2}\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
             .when(value.rlike(r"^[0-9a-fA-F]{32,64}$"), secret)
+            .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _social(value, digits, key))
             .when(F.length(digits).between(13, 19) & ~value.rlike(r"[+(]"), _card(value, digits, key))
             .otherwise(_phone(value, digits, key)))
 
@@ -159,8 +182,9 @@ def pseudonymised(text: Column, key: str) -> Column:
 def pseudonymise_documents(spark: SparkSession, documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with personal values in ``text`` replaced; all other columns and rows stay as they are.
 
-    Covers email addresses, phone and card numbers, network addresses, dates
-    and quoted hexadecimal tokens. A date with slashes is read day first, or
+    Covers email addresses, phone, card and social security numbers, network
+    addresses, dates (also before a time of day, which stays) and quoted
+    hexadecimal tokens. A foreign phone number needs its country code. A date with slashes is read day first, or
     month first where only that is possible. A null or empty text stays as it is, equal
     values get equal pseudonyms in all rows, and text around them does not change.
     """

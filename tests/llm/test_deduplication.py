@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from barlake.llm import jaccard_join
 from barlake.llm.jaccard_join import one_of_each_group, similar_documents
 from barlake.llm.repeats import repeated_windows
 from barlake.llm.scratch import Scratch, join_spread
@@ -48,8 +49,10 @@ def without_repeats(sequences, length):
         yield s, gone
 
 
-@pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
-def test_similar_documents_match_all_pairs(spark, size, percent):
+@pytest.mark.parametrize(("size", "percent", "block"), [(4, 85, 2), (5, 80, jaccard_join.BLOCK)])  # small blocks split every tile
+def test_similar_documents_match_all_pairs(spark, monkeypatch, size, percent, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "LEADER_ROUNDS", 1 if block == 2 else jaccard_join.LEADER_ROUNDS)
     rows = corpus()
     sets, group = components(rows, size, percent)
     ids = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}

@@ -143,6 +143,22 @@ def test_dates_with_slashes_are_hidden_in_either_order(spark):
     assert all(datetime.strptime(text, "%m/%d/%Y").day > 12 for text in out[366:-2])
 
 
+def test_less_common_formats_are_hidden_and_stay_valid(spark):
+    texts = ["at 1987-03-05T00:00:00Z.", "on 3/5/1987", "on 03/05/1987", "on 3/25/1987", "0/5/2021 2/30/2021",  # made-up values
+             "call +33 6 12 34 56 78 now", "call +44 20 7946 0958", "id 123-45-6789", "id 665-99-9999, id 667-01-0001", "666-12-3456 123-00-6789 900-12-3456"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [row.text for row in pseudonymise_documents(spark, rows, "key").orderBy("doc_id").collect()]
+    assert [n for n in range(len(texts)) if out[n] == texts[n]] == [4, 9]
+    assert datetime.strptime(out[0], "at %Y-%m-%dT00:00:00Z.")
+    assert datetime.strptime(out[1], "on %d/%m/%Y") == datetime.strptime(out[2], "on %d/%m/%Y")
+    assert "/0" not in out[1] and " 0" not in out[1] and len(out[2]) == len(texts[2])
+    assert datetime.strptime(out[3], "on %m/%d/%Y").day > 12
+    assert out[5].startswith("call +33 ") and out[6].startswith("call +44 ")
+    assert all(re.sub(r"\d", "9", out[n]) == re.sub(r"\d", "9", texts[n]) for n in (5, 6, 7, 8))
+    for area, group, serial in re.findall(r"(\d{3})-(\d\d)-(\d{4})", out[7] + out[8]):
+        assert 1 <= int(area) <= 899 and int(area) != 666 and int(group) and int(serial)
+
+
 def test_permutation_has_no_collisions(spark):
     from pyspark.sql import functions as F
 
