@@ -7,7 +7,9 @@
 The job reads the tables of the folder (``intraday_prices.parquet``,
 ``api_responses.parquet``, ...). ``--out`` writes the result as Parquet,
 ``--show`` prints rows; without either, the row count is printed. ``load_into``
-appends the logged answers to the lasting bar table at ``--table``.
+appends the logged answers to the lasting bar table at ``--table`` and keeps
+what it rejects in a folder beside it, named with ``-rejects`` at the end. Other tables
+and folders that a job makes for itself go when it ends.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from barlake import queries
 from barlake.session import build_session
+from barlake.sources.files import temporary_work
 
 
 def jobs() -> dict:
@@ -48,13 +51,14 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("load_into needs --table, other jobs do not take it")
     extra = {"spark.checkpoint.dir": args.shared} if args.shared else {}
     spark = build_session(args.master, extra_conf=extra)
-    result = available[args.job](spark, args.folder, *([args.table] if args.table else []))
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    if args.show:
-        result.show(args.show, truncate=False)
-    if not args.out and not args.show:
-        print(result.count())
+    with temporary_work(spark):
+        result = available[args.job](spark, args.folder, *([args.table] if args.table else []))
+        if args.out:
+            result.write.mode("errorifexists").parquet(args.out)
+        if args.show:
+            result.show(args.show, truncate=False)
+        if not args.out and not args.show:
+            print(result.count())
 
 
 if __name__ == "__main__":

@@ -11,6 +11,7 @@ where they lie and write under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,7 +359,9 @@ def load_into(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
     """Load all logged answers into the lasting bar table at ``location``, made if absent; the load's report.
 
     The catalog name ``bars`` refers to the table, and the stored view
-    ``ohlcv`` holds its daily bars. Rows already there stay as they are.
+    ``ohlcv`` holds its daily bars. Rows already there stay as they are. What
+    a load rejects is kept beside the table, in ``<location>-rejects``; the
+    column ``load`` there tells loads apart.
     """
     bar_table.ensure_bar_table(spark, "bars", location)
     found = bar_table.table_location(spark, "bars")
@@ -366,7 +369,8 @@ def load_into(spark: SparkSession, base_dir: str, location: str) -> DataFrame:
         raise ValueError(f"the catalog already has a table bars at {found}")
     if exists(spark, location):
         spark.catalog.recoverPartitions("bars")
-    report = load.load_bars(spark, _log(spark, base_dir), "bars", reject_path=new_work_dir(spark, "rejects"))
+    rejects = f"{location.rstrip('/')}-rejects/load={uuid.uuid4().hex[:12]}"
+    report = load.load_bars(spark, _log(spark, base_dir), "bars", reject_path=rejects)
     views.publish_ohlcv_view(spark, "bars", lasting=True)
     return load.audit_frame(spark, [report])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Folders and catalog names handed out since ``sources.files.temporary_work`` began; None outside of it.
+work_made: ContextVar[tuple[list[str], list[str]] | None] = ContextVar("work_made", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "barlake", shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the bar jobs expect.
@@ -68,12 +73,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder name under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    if made := work_made.get():
+        made[0].append(path)
+    return path
 
 
 def new_table_name(label: str) -> str:
     """A fresh catalog table name, so concurrent runs never collide."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    if made := work_made.get():
+        made[1].append(name)
+    return name
 
 
 @contextmanager

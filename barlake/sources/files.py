@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.session import new_work_dir
+from barlake.session import new_work_dir, work_made
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -69,3 +69,26 @@ def staged(spark: SparkSession, frame: DataFrame, label: str):
         yield spark.read.parquet(path)
     finally:
         remove_tree(spark, path)
+
+
+@contextmanager
+def temporary_work(spark: SparkSession):
+    """Remove what jobs run in this block made for themselves, once the block ends.
+
+    These are the work folders under the shared folder and the catalog tables
+    and databases with generated names. A job's result often reads them, so
+    write or collect it inside the block. Tables and folders that the caller
+    named stay, and so does the work of other threads.
+    """
+    folders, names = [], []
+    token = work_made.set((folders, names))
+    try:
+        yield
+    finally:
+        work_made.reset(token)
+        database = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}"
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+        for path in folders:
+            remove_tree(spark, path)

@@ -80,6 +80,9 @@ def test_command_line_loads_into_a_lasting_table(spark, small, tmp_path, capsys)
     spark.sql("DROP TABLE bars")  # a new session does not know the table; its files stay
     main(["load_into", small, "--table", location, "--show", "1"])
     assert first > 0 and spark.read.parquet(location).count() == first
+    rejected = load.batch_counts(tables.api_responses(spark, small))["rejected"]
+    aside = spark.read.parquet(f"{location}-rejects").groupBy("load").count().collect()
+    assert rejected > 0 and [r["count"] for r in aside] == [rejected, rejected]
     assert spark.sql("SELECT * FROM ohlcv").count() == daily_ohlcv(spark.table("bars")).count()
     spark.sql("DROP VIEW ohlcv")
     spark.sql("DROP TABLE bars")
