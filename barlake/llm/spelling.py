@@ -14,6 +14,9 @@ Near words are found with an index of variable-length grams.
 Words of equal length and words whose lengths differ by one are indexed apart,
 which keeps the lists short. A list that is long all the same is dealt over
 several tasks.
+
+Tables here hold many more rows than the files they come from let Spark expect,
+so joins ask for a merge join: a broadcast would pass them through the driver.
 """
 
 from __future__ import annotations
@@ -73,7 +76,7 @@ def _lookups(words: DataFrame) -> DataFrame:
     held = grams.groupBy(*gram).agg(F.count(F.lit(1)).alias("held"))
     growing = Window.partitionBy("word", "lengths", "at_start").orderBy("span")
     shorter = F.lag("held").over(growing)
-    dictionary = grams.join(held, gram).withColumn("shorter", shorter).where(F.col("shorter").isNull() | (F.col("shorter") > COMMON))
+    dictionary = grams.join(held.hint("merge"), gram).withColumn("shorter", shorter).where(F.col("shorter").isNull() | (F.col("shorter") > COMMON))
     rarer = Window.partitionBy("word", "lengths").orderBy("held", "span", "at_start", "gram").rowsBetween(Window.unboundedPreceding, -1)
     ends = F.min(F.when(F.col("at_start"), F.col("span"))).over(rarer)
     begins = F.max(F.when(~F.col("at_start"), F.col("size") - F.col("span"))).over(rarer)
@@ -91,7 +94,7 @@ def near_words(scratch: Scratch, words: DataFrame) -> DataFrame:
                            F.struct("word", "n").alias("b"), F.col("size").alias("b_size"))
     same_length = F.col("lengths") % 2 == 0
     once = F.when(same_length, F.col("a.word") < F.col("b.word")).otherwise(F.col("a_size") < F.col("b_size"))
-    met = some.join(every, ["lengths", "at_start", "gram", "part"]).where(once & (F.levenshtein("a.word", "b.word", 1) == 1))
+    met = some.join(every.hint("merge"), ["lengths", "at_start", "gram", "part"]).where(once & (F.levenshtein("a.word", "b.word", 1) == 1))
     pairs = scratch.store("pairs", met.select("a", "b").distinct())
     return pairs.select("a.word", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).unionByName(
         pairs.select("b.word", F.col("a.word").alias("near"), F.col("a.n").alias("near_n")))
@@ -106,10 +109,10 @@ def _with_roots(scratch: Scratch, forms: DataFrame) -> DataFrame:
     turn = 0
     while True:
         ahead = reached.where("root <> word").select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if reached.where("root <> word").join(ahead, "root", "left_semi").isEmpty():
-            return forms.join(reached, "word")
+        if reached.where("root <> word").join(ahead.hint("merge"), "root", "left_semi").isEmpty():
+            return forms.join(reached.hint("merge"), "word")
         turn += 1
-        reached = scratch.store(f"roots-{turn}", reached.join(ahead, "root", "left").select(
+        reached = scratch.store(f"roots-{turn}", reached.join(ahead.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root")))
         scratch.drop(f"roots-{turn - 1}")
 
@@ -133,7 +136,7 @@ def spelling_variants(spark: SparkSession, words: DataFrame, least_length: int =
     known = scratch.store("words", counted_words(words, least_length, least_count))
     near = near_words(scratch, known).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("top"))
-    joined = known.join(near, "word", "left")
+    joined = known.join(near.hint("merge"), "word", "left")
     chosen = -F.col("top.less") >= times * F.col("n")
     forms = scratch.store("forms", joined.select(
         "word", F.when(chosen, F.col("top.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

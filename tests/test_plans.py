@@ -127,3 +127,11 @@ def test_date_bounds_cover_all_days_in_few_ranges(spark):
         assert set(listed) <= let_in
         assert len(let_in) == len(listed) or len(listed) > most
     assert not times.where(near_dates(times["t"], days[:1])).where("day <> DATE'2020-01-01'").count()
+
+
+def test_words_meet_without_a_broadcast(spark):
+    from barlake.llm.spelling import _lookups
+
+    words = spark.createDataFrame([("harbour", 9, 7), ("harbor", 90, 6)], "word string, n long, size int")
+    plan = plan_text(_lookups(words))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
