@@ -38,11 +38,13 @@ def revisions(stored: DataFrame, received: DataFrame) -> DataFrame:
     request. A bar belongs to the minute or hour records of its key if one of
     them has its values; where both do, it can't be told which to follow, and
     the bar is left out. ``revised_by`` is the answer with the latest values.
+    Answers hold many more records than their files let Spark expect, so the join
+    asks for a merge join: a broadcast would pass them through the driver.
     """
     held = stored.select("id", *BAR_KEY, F.struct(*PRICE_VALUES).alias("held"))
     sent = received.where(F.col("interval").isin("minute", "hour")).select(
         *BAR_KEY, "interval", "arrival", F.struct(F.struct(*PRICE_VALUES).alias("values"), "response_id").alias("sent"))
-    series = sent.join(held, BAR_KEY).groupBy("id", "interval").agg(
+    series = sent.hint("merge").join(held, BAR_KEY).groupBy("id", "interval").agg(
         F.first("held").alias("held"), F.max_by("sent", "arrival").alias("last"),
         F.bool_or(F.col("sent.values").eqNullSafe(F.col("held"))).alias("known"))
     single = series.where("known").groupBy("id").agg(

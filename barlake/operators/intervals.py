@@ -25,7 +25,8 @@ def with_interval(stored: DataFrame, received: DataFrame) -> DataFrame:
     was asked for when it sent these very values, unless both were asked for.
     Otherwise it is a minute bar if its ticker has bars off the full hour on
     that date. ``received`` are valid records with the ``interval`` of their
-    request. Only bars on the full hour, at most 24 a day and ticker, are joined.
+    request. Only bars on the full hour, at most 24 a day and ticker, are joined,
+    by merge joins: Spark takes the records for few and would broadcast them.
     """
     when = F.col("timestamp")
     bars = stored.select(*BAR_COLUMNS)
@@ -33,8 +34,8 @@ def with_interval(stored: DataFrame, received: DataFrame) -> DataFrame:
     asked = received.where(F.col("interval").isin("minute", "hour") & on_the_hour(when)).groupBy(*BAR_KEY, *PRICE_VALUES).agg(
         F.min("interval").alias("asked"), F.max("interval").alias("also_asked")).where("asked = also_asked").drop("also_asked")
     minute_days = between.select("ticker", bar_day(when).alias("day")).distinct().withColumn("from_day", F.lit("minute"))
-    told = hourly.join(asked, [*BAR_KEY, *PRICE_VALUES], "left").withColumn("day", bar_day(when)).join(
-        minute_days, ["ticker", "day"], "left")
+    told = hourly.join(asked.hint("merge"), [*BAR_KEY, *PRICE_VALUES], "left").withColumn("day", bar_day(when)).join(
+        minute_days.hint("merge"), ["ticker", "day"], "left")
     interval = F.coalesce("asked", "from_day", F.lit("hour"))
     return between.withColumn("interval", F.lit("minute")).unionByName(told.select(*BAR_COLUMNS, interval.alias("interval")))
 

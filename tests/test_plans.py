@@ -135,3 +135,11 @@ def test_words_meet_without_a_broadcast(spark):
     words = spark.createDataFrame([("harbour", 9, 7), ("harbor", 90, 6)], "word string, n long, size int")
     plan = plan_text(_lookups(words))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_corrections_meet_stored_bars_without_a_broadcast(spark, small):
+    from barlake.operators import history, responses
+
+    received = responses.candidate_bars(tables.api_responses(spark, small), ["interval"])
+    plan = plan_text(history.revisions(tables.stored_bars(spark, small), received))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
