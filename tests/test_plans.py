@@ -143,3 +143,11 @@ def test_corrections_meet_stored_bars_without_a_broadcast(spark, small):
     received = responses.candidate_bars(tables.api_responses(spark, small), ["interval"])
     plan = plan_text(history.revisions(tables.stored_bars(spark, small), received))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_prices_of_watched_pairs_are_not_broadcast(spark, small):
+    from barlake.operators import watchlists
+
+    pairs = watchlists.watched_pairs(tables.job_specs(spark, small))
+    plan = plan_text(watchlists.watchlist_correlations(pairs, tables.stored_bars(spark, small)))
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
