@@ -151,3 +151,13 @@ def test_prices_of_watched_pairs_are_not_broadcast(spark, small):
     pairs = watchlists.watched_pairs(tables.job_specs(spark, small))
     plan = plan_text(watchlists.watchlist_correlations(pairs, tables.stored_bars(spark, small)))
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def test_watchlist_indexes_are_spread_by_job(spark):
+    from barlake.operators import watchlists
+
+    specs = spark.range(100).selectExpr("id AS job_id", "array('AAA', 'BBB') AS tickers")
+    daily_bars = spark.sql("SELECT explode(array('AAA', 'BBB')) AS ticker, DATE'2025-03-03' AS day, 2.0D AS close")
+    index = watchlists.watchlist_index(specs, daily_bars)
+    assert index.count() == 100
+    assert "hashpartitioning(job_id" in plan_text(index) and f", {100 // watchlists.JOBS_PER_TASK + 1}), REPARTITION_BY_NUM" in plan_text(index)
