@@ -27,8 +27,8 @@ RECORD_NUMBER_FIELDS = ["open", "high", "low", "close", "volume"]
 _TOP_STRUCT = "struct<ticker: variant, date: variant, data: variant>"
 _DATA_STRUCT = "struct<" + ", ".join(f"{name}: variant" for name in RECORD_DATA_FIELDS) + ">"
 
-#: Variant type names (``schema_of_variant``) that a JSON number can take.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+#: Variant type names (``schema_of_variant``) that a JSON number can take, besides ``DECIMAL(p,s)``.
+_NUMBER_TYPES = ["DOUBLE", "BIGINT", "INT", "SMALLINT", "TINYINT", "FLOAT"]
 
 #: A bar time: YYYY-MM-DD, 'T' or one space, HH:MM:SS, optional fraction,
 #: optional Z or +-HH:MM. There is no year 0000.
@@ -114,8 +114,12 @@ def _vtype(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def _is_number_type(name: Column) -> Column:
+    return name.startswith("DECIMAL(") | name.isin(_NUMBER_TYPES)
+
+
 def _is_number(value: Column) -> Column:
-    return _vtype(value).rlike(_NUMBER_TYPE)
+    return _is_number_type(_vtype(value))
 
 
 def _is_string(value: Column) -> Column:
@@ -183,7 +187,19 @@ def record_check(kinds: Column) -> Column:
     high, low, close, volume, is_extended_hours; a non-object element is
     ``bad_type`` with no field. Extra keys, high below low, zero volume and a
     null ``is_extended_hours`` pass.
+
+    Nearly all records are good, so that is tested first. The rules that name a
+    fault stay in a lambda: inline, they make the generated code too long to be compiled.
     """
+    good = (kinds["ticker"] == F.lit("STRING")) & kinds["date_ok"] & (kinds["data"] == F.lit("OBJECT"))
+    for name in RECORD_NUMBER_FIELDS:
+        good = good & _is_number_type(kinds[name])
+    good = good & kinds["is_extended_hours"].isin("BOOLEAN", "VOID")
+    return F.when(~F.coalesce(good, F.lit(False)), F.transform(F.array(kinds), _record_fault)[0])
+
+
+def _record_fault(kinds: Column) -> Column:
+    """The first rule of :func:`record_check` that a record breaks, NULL for a good one."""
     data_is_object = kinds["data"] == F.lit("OBJECT")
     missing = _first(
         [(name, kinds[name].isNull()) for name in RECORD_TOP_FIELDS]
@@ -199,7 +215,7 @@ def record_check(kinds: Column) -> Column:
             ("date", ~kinds["date_ok"]),
             ("data", ~data_is_object),
         ]
-        + [(name, ~kinds[name].rlike(_NUMBER_TYPE)) for name in RECORD_NUMBER_FIELDS]
+        + [(name, ~_is_number_type(kinds[name])) for name in RECORD_NUMBER_FIELDS]
         + [("is_extended_hours", ~kinds["is_extended_hours"].isin("BOOLEAN", "VOID"))]
     )
     return (
@@ -222,7 +238,7 @@ def record_values(top: Column, data: Column, kinds: Column) -> list[Column]:
         return F.when(kinds[name] == F.lit("STRING"), F.try_variant_get(top[name], "$", "string")).alias(name)
 
     def number(name):
-        return F.when(kinds[name].rlike(_NUMBER_TYPE), F.try_variant_get(data[name], "$", "double")).alias(name)
+        return F.when(_is_number_type(kinds[name]), F.try_variant_get(data[name], "$", "double")).alias(name)
 
     flag = F.when(kinds["is_extended_hours"] == F.lit("BOOLEAN"),
                   F.try_variant_get(data["is_extended_hours"], "$", "boolean"))

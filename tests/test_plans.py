@@ -161,3 +161,12 @@ def test_watchlist_indexes_are_spread_by_job(spark):
     index = watchlists.watchlist_index(specs, daily_bars)
     assert index.count() == 100
     assert "hashpartitioning(job_id" in plan_text(index) and f", {100 // watchlists.JOBS_PER_TASK + 1}), REPARTITION_BY_NUM" in plan_text(index)
+
+
+def test_generated_code_for_records_is_short_enough_to_be_compiled(spark, small):
+    from barlake.operators import responses
+
+    plan = responses.candidate_bars(tables.api_responses(spark, small))._jdf.queryExecution()
+    stages = plan.debug().codegenToSeq()
+    longest = max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+    assert 0 < longest < 8000  # the JVM only interprets longer methods
