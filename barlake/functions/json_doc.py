@@ -34,6 +34,12 @@ _NUMBER_TYPES = ["DOUBLE", "BIGINT", "INT", "SMALLINT", "TINYINT", "FLOAT"]
 #: optional Z or +-HH:MM. There is no year 0000.
 DATE_TEXT_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
+#: An answer read straight into typed records. ``unread`` is set if any part of it did not fit.
+_TYPED_ANSWER = (
+    "unread string, data array<struct<ticker: string, date: string, data: struct<"
+    + ", ".join(f"{name}: double" for name in RECORD_NUMBER_FIELDS) + ", is_extended_hours: variant>>>"
+)
+
 #: Stands behind a body while it is parsed; no body can know it.
 _END_MARKER = uuid.uuid4().hex
 
@@ -60,6 +66,11 @@ def data_array(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.data", "array<variant>")
 
 
+def typed_answer(body: Column) -> Column:
+    """The body of a passing answer with its records typed in one step; see :func:`quick_bar`."""
+    return F.from_json(body, _TYPED_ANSWER, {"columnNameOfCorruptRecord": "unread"})
+
+
 def response_reason(body: Column, doc: Column, data: Column) -> Column:
     """Why an answer fails, or NULL when it passes.
 
@@ -243,3 +254,42 @@ def record_values(top: Column, data: Column, kinds: Column) -> list[Column]:
     flag = F.when(kinds["is_extended_hours"] == F.lit("BOOLEAN"),
                   F.try_variant_get(data["is_extended_hours"], "$", "boolean"))
     return [text("ticker"), text("date"), *[number(n) for n in RECORD_NUMBER_FIELDS], flag.alias("ext_hours")]
+
+
+def quick_bar(typed: Column) -> Column:
+    """The bar of a record of :func:`typed_answer`, or NULL unless the record is certainly valid.
+
+    Typed reading takes some other JSON types for text: numbers, booleans,
+    objects and arrays. None of them can look like a bar time or start with a
+    capital letter. It also keeps the sign of a zero, which a full check drops.
+    Records left out here are not necessarily bad; :func:`checked_bar` decides.
+    """
+    values, flag = typed["data"], typed["data"]["is_extended_hours"]
+    good = (typed["ticker"] >= "A") & (typed["ticker"] < "[") & is_bar_time_text(typed["date"])
+    for name in RECORD_NUMBER_FIELDS:
+        number = values[name]
+        good = good & (F.abs(number) < float("inf")) & ((number != 0) | (number.cast("string") == "0.0"))
+    good = good & _vtype(flag).isin("BOOLEAN", "VOID")
+    return F.when(good, F.struct(
+        typed["ticker"].alias("ticker"), wall_clock(typed["date"]).alias("timestamp"),
+        *[values[name].alias(name) for name in RECORD_NUMBER_FIELDS],
+        F.try_variant_get(flag, "$", "boolean").alias("ext_hours"),
+    ))
+
+
+def checked_bar(element: Column) -> Column:
+    """One ``data`` element as ``struct(check, ticker, timestamp, ..., ext_hours)``.
+
+    ``check`` is that of :func:`record_check`; the values count only where it is NULL.
+    """
+    def bar(top, data, kinds):
+        ticker, date, *values = record_values(top, data, kinds)
+        return F.struct(record_check(kinds).alias("check"), ticker, wall_clock(date).alias("timestamp"), *values)
+
+    return _with(record_top(element), lambda top: _with(record_fields(top), lambda data: _with(
+        record_kinds(top, data), lambda kinds: bar(top, data, kinds))))
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]

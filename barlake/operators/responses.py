@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import json_doc as J
+from barlake.schema import BAR_KEY, BAR_VALUES
 
 #: Logged request parameters carried next to each record.
 REQUEST_PARAMS = ["symbols", "interval", "date_from", "date_to"]
@@ -87,10 +88,31 @@ def exploded_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFr
     return pin(exploded, [*keep, "pos", "top", "fields"], kinds=J.record_kinds(F.col("top"), F.col("fields")))
 
 
-def checked_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """:func:`exploded_records` plus ``check`` (``struct(reason, field)``, NULL when valid)."""
-    records = exploded_records(parsed, keep)
-    return pin(records, records.columns, check=J.record_check(F.col("kinds")))
+def checked_bars(parsed: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per ``data`` element of each passing answer, checked and typed as a stored bar; copies kept.
+
+    Other answers, and those with an empty ``data``, have one row with a null
+    ``pos``. ``bad_reason`` and ``bad_field`` describe a bad record; the bar
+    columns hold the values of a valid one: ``timestamp`` is the date text read
+    as wall clock (any Z or offset dropped, fraction kept to the microsecond),
+    and a null ``ext_hours`` stays null.
+
+    Nearly all records are regular, and typed reading is several times faster
+    than looking at each field's JSON type. Only the others are looked at in full.
+    """
+    read = pin(parsed, parsed.columns, typed=F.when(F.col("reason").isNull(), J.typed_answer(F.col("body"))))
+    fits = F.col("typed.unread").isNull() & (F.size("typed.data") == F.size("data"))
+    read = pin(read, [*keep, "data"], bars=F.when(fits, F.col("typed.data")).otherwise(F.slice("typed.data", 1, 0)))
+    records = F.arrays_zip("data", F.coalesce("bars", F.array()).alias("bars"))
+    rows = read.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("pos", "record"))
+    rows = pin(rows, [*keep, "pos", "record"], quick=J.quick_bar(F.col("record.bars")))
+    unsure = F.col("pos").isNotNull() & F.col("quick").isNull()
+    rows = pin(rows, [*keep, "pos", "quick"], full=F.when(unsure, J.checked_bar(F.col("record.data"))))
+    good = F.col("full.check").isNull()
+    return rows.select(
+        *keep, "pos", F.col("full.check.reason").alias("bad_reason"), F.col("full.check.field").alias("bad_field"),
+        *[F.coalesce(f"quick.{c}", F.when(good, F.col(f"full.{c}"))).alias(c) for c in [*BAR_KEY, *BAR_VALUES]],
+    )
 
 
 def _values(records: DataFrame, extra: list[str]) -> DataFrame:
@@ -105,35 +127,20 @@ def flatten_bars(responses: DataFrame) -> DataFrame:
 
 def invalid_bars(responses: DataFrame) -> DataFrame:
     """One row per bad record: ``response_id``, ``pos``, ``reason``, ``field``."""
-    records = checked_records(parse_responses(responses), ["response_id", "run_id"])
-    return invalid_from_checked(records).drop("run_id")
-
+    bad = staged_answers(responses, ("response_id",)).where(F.col("bad_reason").isNotNull())
+    return bad.select("response_id", "pos", F.col("bad_reason").alias("reason"),
+                      F.col("bad_field").alias("field")).dropDuplicates(["response_id", "pos"])
 
-def invalid_from_checked(records: DataFrame) -> DataFrame:
-    """Bad records of :func:`checked_records` output, copies dropped."""
-    bad = records.where(F.col("check").isNotNull())
-    keep = [c for c in ("response_id", "run_id") if c in records.columns]
-    return bad.select(*keep, "pos", F.col("check.reason").alias("reason"),
-                      F.col("check.field").alias("field")).dropDuplicates(["response_id", "pos"])
 
-
-def conformed_from_checked(records: DataFrame, keep: list[str]) -> DataFrame:
-    """Valid records of :func:`checked_records` typed as stored bars, copies kept.
-
-    ``timestamp`` is the date text read as wall clock (any Z or offset dropped,
-    fraction kept to the microsecond); a null ``ext_hours`` stays null.
-    """
-    valid = _values(records.where(F.col("check").isNull()), [*keep, "pos"])
-    return valid.select(
-        *keep, "pos", "ticker", J.wall_clock(F.col("date")).alias("timestamp"),
-        "open", "high", "low", "close", "volume", "ext_hours",
-    )
+def valid_bars(responses: DataFrame, keep: list[str]) -> DataFrame:
+    """Valid records typed as stored bars, with ``keep`` and their place ``pos``; copies kept."""
+    staged = staged_answers(responses, tuple(keep))
+    return staged.where(F.col("pos").isNotNull() & F.col("bad_reason").isNull()).select(*keep, "pos", *BAR_KEY, *BAR_VALUES)
 
 
 def conform_bars(responses: DataFrame) -> DataFrame:
     """Valid flattened records cast to the stored types, one row per ``(response_id, pos)``."""
-    records = checked_records(parse_responses(responses), ["response_id"])
-    return conformed_from_checked(records, ["response_id"]).dropDuplicates(["response_id", "pos"])
+    return valid_bars(responses, ["response_id"]).dropDuplicates(["response_id", "pos"])
 
 
 def candidate_bars(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -144,9 +151,7 @@ def candidate_bars(responses: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = keep or []
     base = ["response_id", "fetched_at", *[c for c in keep if c not in ("response_id", "fetched_at")]]
-    records = checked_records(parse_responses(responses), base)
-    typed = conformed_from_checked(records, base)
-    return typed.withColumn("arrival", F.struct("fetched_at", "response_id", "pos"))
+    return valid_bars(responses, base).withColumn("arrival", F.struct("fetched_at", "response_id", "pos"))
 
 
 #: Reasons to reject a record, each with a count column in :func:`response_summary`.
@@ -188,22 +193,4 @@ def staged_answers(responses: DataFrame, ids: tuple[str, ...] = ("response_id",
     valid record. Copies of log rows are kept (they stage identical rows).
     ``ids`` names the columns that tell answers apart and order them.
     """
-    parsed = parse_responses(responses)
-    keep = [*ids, "reason", "code", "detail"]
-    rows = parsed.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("data")))
-                         .alias("pos", "element"))
-    rows = pin(rows, [*keep, "pos"], top=J.record_top(F.col("element")))
-    rows = pin(rows, [*keep, "pos", "top"], fields=J.record_fields(F.col("top")))
-    rows = pin(rows, [*keep, "pos", "top", "fields"], kinds=J.record_kinds(F.col("top"), F.col("fields")))
-    rows = pin(rows, rows.columns, check=F.when(F.col("pos").isNotNull(), J.record_check(F.col("kinds"))))
-    lifted = rows.select(
-        *keep, "pos", "check", (F.col("pos").isNotNull() & F.col("check").isNull()).alias("valid"),
-        *J.record_values(F.col("top"), F.col("fields"), F.col("kinds")),
-    )
-    valid = F.col("valid")
-    return lifted.select(
-        *keep, "pos", F.col("check.reason").alias("bad_reason"), F.col("check.field").alias("bad_field"),
-        F.when(valid, F.col("ticker")).alias("ticker"),
-        F.when(valid, J.wall_clock(F.col("date"))).alias("timestamp"),
-        *[F.when(valid, F.col(c)).alias(c) for c in ("open", "high", "low", "close", "volume", "ext_hours")],
-    )
+    return checked_bars(parse_responses(responses), [*ids, "reason", "code", "detail"])

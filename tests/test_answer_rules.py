@@ -128,3 +128,32 @@ def test_copies_of_log_rows_count_once(spark):
     assert responses.conform_bars(log).count() == 1
     summary = responses.response_summary(log).collect()
     assert [(r.records, r.bad_records, r.missing_field) for r in summary] == [(2, 1, 1)]
+
+
+def test_regular_records_are_typed_in_one_step_and_odd_ones_checked_in_full(spark):
+    from pyspark.sql import functions as F
+
+    from barlake.functions import json_doc as J
+
+    # Made-up records: the first two are regular, the others look valid to a reader that converts types.
+    numbers = '"open": 1.5, "high": 2, "low": 1, "close": 1.5'
+    fields = [
+        ('"AAA"', '"2026-03-20T10:00:00Z"', f'{numbers}, "volume": 0, "is_extended_hours": null'),
+        ('"AAA"', '"2026-03-20 10:01:00"', f'{numbers}, "volume": 7, "is_extended_hours": true'),
+        ("12", '"2026-03-20T10:02:00Z"', f'{numbers}, "volume": 7, "is_extended_hours": true'),
+        ('"AAA"', '"2026-03-20T10:03:00Z"', f'{numbers}, "volume": "NaN", "is_extended_hours": true'),
+        ('"AAA"', '"2026-03-20T10:04:00Z"', f'{numbers}, "volume": 7, "is_extended_hours": "true"'),
+        ('"AAA"', '"2026-03-20T10:05:00Z"', f'{numbers}, "volume": 7'),
+        ('"aaa"', '"2026-03-20T10:06:00Z"', f'{numbers}, "volume": -0.0, "is_extended_hours": false'),
+    ]
+    bodies = [f'{{"meta": {{}}, "data": [{{"ticker": {t}, "date": {d}, "data": {{{v}}}}}]}}' for t, d, v in fields]
+    log = log_frame(spark, log_rows(bodies))
+    typed = log.select("response_id", J.typed_answer(F.col("body")).alias("a")).select("response_id", F.col("a.data")[0].alias("r"))
+    quick = {r[0] - 1000 for r in typed.where(J.quick_bar(F.col("r")).isNotNull()).select("response_id").collect()}
+    assert {0, 1} <= quick and not quick & {2, 3, 4, 5, 6}
+    found = {r["response_id"] - 1000: r for r in responses.staged_answers(log).collect()}
+    assert {i: (r["bad_reason"], r["bad_field"]) for i, r in found.items()} == {
+        0: (None, None), 1: (None, None), 2: ("bad_type", "ticker"), 3: ("bad_type", "volume"),
+        4: ("bad_type", "is_extended_hours"), 5: ("missing_field", "is_extended_hours"), 6: (None, None)}
+    assert [found[i]["ext_hours"] for i in (0, 1, 6)] == [None, True, False]
+    assert [str(found[i]["volume"]) for i in (0, 1, 6)] == ["0.0", "7.0", "0.0"]
