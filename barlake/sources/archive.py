@@ -37,16 +37,20 @@ def with_status(log: DataFrame) -> DataFrame:
     return parsed.select(*[f.name for f in RESPONSE_SCHEMA.fields], response_status(parsed).alias("status"))
 
 
-def archive_responses(log: DataFrame, path: str) -> None:
-    """Append every distinct answer of ``log`` to the archive folder ``path``.
+def distinct_answers(log: DataFrame) -> DataFrame:
+    """Answers of ``log`` with their ``status``, copies of a log row once.
 
-    Copies of a log row are written once. Rows are gathered by status and run,
-    so a run has few files; a very large run is split over several tasks.
+    Bodies move once, into ranges of ``response_id``: that brings copies
+    together and, as a run's answers are logged close to each other, lets few
+    tasks hold the answers of one run.
     """
-    out = with_status(log).dropDuplicates(["response_id"])
-    (out.hint("rebalance", "status", "run_id")
-     .write.mode("append").partitionBy("status", "run_id")
-     .option("timestampFormat", TIMESTAMP_FORMAT)
+    return with_status(log.repartitionByRange("response_id").dropDuplicates(["response_id"]))
+
+
+def archive_responses(log: DataFrame, path: str) -> None:
+    """Append every distinct answer of ``log`` to the archive folder ``path``, in compressed files."""
+    (distinct_answers(log).write.mode("append").partitionBy("status", "run_id")
+     .option("timestampFormat", TIMESTAMP_FORMAT).option("compression", "gzip")
      .json(path))
 
 

@@ -8,7 +8,7 @@ from barlake import queries as q
 from barlake.functions.calendar import near_dates
 from barlake.operators import daily, keys
 from barlake.session import new_table_name, new_work_dir
-from barlake.sources import bar_table, tables
+from barlake.sources import archive, bar_table, tables
 
 
 def plan_text(df) -> str:
@@ -170,3 +170,8 @@ def test_generated_code_for_records_is_short_enough_to_be_compiled(spark, small)
     stages = plan.debug().codegenToSeq()
     longest = max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
     assert 0 < longest < 8000  # the JVM only interprets longer methods
+
+
+def test_archived_bodies_are_shuffled_once(spark, small):
+    plan = plan_text(archive.distinct_answers(tables.api_responses(spark, small)))
+    assert plan.count("Exchange rangepartitioning(response_id") == 1 and plan.count("Exchange ") == 1
