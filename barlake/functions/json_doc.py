@@ -34,9 +34,9 @@ _NUMBER_TYPES = ["DOUBLE", "BIGINT", "INT", "SMALLINT", "TINYINT", "FLOAT"]
 #: optional Z or +-HH:MM. There is no year 0000.
 DATE_TEXT_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
-#: An answer read straight into typed records. ``unread`` is set if any part of it did not fit.
+#: An answer read straight into typed records.
 _TYPED_ANSWER = (
-    "unread string, data array<struct<ticker: string, date: string, data: struct<"
+    "data array<struct<ticker: string, date: string, data: struct<"
     + ", ".join(f"{name}: double" for name in RECORD_NUMBER_FIELDS) + ", is_extended_hours: variant>>>"
 )
 
@@ -68,7 +68,16 @@ def data_array(doc: Column) -> Column:
 
 def typed_answer(body: Column) -> Column:
     """The body of a passing answer with its records typed in one step; see :func:`quick_bar`."""
-    return F.from_json(body, _TYPED_ANSWER, {"columnNameOfCorruptRecord": "unread"})
+    return F.from_json(body, _TYPED_ANSWER)
+
+
+def typed_records(typed: Column, elements: Column) -> Column:
+    """The records of a :func:`typed_answer` whose ``data`` has so many ``elements``, each at its place; else none.
+
+    A value that does not fit leaves its own field null, so the other records of the answer can still be used.
+    An element that is no object ends the typed reading of the whole array.
+    """
+    return F.when(F.size(typed["data"]) == elements, typed["data"]).otherwise(F.slice(typed["data"], 1, 0))
 
 
 def response_reason(body: Column, doc: Column, data: Column) -> Column:

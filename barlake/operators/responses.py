@@ -101,13 +101,12 @@ def checked_bars(parsed: DataFrame, keep: list[str]) -> DataFrame:
     than looking at each field's JSON type. Only the others are looked at in full.
     """
     read = pin(parsed, parsed.columns, typed=F.when(F.col("reason").isNull(), J.typed_answer(F.col("body"))))
-    fits = F.col("typed.unread").isNull() & (F.size("typed.data") == F.size("data"))
-    read = pin(read, [*keep, "data"], bars=F.when(fits, F.col("typed.data")).otherwise(F.slice("typed.data", 1, 0)))
+    read = pin(read, [*keep, "data"], bars=J.typed_records(F.col("typed"), F.size("data")))
     records = F.arrays_zip("data", F.coalesce("bars", F.array()).alias("bars"))
     rows = read.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("pos", "record"))
     rows = pin(rows, [*keep, "pos", "record"], quick=J.quick_bar(F.col("record.bars")))
     unsure = F.col("pos").isNotNull() & F.col("quick").isNull()
-    rows = pin(rows, [*keep, "pos", "quick"], full=F.when(unsure, J.checked_bar(F.col("record.data"))))
+    rows = rows.select(*keep, "pos", "quick", F.when(unsure, J.checked_bar(F.col("record.data"))).alias("full"))
     good = F.col("full.check").isNull()
     return rows.select(
         *keep, "pos", F.col("full.check.reason").alias("bad_reason"), F.col("full.check.field").alias("bad_field"),

@@ -157,3 +157,24 @@ def test_regular_records_are_typed_in_one_step_and_odd_ones_checked_in_full(spar
         4: ("bad_type", "is_extended_hours"), 5: ("missing_field", "is_extended_hours"), 6: (None, None)}
     assert [found[i]["ext_hours"] for i in (0, 1, 6)] == [None, True, False]
     assert [str(found[i]["volume"]) for i in (0, 1, 6)] == ["0.0", "7.0", "0.0"]
+
+
+def test_an_odd_record_leaves_the_others_of_its_answer_typed_in_one_step(spark):
+    from pyspark.sql import functions as F
+
+    from barlake.functions import json_doc as J
+
+    # Made-up answers: odd values between regular records, then elements that are no objects.
+    odd = [_rec(open="x"), _rec(high=[1, {"data": []}]), _rec(volume={"data": [1]}), {**GOOD, "data": [GOOD, GOOD]}, None]
+    bodies = [good_body([GOOD, *odd, {**GOOD, "ticker": "BBB"}]), good_body([GOOD, 5, GOOD]), good_body([GOOD, [GOOD, GOOD], GOOD])]
+    log = log_frame(spark, log_rows(bodies))
+    read = responses.parse_responses(log).select("response_id", "data", J.typed_answer(F.col("body")).alias("typed"))
+    records = read.select("response_id", F.posexplode(J.typed_records(F.col("typed"), F.size("data"))).alias("pos", "r"))
+    quick = {(r[0] - 1000, r[1]) for r in records.where(J.quick_bar(F.col("r")).isNotNull()).select("response_id", "pos").collect()}
+    assert {(0, 0), (0, 6)} <= quick <= {(0, 0), (0, 6), (1, 0), (1, 2), (2, 0), (2, 2)}
+    found = {(r["response_id"] - 1000, r["pos"]): (r["ticker"], r["bad_reason"], r["bad_field"]) for r in responses.staged_answers(log).collect()}
+    assert found == {
+        (0, 0): ("AAA", None, None), (0, 1): (None, "bad_type", "open"), (0, 2): (None, "bad_type", "high"),
+        (0, 3): (None, "bad_type", "volume"), (0, 4): (None, "bad_type", "data"), (0, 5): (None, "bad_type", None),
+        (0, 6): ("BBB", None, None), (1, 0): ("AAA", None, None), (1, 1): (None, "bad_type", None), (1, 2): ("AAA", None, None),
+        (2, 0): ("AAA", None, None), (2, 1): (None, "bad_type", None), (2, 2): ("AAA", None, None)}
