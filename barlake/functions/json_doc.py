@@ -45,25 +45,44 @@ _END_MARKER = uuid.uuid4().hex
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT document, or NULL when it is not exactly one JSON value.
+    """The body parsed into a VARIANT, or NULL when it is not exactly one JSON value.
 
     The parser ignores text after a complete value. The body is therefore read
     as the first element of an array that ends with a marker, and counts only
-    if the marker comes right after it.
+    if the marker comes right after it. The result is that array: taking the
+    value out would copy it (see :func:`document`).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
-    whole = F.transform(F.array(wrapped), lambda doc: F.when(
-        F.try_variant_get(doc, "$[1]", "string") == _END_MARKER, F.try_variant_get(doc, "$[0]", "variant")))
-    return whole[0]
+    return _with(wrapped, lambda whole: F.when(F.try_variant_get(whole, "$[1]", "string") == _END_MARKER, whole))
 
 
-def _key(doc: Column, path: str) -> Column:
-    return F.try_variant_get(doc, path, "variant")
+def document(parsed: Column) -> Column:
+    """The value of a body read by :func:`parse_body`."""
+    return F.try_variant_get(parsed, "$[0]", "variant")
 
 
-def data_array(doc: Column) -> Column:
+def _has_key(parsed: Column, name: str) -> Column:
+    """Whether the top object has the key ``name``, whatever its value."""
+    return F.try_variant_get(parsed, f"$[0].{name}", "variant").isNotNull()
+
+
+def data_array(parsed: Column) -> Column:
     """The ``data`` member as ``array<variant>``; NULL when absent, null or not an array."""
-    return F.try_variant_get(doc, "$.data", "array<variant>")
+    return F.try_variant_get(parsed, "$[0].data", "array<variant>")
+
+
+def data_size(parsed: Column) -> Column:
+    """The number of elements of the ``data`` member; NULL when absent, null or not an array.
+
+    Reading the elements as booleans, which they are not, copies none of them.
+    """
+    flags = F.try_variant_get(parsed, "$[0].data", "array<boolean>")
+    return F.when(flags.isNotNull(), F.size(flags))
+
+
+def data_element(parsed: Column, pos: Column) -> Column:
+    """The element of the ``data`` member at the 0-based place ``pos``."""
+    return F.try_variant_get(parsed, F.concat(F.lit("$[0].data["), pos.cast("string"), F.lit("]")), "variant")
 
 
 def typed_answer(body: Column) -> Column:
@@ -72,15 +91,15 @@ def typed_answer(body: Column) -> Column:
 
 
 def typed_records(typed: Column, elements: Column) -> Column:
-    """The records of a :func:`typed_answer` whose ``data`` has so many ``elements``, each at its place; else none.
+    """The records of a :func:`typed_answer` whose ``data`` has so many ``elements``, each at its place; else as many nulls.
 
     A value that does not fit leaves its own field null, so the other records of the answer can still be used.
     An element that is no object ends the typed reading of the whole array.
     """
-    return F.when(F.size(typed["data"]) == elements, typed["data"]).otherwise(F.slice(typed["data"], 1, 0))
+    return F.when(F.size(typed["data"]) == elements, typed["data"]).otherwise(F.array_repeat(F.get(typed["data"], F.lit(-1)), elements))
 
 
-def response_reason(body: Column, doc: Column, data: Column) -> Column:
+def response_reason(body: Column, parsed: Column, elements: Column) -> Column:
     """Why an answer fails, or NULL when it passes.
 
     The first matching reason wins: ``transport_error`` (no body),
@@ -89,23 +108,22 @@ def response_reason(body: Column, doc: Column, data: Column) -> Column:
     object, no ``meta`` or ``data``, or ``data`` not an array). The HTTP status
     is never consulted.
     """
-    has_meta = _key(doc, "$.meta").isNotNull()
     return (
         F.when(body.isNull(), F.lit("transport_error"))
-        .when(doc.isNull(), F.lit("malformed_json"))
-        .when(_key(doc, "$.error").isNotNull(), F.lit("api_error"))
-        .when(~has_meta | data.isNull(), F.lit("bad_envelope"))
+        .when(parsed.isNull(), F.lit("malformed_json"))
+        .when(_has_key(parsed, "error"), F.lit("api_error"))
+        .when(~_has_key(parsed, "meta") | elements.isNull(), F.lit("bad_envelope"))
     )
 
 
-def api_error_code(doc: Column) -> Column:
+def api_error_code(parsed: Column) -> Column:
     """``error.code`` of an API error, as text."""
-    return F.try_variant_get(doc, "$.error.code", "string")
+    return F.try_variant_get(parsed, "$[0].error.code", "string")
 
 
-def api_error_message(doc: Column) -> Column:
+def api_error_message(parsed: Column) -> Column:
     """``error.message`` of an API error, as text."""
-    return F.try_variant_get(doc, "$.error.message", "string")
+    return F.try_variant_get(parsed, "$[0].error.message", "string")
 
 
 def record_parts(element: Column) -> tuple[Column, Column]:
@@ -169,12 +187,20 @@ def _bool_value(value: Column) -> Column:
 
 def is_bar_time_text(text: Column) -> Column:
     """Whether ``text`` is a real date and time in the accepted layout."""
-    return text.rlike(DATE_TEXT_PATTERN) & text.try_cast("timestamp_ntz").isNotNull()
+    return bar_time(text).isNotNull()
+
+
+def bar_time(text: Column) -> Column:
+    """The wall clock of a real date and time in the accepted layout, else NULL."""
+    return F.when(text.rlike(DATE_TEXT_PATTERN), wall_clock(text))
 
 
 def wall_clock(text: Column) -> Column:
-    """Read a bar time as wall clock: a trailing Z or +-HH:MM is dropped, not applied."""
-    return text.try_cast("timestamp_ntz")
+    """Read a bar time as wall clock: a trailing Z or +-HH:MM is dropped, not applied.
+
+    The cast drops both, but looks up the zone first; without the usual Z it has none to look up.
+    """
+    return F.rtrim(text, F.lit("Z")).try_cast("timestamp_ntz")
 
 
 def record_kinds(top: Column, data: Column) -> Column:
@@ -265,22 +291,25 @@ def record_values(top: Column, data: Column, kinds: Column) -> list[Column]:
     return [text("ticker"), text("date"), *[number(n) for n in RECORD_NUMBER_FIELDS], flag.alias("ext_hours")]
 
 
-def quick_bar(typed: Column) -> Column:
+def quick_bar(typed: Column, time: Column | None = None) -> Column:
     """The bar of a record of :func:`typed_answer`, or NULL unless the record is certainly valid.
 
+    ``time`` is the :func:`bar_time` of its date, if already known.
+
     Typed reading takes some other JSON types for text: numbers, booleans,
     objects and arrays. None of them can look like a bar time or start with a
     capital letter. It also keeps the sign of a zero, which a full check drops.
     Records left out here are not necessarily bad; :func:`checked_bar` decides.
     """
+    time = bar_time(typed["date"]) if time is None else time
     values, flag = typed["data"], typed["data"]["is_extended_hours"]
-    good = (typed["ticker"] >= "A") & (typed["ticker"] < "[") & is_bar_time_text(typed["date"])
+    good = (typed["ticker"] >= "A") & (typed["ticker"] < "[") & time.isNotNull()
     for name in RECORD_NUMBER_FIELDS:
         number = values[name]
         good = good & (F.abs(number) < float("inf")) & ((number != 0) | (number.cast("string") == "0.0"))
     good = good & _vtype(flag).isin("BOOLEAN", "VOID")
     return F.when(good, F.struct(
-        typed["ticker"].alias("ticker"), wall_clock(typed["date"]).alias("timestamp"),
+        typed["ticker"].alias("ticker"), time.alias("timestamp"),
         *[values[name].alias(name) for name in RECORD_NUMBER_FIELDS],
         F.try_variant_get(flag, "$", "boolean").alias("ext_hours"),
     ))

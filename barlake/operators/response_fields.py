@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.responses import parse_responses
+from barlake.functions import json_doc as J
+from barlake.operators.responses import parse_responses, pin
 from barlake.sources.files import kept
 
 #: Levels of nesting walked in one pass. A regular answer has five.
@@ -65,9 +66,10 @@ def response_fields(log: DataFrame) -> DataFrame:
     Error answers and bad envelopes count too; bodies that are missing or are
     not exactly one JSON value do not.
     """
-    documents = parse_responses(log).where("doc is not null").select(
+    answers = parse_responses(log).where("parsed is not null")
+    documents = pin(answers, ["response_id", "fetched_at"], value=J.document(F.col("parsed"))).select(
         "response_id", F.monotonically_increasing_id().alias("log_row"), "fetched_at", F.lit("$").alias("path"),
-        json_type(F.col("doc")).alias("type"), F.col("doc").alias("value"))
+        json_type(F.col("value")).alias("type"), "value")
     rows, counts = _typed(documents), None
     while True:
         for _ in range(LEVELS):

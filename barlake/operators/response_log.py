@@ -43,7 +43,7 @@ def combine_batches(responses: DataFrame) -> DataFrame:
 def empty_responses(responses: DataFrame) -> DataFrame:
     """Well-formed answers whose ``data`` array is empty, with their logged request."""
     parsed = parse_responses(responses)
-    empty = parsed.where(F.col("reason").isNull() & (F.size("data") == 0))
+    empty = parsed.where(F.col("reason").isNull() & (F.col("elements") == 0))
     return empty.select("response_id", "run_id", "request_seq", *REQUEST_PARAMS).dropDuplicates(["response_id"])
 
 

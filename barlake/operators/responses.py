@@ -38,20 +38,22 @@ def pin(frame: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (VARIANT), ``data`` (``array<variant>``) and the failure ``reason``.
+    """Add the ``parsed`` body, ``data`` (``array<variant>``), its number of ``elements`` and the failure ``reason``.
 
     ``reason`` is NULL for an answer that passes. ``code`` and ``detail``
     describe failures: the transport error text, or the API error's code and
-    message. Bodies are parsed where they are read; none is shuffled.
+    message. Bodies are parsed where they are read; none is shuffled. ``data``
+    copies every element, so it is only made where it is asked for.
     """
-    parsed = pin(responses, responses.columns, doc=J.parse_body(F.col("body")))
-    parsed = pin(parsed, parsed.columns, data=J.data_array(F.col("doc")))
-    parsed = parsed.withColumn("reason", J.response_reason(F.col("body"), F.col("doc"), F.col("data")))
+    parsed = pin(responses, responses.columns, parsed=J.parse_body(F.col("body")))
+    parsed = pin(parsed, parsed.columns, elements=J.data_size(F.col("parsed")))
+    parsed = parsed.withColumn("reason", J.response_reason(F.col("body"), F.col("parsed"), F.col("elements")))
     return parsed.select(
         "*",
-        F.when(F.col("reason") == "api_error", J.api_error_code(F.col("doc"))).alias("code"),
+        J.data_array(F.col("parsed")).alias("data"),
+        F.when(F.col("reason") == "api_error", J.api_error_code(F.col("parsed"))).alias("code"),
         F.when(F.col("reason") == "transport_error", F.col("transport_error"))
-        .when(F.col("reason") == "api_error", J.api_error_message(F.col("doc")))
+        .when(F.col("reason") == "api_error", J.api_error_message(F.col("parsed")))
         .alias("detail"),
     )
 
@@ -100,13 +102,15 @@ def checked_bars(parsed: DataFrame, keep: list[str]) -> DataFrame:
     Nearly all records are regular, and typed reading is several times faster
     than looking at each field's JSON type. Only the others are looked at in full.
     """
-    read = pin(parsed, parsed.columns, typed=F.when(F.col("reason").isNull(), J.typed_answer(F.col("body"))))
-    read = pin(read, [*keep, "data"], bars=J.typed_records(F.col("typed"), F.size("data")))
-    records = F.arrays_zip("data", F.coalesce("bars", F.array()).alias("bars"))
-    rows = read.select(*keep, F.posexplode_outer(F.when(F.col("reason").isNull(), records)).alias("pos", "record"))
-    rows = pin(rows, [*keep, "pos", "record"], quick=J.quick_bar(F.col("record.bars")))
+    passing = F.col("reason").isNull()
+    read = pin(parsed, [*keep, "parsed", "elements"], typed=F.when(passing, J.typed_answer(F.col("body"))))
+    records = F.when(passing, J.typed_records(F.col("typed"), F.col("elements")))
+    rows = read.select(*keep, "parsed", F.posexplode_outer(records).alias("pos", "record"))
+    rows = pin(rows, [*keep, "parsed", "pos", "record"], time=J.bar_time(F.col("record.date")))
+    rows = pin(rows, [*keep, "parsed", "pos"], quick=J.quick_bar(F.col("record"), F.col("time")))
     unsure = F.col("pos").isNotNull() & F.col("quick").isNull()
-    rows = rows.select(*keep, "pos", "quick", F.when(unsure, J.checked_bar(F.col("record.data"))).alias("full"))
+    rows = pin(rows, [*keep, "pos", "quick"], element=F.when(unsure, J.data_element(F.col("parsed"), F.col("pos"))))
+    rows = rows.select(*keep, "pos", "quick", F.when(F.col("element").isNotNull(), J.checked_bar(F.col("element"))).alias("full"))
     good = F.col("full.check").isNull()
     return rows.select(
         *keep, "pos", F.col("full.check.reason").alias("bad_reason"), F.col("full.check.field").alias("bad_field"),

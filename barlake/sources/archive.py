@@ -88,5 +88,5 @@ def replay_archive(files: DataFrame) -> DataFrame:
     parsed = parse_responses(as_log)
     return parsed.select(
         "path", "modified_at", response_status(parsed).alias("status"),
-        F.when(F.col("reason").isNull(), F.size("data")).cast("int").alias("records"), "body",
+        F.when(F.col("reason").isNull(), F.col("elements")).cast("int").alias("records"), "body",
     )

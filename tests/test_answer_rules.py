@@ -178,3 +178,11 @@ def test_an_odd_record_leaves_the_others_of_its_answer_typed_in_one_step(spark):
         (0, 3): (None, "bad_type", "volume"), (0, 4): (None, "bad_type", "data"), (0, 5): (None, "bad_type", None),
         (0, 6): ("BBB", None, None), (1, 0): ("AAA", None, None), (1, 1): (None, "bad_type", None), (1, 2): ("AAA", None, None),
         (2, 0): ("AAA", None, None), (2, 1): (None, "bad_type", None), (2, 2): ("AAA", None, None)}
+
+
+def test_records_are_checked_without_copying_all_of_data(spark):
+    log = log_frame(spark, log_rows([good_body([GOOD, 5]), good_body([]), "{bad"]))
+    parsed = responses.parse_responses(log)
+    assert [r["elements"] for r in parsed.orderBy("response_id").select("elements").collect()] == [2, 0, None]
+    plan = responses.staged_answers(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ArrayType(BooleanType" in plan and "ArrayType(VariantType" not in plan
