@@ -28,9 +28,14 @@ _IDS = ["response_id", "log_row", "fetched_at"]
 
 
 def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
+    """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``.
+
+    The schema of a container is that of everything inside it, so containers
+    are told by a cast that looks at none of their values.
+    """
     name = F.schema_of_variant(value)
-    return (F.when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").when(name == "STRING", "string")
+    return (F.when(F.try_variant_get(value, "$", "struct<>").isNotNull(), "object")
+            .when(F.try_variant_get(value, "$", "array<boolean>").isNotNull(), "array").when(name == "STRING", "string")
             .when(name == "BOOLEAN", "boolean").when(name == "VOID", "null").otherwise("number"))
 
 

@@ -139,6 +139,11 @@ def test_fields_of_deep_documents(spark, monkeypatch):
     assert_same_rows(in_utc(rows_of(found)), expected_fields([dict(zip(names, row)) for row in rows]))
 
 
+def test_containers_are_told_without_reading_what_they_hold(spark):
+    rule = str(response_fields.json_type(F.col("value")))
+    assert max(rule.index("'object'"), rule.index("'array'")) < rule.index("schema_of_variant")
+
+
 def test_job_status(spark, base):
     results = {r.run_id: "unanswered" for r in q.unanswered_requests(spark, base).collect()}
     results |= {r.run_id: "rejected" for r in q.failed_runs(spark, base).collect()}
